@@ -6,7 +6,7 @@ import math
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from orderlake.sources.staging import Staging
@@ -58,14 +58,14 @@ def compact(table: Table, staging: Staging, target_bytes: int = TARGET_FILE_BYTE
 
 
 def _rewrite(table: Table, staging: Staging, due: Sizes, target_bytes: int) -> None:
-    def audit(staged: DataFrame) -> None:
-        counted = dict(staged.groupBy(table.partition_by).count().collect())
-        if counted != {partition: size.rows for partition, size in due.items()}:
-            raise RuntimeError(f"row counts of {table.name} changed; its files are left as they are")
-
+    """Stage a copy of the partitions, and replace their files only if the copy has every row."""
     with staging.change("compaction") as change:
         rows = table.read_partitions(due).withColumn(FILE_NO, _file_no(table, due, target_bytes))
-        change.replace_partitions(table, rows, audit=audit)
+        copy = change.stage(rows)
+        counted = dict(copy.groupBy(table.partition_by).count().collect())
+        if counted != {partition: size.rows for partition, size in due.items()}:
+            raise RuntimeError(f"row counts of {table.name} changed; its files stay as they are")
+        change.replace_partitions(table, copy)
 
 
 def _file_no(table: Table, due: Sizes, target_bytes: int) -> Column:

@@ -46,13 +46,13 @@ def upsert_latest_products(
     attributes = F.struct(*topics.PRODUCTS.columns)
     with warehouse.staging.change("product-upsert") as change:
         stored = warehouse.products.read()
-        latest = change.cache(last_per_key(feed(messages, topics.PRODUCTS), "product_uuid"))
+        latest = change.stage(last_per_key(feed(messages, topics.PRODUCTS), "product_uuid"))
         before = stored.select("product_uuid", "product_id", "created_at", attributes.alias("was"))
         updated = latest.join(before, "product_uuid").where(attributes != F.col("was"))
         inserted = assign_keys(
             skip_existing(latest, stored, "product_uuid"),
             "product_uuid",
-            **warehouse.last_ids("product_id"),
+            product_id=warehouse.last_ids()["product_id"],
         ).withColumn("created_at", moment(load_time))
         written = materialize(
             union_all(

@@ -56,5 +56,6 @@ def seed_calendar(warehouse: Warehouse, first_day: date, last_day: date) -> None
     absent = skip_existing(days, warehouse.calendar.read(), "full_date")
     if absent.isEmpty():
         return
-    time_id = F.col("id") + 1 + warehouse.last_ids("time_id")["time_id"]
-    warehouse.calendar.append(absent.withColumns({"time_id": time_id, **day_attributes("full_date")}))
+    time_id = F.col("id") + 1 + warehouse.last_ids()["time_id"]
+    described = absent.withColumns({"time_id": time_id, **day_attributes("full_date")})
+    warehouse.calendar.append(described)

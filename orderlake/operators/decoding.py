@@ -1,44 +1,25 @@
 """From raw messages to typed feeds, with a verdict on every message.
 
-Each value is parsed once, into a map of key to text. The map tells an absent key from a null
-one, and the field types decide what the text means.
+Each value is parsed once, into the text of its fields, and the field types decide what that text
+means. Only a message with an empty required field is read again, to tell absent from null.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake import schemas
 from orderlake.functions.fields import Field
+from orderlake.functions.json_text import DAMAGE, has_key, parse_strictly
 from orderlake.topics import LOG_ORDER, Topic
 
 MALFORMED = "malformed"
 MISSING_FIELD = "missing_field"
 BAD_VALUE = "bad_value"
 
-# The JSON reader passes fractions through a double, which turns 1.00499999999999999 into 1.005
-# and so moves it up a cent. Only a run of nines can do that, so where one follows "4" the
-# numbers are put in quotes first. The pattern skips over strings to the next value of a key.
-_NEAR_HALF_CENT = "499999"
-_NEXT_NUMBER = (
-    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^":]++|:(?!\s*+[-0-9]))*+:\s*+)'
-    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)"
-)
-_PAYLOAD = f"""
-    CASE WHEN is_valid_utf8(string(msg_value)) THEN from_json(
-        IF(
-            contains(string(msg_value), '{_NEAR_HALF_CENT}'),
-            regexp_replace(string(msg_value), r'{_NEXT_NUMBER}', '$1"$2"'),
-            string(msg_value)
-        ),
-        'map<string,string>',
-        map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')
-    ) END
-"""
-
 
 def computed_once(*columns: str) -> str:
     """SQL that selects ``columns`` behind a generator.
@@ -54,30 +35,22 @@ def route_topics(messages: DataFrame, *wanted: Topic) -> DataFrame:
     return messages.where(F.col("topic").isin([topic.name for topic in wanted]))
 
 
-def with_payload(messages: DataFrame) -> DataFrame:
-    """Add ``payload``, the value's top-level keys and texts; null unless it is a JSON object."""
-    return messages.selectExpr("*", computed_once(f"{_PAYLOAD} AS payload"))
-
-
 def decode_events(messages: DataFrame, topic: Topic) -> DataFrame:
     """One topic's messages, with a typed column per field and a verdict.
 
     ``reason`` is null if the message is valid, and otherwise the first of ``malformed``,
     ``missing_field`` and ``bad_value`` that applies. No content makes the job fail.
     """
-    reason = f"""CASE
-        WHEN payload IS NULL THEN '{MALFORMED}'
-        WHEN {" OR ".join(map(_is_missing, topic.fields))} THEN '{MISSING_FIELD}'
-        WHEN {" OR ".join(map(is_misfit, topic.fields))} THEN '{BAD_VALUE}'
-        END AS reason"""
+    reason = f"IF(is_malformed, '{MALFORMED}', {_verdict(topic)}) AS reason"
     return _with_fields(messages, topic).selectExpr(
-        *messages.columns, computed_once(*topic.columns, reason)
+        *schemas.MESSAGES.columns, computed_once(*topic.columns, reason)
     )
 
 
 def valid_events(decoded: DataFrame, topic: Topic) -> DataFrame:
-    """The valid messages out of :func:`decode_events`: their log position and fields."""
-    return decoded.where("reason IS NULL").selectExpr(*LOG_ORDER, *topic.columns)
+    """One topic's valid messages out of :func:`decode_events`: their log position and fields."""
+    valid = route_topics(decoded, topic).where("reason IS NULL")
+    return valid.selectExpr(*LOG_ORDER, *topic.columns)
 
 
 def feed(messages: DataFrame, topic: Topic) -> DataFrame:
@@ -91,21 +64,10 @@ def distinct_feed(messages: DataFrame, topic: Topic) -> DataFrame:
     return feed(messages, topic).selectExpr(*columns).distinct()
 
 
-def read_as_written(messages: DataFrame, topic: Topic) -> DataFrame:
-    """Key and fields of a producer's own events, without the limits that a consumer enforces."""
-    fields = [
-        f"CAST(payload['{field.name}'] AS {field.type.sql_type}) AS {field.name}"
-        for field in topic.fields
-    ]
-    parsed = with_payload(route_topics(messages, topic))
-    return parsed.selectExpr("string(msg_key) AS msg_key", *fields)
-
-
 def field_problems(messages: DataFrame, topic: Topic) -> DataFrame:
     """One row per well-formed message and field that breaks a rule, naming the ``problem``."""
-    broken = " OR ".join(f"{_is_missing(field)} OR {is_misfit(field)}" for field in topic.fields)
     problems = ", ".join(f"'{field.name}', {_problem(field)}" for field in topic.fields)
-    found = f"CASE WHEN payload IS NOT NULL AND ({broken}) THEN map({problems}) END"
+    found = f"CASE WHEN NOT is_malformed AND {_verdict(topic)} IS NOT NULL THEN map({problems}) END"
     return (
         _with_fields(messages, topic)
         .selectExpr(*schemas.MESSAGES.key, "sent_at", f"explode({found}) AS (field_name, problem)")
@@ -113,7 +75,22 @@ def field_problems(messages: DataFrame, topic: Topic) -> DataFrame:
     )
 
 
-def enforce_types(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
+def with_payload(messages: DataFrame) -> DataFrame:
+    """Add ``payload``, the value's top-level keys and texts; null unless it is a JSON object."""
+    payload = parse_strictly("msg_value", "map<string,string>")
+    return messages.selectExpr("*", computed_once(f"{payload} AS payload"))
+
+
+def read_as_written(messages: DataFrame, topic: Topic) -> DataFrame:
+    """Key and fields of a producer's own events, without the limits that a consumer enforces."""
+    fields = [
+        f"CAST({field.name}_text AS {field.type.sql_type}) AS {field.name}"
+        for field in topic.fields
+    ]
+    return _with_texts(messages, topic).selectExpr("string(msg_key) AS msg_key", *fields)
+
+
+def enforce_types(rows: DataFrame, fields: Iterable[Field]) -> DataFrame:
     """Add each field's typed value, read from its text in the column ``<name>_text``."""
     values = [f"{field.type.parse(f'{field.name}_text')} AS {field.name}" for field in fields]
     return rows.selectExpr("*", *values)
@@ -126,16 +103,34 @@ def is_misfit(field: Field) -> str:
     return f"({field.name} IS NULL AND {field.name}_text IS NOT NULL)"
 
 
+def _with_texts(messages: DataFrame, topic: Topic) -> DataFrame:
+    schema = ", ".join(f"{name} string" for name in [*topic.columns, DAMAGE])
+    texts = computed_once(f"{parse_strictly('msg_value', schema)} AS texts")
+    parsed = route_topics(messages, topic).selectExpr("*", texts)
+    return parsed.selectExpr(
+        *schemas.MESSAGES.columns,
+        f"texts IS NULL OR texts.{DAMAGE} IS NOT NULL AS is_malformed",
+        *[f"texts.{name} AS {name}_text" for name in topic.columns],
+    )
+
+
 def _with_fields(messages: DataFrame, topic: Topic) -> DataFrame:
-    texts = [f"payload['{name}'] AS {name}_text" for name in topic.columns]
-    parsed = with_payload(route_topics(messages, topic))
-    return enforce_types(parsed.selectExpr("*", computed_once(*texts)), topic.fields)
+    return enforce_types(_with_texts(messages, topic), topic.fields)
+
+
+def _verdict(topic: Topic) -> str:
+    if not topic.fields:
+        return "NULL"
+    return f"""CASE
+        WHEN {" OR ".join(map(_is_missing, topic.fields))} THEN '{MISSING_FIELD}'
+        WHEN {" OR ".join(map(is_misfit, topic.fields))} THEN '{BAD_VALUE}'
+        END"""
 
 
 def _is_missing(field: Field) -> str:
     if not field.required:
         return "false"
-    return f"({field.name}_text IS NULL AND NOT map_contains_key(payload, '{field.name}'))"
+    return f"({field.name}_text IS NULL AND NOT {has_key('msg_value', field.name)})"
 
 
 def _problem(field: Field) -> str:

@@ -2,22 +2,40 @@
 
 The first acceptable message for a UUID wins, and rows never change afterwards. Messages are
 validated and resolved before the first is chosen, so a bad one does not use up its UUID.
+
+An ``entity`` is ``customer`` or ``product``, and a member is one row of its dimension.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake import topics
 from orderlake.functions.times import day_of, moment, month_of
+from orderlake.operators.decoding import decode_events
 from orderlake.operators.keys import assign_keys, first_per_key, skip_existing, union_all
+from orderlake.topics import Topic
 
 UNKNOWN_CUSTOMER = "unknown_customer"
 UNKNOWN_PRODUCT = "unknown_product"
 
 
+def screen(messages: DataFrame, wanted: Sequence[Topic] = topics.AS_LOADED) -> DataFrame:
+    """The messages of several topics in one table, decoded and with a ``reason`` if invalid."""
+    return union_all(decode_events(messages, topic) for topic in wanted)
+
+
+def bytes_only_if(events: DataFrame, needed: Column) -> DataFrame:
+    """Blank the raw key and value, which are most of a row, unless the quarantine may need them."""
+    return events.withColumns(
+        {name: F.when(needed, F.col(name)) for name in ("msg_key", "msg_value")}
+    )
+
+
 def first_unstored(events: DataFrame, stored: DataFrame, uuid: str) -> DataFrame:
     """The first event of every UUID that is not stored yet."""
     return skip_existing(first_per_key(events, uuid), stored, uuid)
@@ -26,14 +44,14 @@ def first_unstored(events: DataFrame, stored: DataFrame, uuid: str) -> DataFrame
 def new_members(
     events: DataFrame, stored: DataFrame, entity: str, last_id: int, load_time: datetime
 ) -> DataFrame:
-    """The rows to add to the ``customer`` or ``product`` dimension, with their ``sent_at``."""
+    """The rows to add to a dimension, with their ``sent_at``."""
     fresh = first_unstored(events, stored, f"{entity}_uuid")
     keyed = assign_keys(fresh, f"{entity}_uuid", **{f"{entity}_id": last_id})
     return keyed.withColumn("created_at", moment(load_time))
 
 
 def known_members(stored: DataFrame, added: DataFrame | None, entity: str) -> DataFrame:
-    """Stored and added customers or products: UUID, id, and since when each is known."""
+    """Stored and added members: UUID, id, and since when each is known."""
     members = stored.withColumn("sent_at", moment(date.min))
     if added is not None:
         members = union_all([members, added])
@@ -83,15 +101,14 @@ def new_orders(
     last_location_id: int,
     load_time: datetime,
 ) -> DataFrame:
-    """The rows to add to the order table. Amounts stay as they were sent."""
+    """One row per new order, with the columns of the order and of its own new location.
+
+    Amounts stay as they were sent. Messages carry neither state nor postal code.
+    """
     keyed = assign_keys(
         accepted, "order_uuid", order_id=last_order_id, location_id=last_location_id
     )
-    return resolve_date(keyed, calendar).withColumn("ingested_at", moment(load_time))
-
-
-def new_locations(orders: DataFrame) -> DataFrame:
-    """One location per new order. Messages carry neither state nor postal code."""
-    return orders.selectExpr(
-        "location_id", "city", "NULL AS state", "country", "region", "NULL AS postal_code"
+    unknown = F.lit(None).cast("string")
+    return resolve_date(keyed, calendar).withColumns(
+        {"ingested_at": moment(load_time), "state": unknown, "postal_code": unknown}
     )

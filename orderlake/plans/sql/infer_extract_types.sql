@@ -14,9 +14,9 @@ SELECT file_name, column_no, column_name, count(value) AS filled_values,
     CASE
         WHEN count(value) = 0 THEN 'unknown'
         WHEN bool_and(lower(value) IN ('true', 'false')) THEN 'boolean'
-        WHEN bool_and(value ~ '-?\d+') AND count(try_cast(value AS bigint)) = count(value)
+        WHEN bool_and(value SIMILAR TO '-?\d+') AND count(try_cast(value AS bigint)) = count(value)
             THEN 'integer'
-        WHEN bool_and(value ~ '-?\d+(\.\d+)?') THEN 'number'
+        WHEN bool_and(value SIMILAR TO '-?\d+(\.\d+)?') THEN 'number'
         ELSE 'text'
     END AS inferred_type
 FROM cells GROUP BY file_name, column_no, column_name

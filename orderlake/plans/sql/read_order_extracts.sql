@@ -7,8 +7,8 @@ SELECT file_name, f[1] AS order_uuid,
 FROM extract_fields
 WHERE line_no > 1 AND len(f) = 10
     AND (f[2] IS NULL OR ordered_at IS NOT NULL
-        AND f[2] ~ '\d{4}-\d\d-\d\d([T ]\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)?)?')
-    AND (f[7] IS NULL OR quantity IS NOT NULL AND f[7] ~ '-?\d+')
+        AND f[2] SIMILAR TO '\d{4}-\d\d-\d\d([T ]\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)?)?')
+    AND (f[7] IS NULL OR quantity IS NOT NULL AND f[7] SIMILAR TO '-?\d+')
     AND (f[8] IS NULL OR final_amount IS NOT NULL
-        AND f[8] ~ '-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?')
+        AND f[8] SIMILAR TO '-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?')
     AND (f[10] IS NULL OR f[10] IN ('true', 'false'))

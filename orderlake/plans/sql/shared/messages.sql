@@ -48,8 +48,9 @@ message_log AS MATERIALIZED (
             list_position(['ecom.customers', 'ecom.products', 'ecom.orders'], topic),
             topic, partition_no, offset_no
         ) AS seq,
-        CASE WHEN try(json_type(decode(msg_value))) = 'OBJECT' THEN try(decode(msg_value)) END AS doc
-    FROM (SELECT DISTINCT * FROM topic_messages)
+        CASE WHEN encode(body) = msg_value AND json_valid(body) AND regexp_matches(body, '^\s*\{')
+            THEN body END AS doc
+    FROM (SELECT DISTINCT *, decode(msg_value, 'replace') AS body FROM topic_messages)
 ),
 message_fields AS MATERIALIZED (
     SELECT seq, topic, sent_at, field_name,
@@ -59,11 +60,12 @@ message_fields AS MATERIALIZED (
             WHEN raw IS NULL THEN CASE WHEN kind = 'uuid' THEN 'null_uuid' END
             WHEN kind IN ('uuid', 'text') THEN CASE WHEN length(raw) > size THEN 'too_long' END
             WHEN kind = 'boolean' AND raw IN ('true', 'false') THEN NULL
-            WHEN kind = 'int' AND raw ~ '-?\d+' AND try_cast(raw AS int) IS NOT NULL THEN NULL
-            WHEN kind = 'decimal' AND raw ~ '-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?'
+            WHEN kind = 'int' AND raw SIMILAR TO '-?\d+' AND try_cast(raw AS int) IS NOT NULL THEN NULL
+            WHEN kind = 'decimal' AND raw SIMILAR TO '-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?'
                 AND abs(try_cast(raw AS decimal(18,2))) < 10 ** (size - 2) THEN NULL
             WHEN kind = 'time'
-                AND raw ~ '\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)?)?'
+                AND raw SIMILAR TO
+                    '\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)?)?'
                 AND try_cast(left(raw, 19) AS timestamp) IS NOT NULL THEN NULL
             ELSE 'bad_value'
         END AS problem,

@@ -41,7 +41,7 @@ def stream_rejects(spark: SparkSession, data_dir: str, batches: int = BATCHES) -
     """The quarantine of the streaming load: each message's position, reason and size."""
     data = Dataset(spark, data_dir)
     warehouse = warehouse_copy(spark, data, schemas.CUSTOMERS, schemas.PRODUCTS)
-    Replay(data.messages, "sent_at").run(Ingest(warehouse, load_orders=False), batches)
+    Replay(data.messages, "sent_at").run(Ingest(warehouse, store_orders=False), batches)
     return warehouse.rejected.read().selectExpr(
         *schemas.MESSAGES.key, "reason", "bigint(length(msg_value)) AS value_bytes"
     )

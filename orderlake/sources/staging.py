@@ -10,30 +10,30 @@ This gives recovery, not isolation: there is one writer, and readers may see a c
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable, Iterator
+import uuid
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from orderlake.operators.keys import without_keys
 from orderlake.session import in_parallel
 from orderlake.sources import files
-from orderlake.sources.table import FILE_NO, Table
-
-_PENDING, _APPLIED = "pending.json", "applied.json"
-Audit = Callable[[DataFrame], None]
+from orderlake.sources.table import Table
 
 
 @dataclass
-class _Step:
-    """What to do with one table's staged rows. It is saved beside them."""
+class _Write:
+    """What to do to one table, and where its staged rows are."""
 
     table: str
     action: str
     last: bool = False
     emptied: list[str | None] = field(default_factory=list)
-    columns: str = ""
+    path: str = ""
+    schema: dict = field(default_factory=dict)
 
 
 class Change:
@@ -43,38 +43,40 @@ class Change:
     before the rows it refers to.
     """
 
-    def __init__(self):
-        self.writes: list[tuple[_Step, DataFrame, Audit | None]] = []
-        self.cached: list[DataFrame] = []
-
-    def cache(self, rows: DataFrame) -> DataFrame:
-        """Keep ``rows`` cached until the change is over."""
-        self.cached.append(rows.persist())
-        return rows
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._folder = folder
+        self._paths: dict[DataFrame, str] = {}
+        self._writes: list[tuple[_Write, DataFrame]] = []
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` now, once. The result can be read until the change is over."""
+        if rows in self._paths:
+            return rows
+        path = f"{self._folder}/{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        staged = self._spark.read.schema(rows.schema).parquet(path)
+        self._paths[staged] = path
+        return staged
 
     def append(self, table: Table, rows: DataFrame, *, last: bool = False) -> None:
-        self._add(table, rows, _Step(table.name, "append", last))
+        self._writes.append((_Write(table.name, "append", last), rows))
 
     def replace(self, table: Table, rows: DataFrame, *, last: bool = False) -> None:
         """Replace all rows of the table. ``rows`` may be derived from it."""
-        self._add(table, rows, _Step(table.name, "replace", last))
-
-    def replace_partitions(
-        self, table: Table, rows: DataFrame, *, emptied: Iterable = (), audit: Audit | None = None
-    ) -> None:
-        """Replace the partitions in ``rows`` and clear those in ``emptied``.
+        self._writes.append((_Write(table.name, "replace", last), rows))
 
-        ``audit`` sees the staged rows and may raise to call the whole change off.
-        """
+    def replace_partitions(self, table: Table, rows: DataFrame, emptied: Iterable = ()) -> None:
+        """Replace the partitions in ``rows`` and clear those in ``emptied``."""
         names = [None if value is None else str(value) for value in emptied]
-        self._add(table, rows, _Step(table.name, "replace_partitions", emptied=names), audit)
+        self._writes.append((_Write(table.name, "replace_partitions", emptied=names), rows))
 
     def upsert(self, table: Table, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         """Put ``rows`` in place of the stored rows with their keys, or of those in ``replacing``.
 
-        Only the partitions of these rows are read and written.
+        Only the partitions of these rows are read and written. Both inputs are read twice.
         """
-        rows = self.cache(table.schema.conform(rows))
+        rows = table.schema.conform(rows)
         filled = table.partitions_of(rows)
         drained = set() if replacing is None else table.partitions_of(replacing) - filled
         if not filled and not drained:
@@ -82,88 +84,82 @@ class Change:
         outgoing = rows if replacing is None else replacing
         kept = without_keys(table.read_partitions(filled | drained), outgoing, *table.schema.key)
         emptied = drained - table.partitions_of(kept) if drained else ()
-        self.replace_partitions(table, kept.unionByName(rows), emptied=emptied)
+        self.replace_partitions(table, kept.unionByName(rows), emptied)
+
+    def stage_writes(self) -> list[_Write]:
+        """Stage the rows of every write, side by side."""
+
+        def staged(write: _Write, rows: DataFrame) -> _Write:
+            write.path, write.schema = self._paths[self.stage(rows)], rows.schema.jsonValue()
+            return write
 
-    def _add(self, table: Table, rows: DataFrame, step: _Step, audit: Audit | None = None) -> None:
-        schema = table.schema.plus(**{FILE_NO: "int"}) if FILE_NO in rows.columns else table.schema
-        step.columns = schema.ddl
-        self.writes.append((step, schema.conform(rows), audit))
+        return in_parallel(self._spark, lambda pair: staged(*pair), self._writes)
 
 
 class Staging:
-    """The staging folder shared by all changes to a group of tables."""
+    """The staging folder of a group of tables that have one writer."""
 
-    def __init__(self, spark: SparkSession, folder: str, tables: Iterable[Table]):
+    def __init__(self, spark: SparkSession, folder: str, group: str, tables: Iterable[Table]):
         self._spark = spark
-        self._folder = f"{folder}/staging"
+        self._folder = f"{folder}/staging/{group}"
+        self._pending = f"{self._folder}/pending.json"
         self._tables = {table.name: table for table in tables}
-        self._latest: files.OwnFolder | None = None
-
-    def recover(self) -> set[str]:
-        """Finish a change that was interrupted. Returns the names of recent, finished changes."""
-        finished = set()
-        for entry in files.child_names(self._spark, self._folder):
-            notes = files.child_names(self._spark, f"{self._folder}/{entry}")
-            if _PENDING in notes:
-                self._apply(f"{self._folder}/{entry}", again=True)
-            if _PENDING in notes or _APPLIED in notes:
-                finished.add(entry.rpartition(".")[0])
-        return finished
+        self._previous: files.OwnFolder | None = None
 
     @contextmanager
     def change(self, name: str) -> Iterator[Change]:
-        """Collect writes in the block, then stage and apply them. Read the tables inside it."""
+        """Collect writes in the block, then stage and apply them. Read the tables inside it.
+
+        If the block raises, no table is touched.
+        """
         self.recover()
-        change = Change()
+        entry = files.OwnFolder(self._spark, self._folder, name)
+        rows = files.OwnFolder(self._spark, entry.path, "rows")
         try:
+            change = Change(self._spark, rows.path)
             yield change
-            if change.writes:
-                self._commit(name, change)
-        finally:
-            for rows in reversed(change.cached):
-                rows.unpersist()
-
-    def _commit(self, name: str, change: Change) -> None:
-        entry = files.OwnFolder(self._spark, self._folder, name)
-        staged = files.OwnFolder(self._spark, entry.path, "rows")
-
-        def stage(write: tuple[_Step, DataFrame, Audit | None]) -> dict:
-            step, rows, audit = write
-            rows.write.parquet(f"{staged.path}/{step.table}")
-            if audit:
-                audit(self._staged_rows(staged.path, step))
-            return asdict(step)
-
-        note = {"rows": staged.path, "steps": in_parallel(self._spark, stage, change.writes)}
-        files.create_note(self._spark, f"{entry.path}/{_PENDING}", json.dumps(note))
-        while change.cached:
-            change.cached.pop().unpersist()
-        self._apply(entry.path, again=False)
-        staged.remove()
-        if self._latest:
-            self._latest.remove()
-        self._latest = entry
-
-    def _apply(self, entry: str, again: bool) -> None:
-        note = json.loads(files.read_note(self._spark, f"{entry}/{_PENDING}"))
-        steps = [_Step(**step) for step in note["steps"]]
-
-        def apply(step: _Step) -> None:
-            table, rows = self._tables[step.table], self._staged_rows(note["rows"], step)
-            if step.action == "replace":
+            writes = change.stage_writes()
+        except Exception:
+            entry.remove()
+            raise
+        note = {"entry": entry.path, "writes": [asdict(write) for write in writes]}
+        files.create_note(self._spark, self._pending, json.dumps(note))
+        self._apply(entry.path, writes, again=False)
+        rows.remove()
+        if self._previous:
+            self._previous.remove()
+        self._previous = entry
+
+    def recover(self) -> None:
+        """Finish the change that was interrupted, if there is one."""
+        if files.exists(self._spark, self._pending):
+            note = json.loads(files.read_note(self._spark, self._pending))
+            self._apply(note["entry"], [_Write(**write) for write in note["writes"]], again=True)
+
+    def has_applied(self, name: str) -> bool:
+        """Whether the latest change of this or an earlier run had this name and took effect."""
+        self.recover()
+        return any(
+            files.exists(self._spark, f"{self._folder}/{entry}/applied.json")
+            for entry in files.child_names(self._spark, self._folder)
+            if entry.startswith(f"{name}.")
+        )
+
+    def _apply(self, entry: str, writes: list[_Write], again: bool) -> None:
+        def apply(write: _Write) -> None:
+            table = self._tables[write.table]
+            rows = self._spark.read.schema(StructType.fromJson(write.schema)).parquet(write.path)
+            if write.action == "replace":
                 table.replace(rows)
-            elif step.action == "replace_partitions":
+            elif write.action == "replace_partitions":
                 table.replace_partitions(rows)
-                for value in step.emptied:
+                for value in write.emptied:
                     table.clear_partition(value)
             elif again:
                 table.append_missing(rows)
             elif not rows.isEmpty():
-                table.append(rows if table.partition_by else rows.hint("rebalance"))
+                table.append(rows)
 
         for last in (False, True):
-            in_parallel(self._spark, apply, [step for step in steps if step.last == last])
-        files.rename_note(self._spark, f"{entry}/{_PENDING}", f"{entry}/{_APPLIED}")
-
-    def _staged_rows(self, folder: str, step: _Step) -> DataFrame:
-        return self._spark.read.schema(step.columns).parquet(f"{folder}/{step.table}")
+            in_parallel(self._spark, apply, [write for write in writes if write.last == last])
+        files.rename_note(self._spark, self._pending, f"{entry}/applied.json")

@@ -42,7 +42,8 @@ class Warehouse:
         self.dimensions = [self.customers, self.products, self.calendar, self.locations]
         self.core_tables = [*self.dimensions, self.orders, self.daily_sales]
         self.tables = [*self.core_tables, self.rejected, self.released]
-        self.staging = Staging(spark, folder, self.tables)
+        self.staging = Staging(spark, folder, "warehouse", self.tables)
+        self._last_ids = {table.schema.key[0]: 0 for table in [*self.dimensions, self.orders]}
 
     def exists(self) -> bool:
         return all(table.exists() for table in self.tables)
@@ -59,16 +60,22 @@ class Warehouse:
         """The rejected messages that no retry has released."""
         return skip_existing(self.rejected.read(), self.released.read(), *schemas.MESSAGES.key)
 
-    def last_ids(self, *columns: str) -> dict[str, int]:
+    def last_ids(self) -> dict[str, int]:
         """The highest value in use for each id column, or 0.
 
         Ids that only orders mention count too: if a new row took such a dangling id, it would
-        adopt orders that are not its own.
+        adopt orders that are not its own. Each call asks only for ids above the last answer, so
+        in a running stream Parquet's statistics skip all older files.
         """
-        holders = [table for table in self.dimensions if table.schema.key[0] in columns]
-        ids = union_all(table.read() for table in [self.orders, *holders])
-        highest = [f"greatest(max({column}), 0) AS {column}" for column in columns]
-        return ids.selectExpr(*highest).first().asDict()
+        known = self._last_ids.items()
+        self._last_ids = (
+            union_all(table.read() for table in [*self.dimensions, self.orders])
+            .where(" OR ".join(f"{column} > {last}" for column, last in known))
+            .selectExpr(*[f"greatest(max({column}), {last}) AS {column}" for column, last in known])
+            .first()
+            .asDict()
+        )
+        return self._last_ids
 
     def register(self, database: str) -> None:
         """Declare the tables in the session's catalog, for SQL. Repeat it to see new partitions."""

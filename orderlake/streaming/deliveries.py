@@ -74,7 +74,7 @@ class DeliveryState(StreamJob):
     def process(self, batch: DataFrame, change: Change) -> None:
         candidates = rows_matching(self.table.read(), batch, "order_uuid", batch.count())
         mentioned = batch.select("order_uuid").distinct()
-        before = change.cache(candidates.join(mentioned, "order_uuid", "left_semi"))
+        before = change.stage(candidates.join(mentioned, "order_uuid", "left_semi"))
         firsts = ["first_shipped_at", "first_delivered_at", "first_heard"]
         newest = F.max(F.struct(*UPDATE_ORDER, "status", "carrier", "tracking_no"))
         states = (
@@ -83,7 +83,7 @@ class DeliveryState(StreamJob):
             .agg(newest.alias("newest"), *[F.min(name).alias(name) for name in firsts])
             .select("order_uuid", "newest.*", *firsts)
         )
-        change.upsert(self.table, states, replacing=before)
+        change.upsert(self.table, change.stage(states), replacing=before)
 
 
 class ShippingAlerts(StreamJob):
@@ -116,9 +116,9 @@ class ShippingAlerts(StreamJob):
         was, now = moment(was or date.min), moment(now)
 
         events = feed(batch, topics.ORDERS).withColumn("deadline", F.col("sent_at") + self._wait)
-        events = change.cache(_WATCHED.conform(events, "partition_no", "offset_no"))
-        orders = change.cache(unseen_orders(events, self._watched.read()))
-        news = change.cache(
+        events = change.stage(_WATCHED.conform(events, "partition_no", "offset_no"))
+        orders = change.stage(unseen_orders(events, self._watched.read()))
+        news = change.stage(
             feed(batch, topics.DELIVERIES)
             .where(F.col("status").isin(*NEWS_STATUSES))
             .selectExpr("order_uuid", "sent_at AS news_at")

@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from orderlake.jobs.load import Load
+from orderlake.jobs.load import load_batch
 from orderlake.sources.staging import Change
 from orderlake.sources.warehouse import Warehouse
 from orderlake.streaming.job import StreamJob
@@ -16,20 +16,25 @@ class Ingest(StreamJob):
     """Validates messages, resolves keys, keeps each entity's first version and quarantines the bad.
 
     There is no watermark and no state store. The tables are the state, so an order of any age
-    loads, and a UUID is remembered for good. With ``load_orders`` off, orders are screened for
+    loads, and a UUID is remembered for good. With ``store_orders`` off, orders are screened for
     the quarantine but not stored.
     """
 
     name = "ingest"
 
-    def __init__(self, warehouse: Warehouse, load_orders: bool = True):
-        super().__init__(warehouse.spark, warehouse.folder, *warehouse.tables)
+    def __init__(self, warehouse: Warehouse, store_orders: bool = True):
+        super().__init__(
+            warehouse.spark, warehouse.folder, *warehouse.tables, staging=warehouse.staging
+        )
         self._warehouse = warehouse
-        self._load_orders = load_orders
+        self._store_orders = store_orders
 
     def process(self, batch: DataFrame, change: Change) -> None:
-        load = Load(self._warehouse, change, batch, datetime.now(), in_log_order=True)
-        load.add_members()
-        if self._load_orders:
-            load.add_orders()
-        load.add_rejects()
+        load_batch(
+            self._warehouse,
+            change,
+            batch,
+            datetime.now(),
+            in_log_order=True,
+            store_orders=self._store_orders,
+        )

@@ -34,11 +34,13 @@ class StreamJob(ABC):
     # idempotent: Spark commits the state only if a repeated batch is computed again.
     stateful = False
 
-    def __init__(self, spark: SparkSession, folder: str, *tables: Table):
+    def __init__(
+        self, spark: SparkSession, folder: str, *tables: Table, staging: Staging | None = None
+    ):
         self.spark = spark
         self._checkpoint = f"{folder}/checkpoints/{self.name}"
         self._tables = tables
-        self._staging = Staging(spark, folder, tables)
+        self._staging = staging or Staging(spark, folder, self.name, tables)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming transformations that come before :meth:`process`."""
@@ -46,7 +48,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def process(self, batch: DataFrame, change: Change) -> None:
-        """Put the writes for one micro-batch into ``change``."""
+        """Put the writes for one micro-batch into ``change``. The batch is cached."""
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start where the last run stopped: a batch ``every`` interval, or else until drained."""
@@ -67,8 +69,14 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        # Batch ids start over with a new checkpoint; the query id tells the two runs apart.
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         name = f"{self.name}-{query_id}-{batch_id}"
-        if self.stateful or name not in self._staging.recover():
+        if not self.stateful and self._staging.has_applied(name):
+            return
+        batch.persist()
+        try:
             with self._staging.change(name) as change:
-                self.process(change.cache(batch), change)
+                self.process(batch, change)
+        finally:
+            batch.unpersist()

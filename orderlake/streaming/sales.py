@@ -64,11 +64,12 @@ class LiveDailySales(StreamJob):
             products=rows_matching(self._dimensions.products, batch, "product_id", size),
             locations=rows_matching(self._dimensions.locations, batch, "location_id", size),
         )
-        added = change.cache(daily_totals(star))
+        added = change.stage(daily_totals(star))
         days = self.table.partitions_of(added)
         months = self._totals.read_partitions({day.replace(day=1) for day in days})
-        totals = change.cache(roll_up(union_all([added, months]), *DAILY_SALES.key))
-        change.replace_partitions(self._totals, totals.withColumn("sale_month", month_of("sale_date")))
+        totals = roll_up(union_all([added, months]), *DAILY_SALES.key)
+        totals = change.stage(totals.withColumn("sale_month", month_of("sale_date")))
+        change.replace_partitions(self._totals, totals)
         touched = with_average(totals.where(F.col("sale_date").isin(days)))
         change.replace_partitions(self.table, stamped(touched, datetime.now()))
 

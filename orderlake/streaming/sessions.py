@@ -77,7 +77,7 @@ class CustomerSessions(StreamJob):
         return feed(stream, topics.ORDERS).select(columns)
 
     def process(self, batch: DataFrame, change: Change) -> None:
-        orders = change.cache(unseen_orders(batch, self._seen.read()))
+        orders = change.stage(unseen_orders(batch, self._seen.read()))
         earliest = orders.agg(F.min("sent_at")).first()[0]
         if earliest is None:
             return
@@ -93,5 +93,6 @@ class CustomerSessions(StreamJob):
             "final_amount AS total_revenue",
         )
         sessions = merge_sessions(union_all([singles, still_open]), self._gap)
-        change.upsert(self.table, sessions.withColumn("end_date", day_of("session_end")), still_open)
+        sessions = change.stage(sessions.withColumn("end_date", day_of("session_end")))
+        change.upsert(self.table, sessions, replacing=still_open)
         change.append(self._seen, orders)

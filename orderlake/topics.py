@@ -93,3 +93,7 @@ DELIVERIES = Topic(
 
 ALL = (CUSTOMERS, PRODUCTS, ORDERS, DELIVERIES)
 NAMES = tuple(topic.name for topic in ALL)
+
+# The topics as the warehouse load reads them. It stores nothing of a delivery, so any JSON object
+# passes there.
+AS_LOADED = (CUSTOMERS, PRODUCTS, ORDERS, Topic(DELIVERIES.name, ()))
