@@ -76,4 +76,4 @@ def _file_no(table: Table, due: Sizes, target_bytes: int) -> Column:
         dealt = first + F.pmod(F.xxhash64(*table.schema.key), count)
         choices.append(F.when(F.col(table.partition_by).eqNullSafe(partition), dealt))
         first += count
-    return F.coalesce(*choices)
+    return F.coalesce(*choices).cast("int")
