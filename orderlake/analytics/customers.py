@@ -64,7 +64,7 @@ def customer_rfm(orders: DataFrame, customers: DataFrame, as_of: date) -> DataFr
     }
     levels = buyers.withColumns(merits).unpivot([], list(merits), "measure", "merit")
     ranked = scan_in_order(
-        materialize(levels.groupBy("measure", "merit").count()),
+        levels.groupBy("measure", "merit").count(),
         ["measure"],
         ["merit"],
         up_to=RunningSum("count"),
@@ -136,16 +136,10 @@ def customer_history(messages: DataFrame, customers: DataFrame) -> DataFrame:
     sent = feed(messages, topics.CUSTOMERS).select("customer_uuid", *_VERSIONED, *LOG_ORDER)
     entries = union_all([sent.distinct(), customers.select("customer_uuid", *_VERSIONED)])
     profile = F.struct(*_VERSIONED)
-    compared = scan_in_order(
-        materialize(entries), ["customer_uuid"], LOG_ORDER, before=Previous(profile)
-    )
+    compared = scan_in_order(entries, ["customer_uuid"], LOG_ORDER, before=Previous(profile))
     changes = compared.where(~profile.eqNullSafe(F.col("before"))).drop("before")
     versions = scan_in_order(
-        materialize(changes),
-        ["customer_uuid"],
-        LOG_ORDER,
-        version_no=RowNumber(),
-        valid_to=Next("sent_at"),
+        changes, ["customer_uuid"], LOG_ORDER, version_no=RowNumber(), valid_to=Next("sent_at")
     )
     return versions.selectExpr(
         "customer_uuid",

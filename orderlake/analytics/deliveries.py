@@ -14,7 +14,6 @@ from orderlake.operators.decoding import feed
 from orderlake.operators.joins import with_location
 from orderlake.operators.ordered import GroupSum, RunningSum, scan_in_order
 from orderlake.sources.dataset import Star
-from orderlake.sources.scratch import materialize
 from orderlake.topics import LOG_ORDER
 
 # The newest update wins however late it was sent; the log breaks ties.
@@ -52,11 +51,7 @@ def delivery_times(
         .agg(F.count("*").alias("orders"), F.count_if(overdue).alias("overdue"))
     )
     ranked = scan_in_order(
-        materialize(histogram),
-        group,
-        ["seconds"],
-        up_to=RunningSum("orders"),
-        group_size=GroupSum("orders"),
+        histogram, group, ["seconds"], up_to=RunningSum("orders"), group_size=GroupSum("orders")
     )
     percentiles = [
         F.expr(f"min(seconds) FILTER (WHERE up_to * 100 >= group_size * {p}) AS p{p}_seconds")

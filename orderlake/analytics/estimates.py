@@ -107,7 +107,7 @@ def stratified_sample(star: Star, seed: int, one_in: int = 100, at_least: int =
         .withColumns({"wanted": F.expr(size), "ticket": F.xxhash64(F.lit(seed), "order_id")})
         .where("(ticket / pow(2, 64) + 0.5) * stratum_orders < wanted + 100 + 10 * sqrt(wanted)")
     )
-    drawn = scan_in_order(materialize(candidates), stratum, ["ticket", "order_id"], draw=RowNumber())
+    drawn = scan_in_order(candidates, stratum, ["ticket", "order_id"], draw=RowNumber())
     return drawn.where("draw <= wanted").selectExpr(
         *orders.columns, "stratum_orders", "stratum_orders / wanted AS weight"
     )

@@ -77,10 +77,8 @@ def offset_audit(messages: DataFrame) -> DataFrame:
             "length(array_max(split(span, '1+'))) AS largest_gap",
         )
     )
-    linked = scan_in_order(
-        materialize(words), partition, ["first_offset"], offset_before=Previous("last_offset")
-    )
-    gap_before = "first_offset - offset_before - 1"
+    linked = scan_in_order(words, partition, ["first_offset"], before=Previous("last_offset"))
+    gap_before = "first_offset - before - 1"
     measures = [
         "sum(messages) AS messages",
         "sum(rows - messages) AS repeated_rows",

@@ -167,10 +167,11 @@ def orders_at_list_price(messages: DataFrame, products: DataFrame) -> DataFrame:
             products.select("product_uuid", "unit_price"),
         ]
     )
-    placed = first_per_key(feed(messages, topics.ORDERS).select("order_uuid", *columns), "order_uuid")
+    sent = feed(messages, topics.ORDERS).select("order_uuid", *columns)
+    placed = first_per_key(sent, "order_uuid")
     timeline = union_all([prices, placed]).withColumn("is_order", F.col("order_uuid").isNotNull())
     priced = scan_in_order(
-        materialize(timeline),
+        timeline,
         ["product_uuid"],
         ["sent_at", "is_order", "partition_no", "offset_no"],
         listing=Latest(F.when(~F.col("is_order"), F.struct("unit_price", "sent_at"))),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 # A struct field of this name holds the input if it was not a JSON object.
 DAMAGE = "_damage"
 
@@ -32,6 +34,7 @@ def parse_strictly(value: str, schema: str) -> str:
     return f"CASE WHEN is_valid_utf8({text}) THEN from_json({exact}, '{schema}', {_OPTIONS}) END"
 
 
-def has_key(value: str, key: str) -> str:
-    """SQL: the JSON object in column ``value`` has this top-level key, be its value null."""
-    return f"array_contains(json_object_keys(string({value})), '{key}')"
+def lacks_key(value: str, keys: Sequence[str]) -> str:
+    """SQL: one of these top-level keys is absent from the JSON object in column ``value``."""
+    wanted = ", ".join(f"'{key}'" for key in keys)
+    return f"size(array_except(array({wanted}), json_object_keys(string({value})))) > 0"

@@ -6,7 +6,7 @@ zone, which shifts it around daylight-saving changes. These helpers avoid them.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -42,6 +42,11 @@ def epoch_seconds(time: Column | str) -> Column:
     return seconds_between(moment(_EPOCH), time)
 
 
+def stretch_of(time: Column | str, length: timedelta) -> Column:
+    """The number of the stretch that holds ``time``, when time is cut into this length."""
+    return F.floor(F.floor(epoch_seconds(time)) / int(length.total_seconds()))
+
+
 def plus_days(time: Column | str, days: Column) -> Column:
     """Add days of 24 hours. The result is null if it would leave the years 1 to 9999."""
     day_no = F.unix_date(day_of(time)) + days.cast("bigint")

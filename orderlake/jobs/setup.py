@@ -32,6 +32,13 @@ def set_up(
     seed_calendar(warehouse, first_day, last_day)
 
 
+def ready(warehouse: Warehouse, history: Star | None = None) -> Warehouse:
+    """The warehouse, set up first unless that has been done. The calendar is filled last."""
+    if not warehouse.exists() or warehouse.calendar.read().isEmpty():
+        set_up(warehouse, history)
+    return warehouse
+
+
 def import_history(warehouse: Warehouse, history: Star, *only: Schema) -> None:
     """Copy the rows of another star that are not here yet, ids and values unchanged."""
     dated = with_sale_date(history.orders, history.calendar, "left")

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from orderlake.sources.scratch import materialize
 
 MAX_LEVELS = 256
+# Training examples whose numbers agree to this step are merged into one weighted example.
+GRID_STEP = 0.5
 
 
 @dataclass(frozen=True)
@@ -23,7 +25,9 @@ class LinearModel:
 
     Only the most frequent levels get a weight, so the model's size does not depend on the data,
     and unseen text is simply ignored. A missing number counts as 0 and as a level of its own.
-    The solver works on sums of products, which takes a handful of passes at any scale.
+
+    The examples are read once, into the cells of a grid. The solver's passes go over these cells,
+    whose number stops growing with the data.
     """
 
     name: str
@@ -34,32 +38,45 @@ class LinearModel:
 
     def train(self, examples: DataFrame, label: str, folder: str) -> None:
         """Fit the model and save it under ``folder``."""
-        inputs = materialize(self._inputs(examples, f"double({label}) AS label"))
+        means = [F.avg(name).alias(name) for name in ["label", *self._numbers]]
+        cells = (
+            self._measured(examples, f"double({label}) AS label")
+            .groupBy(*self.levels, *[F.floor(F.col(x) / GRID_STEP) for x in self._numbers])
+            .agg(F.count("*").alias("weight"), *means)
+        )
+        inputs = materialize(self._encoded(cells, "label", "weight"))
         if inputs.isEmpty():
             raise ValueError(f"there is no history to train the {self.name} model on")
         stages = [
             CountVectorizer(inputCol="levels", outputCol="indicators", vocabSize=MAX_LEVELS),
-            VectorAssembler(inputCols=["indicators", *self._number_columns], outputCol="features"),
-            GeneralizedLinearRegression(family=self.family, regParam=self.ridge, tol=1e-3),
+            VectorAssembler(inputCols=["indicators", *self._numbers], outputCol="features"),
+            GeneralizedLinearRegression(
+                family=self.family, weightCol="weight", regParam=self.ridge, tol=1e-3
+            ),
         ]
         Pipeline(stages=stages).fit(inputs).write().overwrite().save(f"{folder}/{self.name}")
 
     def score(self, rows: DataFrame, folder: str, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns and the ``prediction`` of the model saved under ``folder``."""
         model = PipelineModel.load(f"{folder}/{self.name}")
-        return model.transform(self._inputs(rows, *keep)).select(*keep, "prediction")
+        inputs = self._encoded(self._measured(rows, *keep), *keep)
+        return model.transform(inputs).select(*keep, "prediction")
 
     @property
-    def _number_columns(self) -> list[str]:
+    def _numbers(self) -> list[str]:
         return [f"x_{name}" for name in self.numbers]
 
-    def _inputs(self, rows: DataFrame, *keep: str) -> DataFrame:
+    def _measured(self, rows: DataFrame, *keep: str) -> DataFrame:
+        numbers = [f"double({sql}) AS x_{name}" for name, sql in self.numbers.items()]
+        return rows.selectExpr(*keep, *self.levels, *numbers)
+
+    def _encoded(self, measured: DataFrame, *keep: str) -> DataFrame:
         levels = [f"concat_ws('=', '{name}', {name})" for name in self.levels]
-        levels += [f"nvl2({sql}, NULL, 'no {name}')" for name, sql in self.numbers.items()]
-        return rows.selectExpr(
+        levels += [f"nvl2({x}, NULL, 'no {x}')" for x in self._numbers]
+        return measured.selectExpr(
             *keep,
             f"array_compact(array({', '.join(levels)})) AS levels",
-            *[f"nvl(double({sql}), 0) AS x_{name}" for name, sql in self.numbers.items()],
+            *[f"nvl({x}, 0) AS {x}" for x in self._numbers],
         )
 
 

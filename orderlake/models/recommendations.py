@@ -57,7 +57,7 @@ def _candidates(bought: DataFrame, count: int) -> DataFrame:
     """
     products = bought.groupBy("product_id", "brand").agg(F.count("*").alias("buyers"))
     shelves = scan_in_order(
-        materialize(products.selectExpr("*", _SHELVES, "-buyers AS falling")),
+        products.selectExpr("*", _SHELVES, "-buyers AS falling"),
         ["shelf"],
         ["falling", "product_id"],
         place=RowNumber(),

@@ -9,28 +9,26 @@ from pyspark.sql import functions as F
 from orderlake.functions.times import moment
 from orderlake.models.linear import LinearModel, area_under_roc, clamped
 from orderlake.models.outcome import Outcome, record
-from orderlake.operators.joins import with_customer, with_location, with_product
+from orderlake.operators.joins import with_product
 from orderlake.sources.dataset import Star
 from orderlake.sources.table import save_result
 
 MODEL = LinearModel(
     "return_risk",
     "binomial",
-    levels=["category", "payment_method", "membership_tier", "region"],
+    levels=["category", "payment_method"],
     numbers={
-        "discount": f"{clamped('discount_pct', 0, 40)} / 10",
+        "discount": f"{clamped('double(discount_pct)', 0, 40)} / 10",
         "quoted_days": clamped("delivery_days", 0, 15),
         "quantity": f"ln({clamped('quantity', 1, 10)})",
-        "amount": f"ln({clamped('final_amount', 1, 10_000)})",
+        "amount": f"ln({clamped('double(final_amount)', 1, 10_000)})",
     },
 )
 
 
 def return_risk(star: Star, cutoff: date, folder: str) -> Outcome:
     """Learn from the orders before ``cutoff`` and score those from then on."""
-    orders = with_location(star.orders, star.locations, "region", how="left")
-    orders = with_customer(orders, star.customers, "membership_tier", how="left")
-    orders = with_product(orders, star.products, "category", how="left")
+    orders = with_product(star.orders, star.products, "category", how="left")
     past = F.col("ordered_at") < moment(cutoff)
     MODEL.train(orders.where(past & F.col("is_returned").isNotNull()), "is_returned", folder)
 

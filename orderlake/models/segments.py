@@ -23,7 +23,8 @@ def customer_clusters(
     """Cluster the buyers with k-means, numbering the clusters from 1 by falling mean revenue.
 
     Measures are taken as logarithms and standardised. ``clusters`` under ``folder`` gets each
-    cluster's size and centre, with the scaling needed to place a new customer.
+    cluster's size and centre, with the scaling needed to place a new customer, and ``members``
+    the result.
     """
     buyers = materialize(buyer_measures(star.orders, star.customers, as_of))
     logs = [F.log1p(F.greatest(name, F.lit(0))) for name in MEASURES]
@@ -50,4 +51,4 @@ def customer_clusters(
         F.lit(spreads).alias("log_stddevs"),
     )
     save_result(centres, folder, "clusters")
-    return numbered.select(*buyers.columns, "cluster_no")
+    return save_result(numbered.select(*buyers.columns, "cluster_no"), folder, "members")

@@ -2,6 +2,9 @@
 
 Each value is parsed once, into the text of its fields, and the field types decide what that text
 means. Only a message with an empty required field is read again, to tell absent from null.
+
+Each topic has a pass of its own. The rules of all topics in one projection make a generated method
+too large for the JVM to compile, which costs more than reading the log again.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ from pyspark.sql import functions as F
 
 from orderlake import schemas
 from orderlake.functions.fields import Field
-from orderlake.functions.json_text import DAMAGE, has_key, parse_strictly
+from orderlake.functions.json_text import DAMAGE, lacks_key, parse_strictly
 from orderlake.topics import LOG_ORDER, Topic
 
 MALFORMED = "malformed"
@@ -84,7 +87,7 @@ def with_payload(messages: DataFrame) -> DataFrame:
 def read_as_written(messages: DataFrame, topic: Topic) -> DataFrame:
     """Key and fields of a producer's own events, without the limits that a consumer enforces."""
     fields = [
-        f"CAST({field.name}_text AS {field.type.sql_type}) AS {field.name}"
+        f"try_cast({field.name}_text AS {field.type.sql_type}) AS {field.name}"
         for field in topic.fields
     ]
     return _with_texts(messages, topic).selectExpr("string(msg_key) AS msg_key", *fields)
@@ -122,20 +125,22 @@ def _verdict(topic: Topic) -> str:
     if not topic.fields:
         return "NULL"
     return f"""CASE
-        WHEN {" OR ".join(map(_is_missing, topic.fields))} THEN '{MISSING_FIELD}'
+        WHEN {_any_missing(*topic.fields)} THEN '{MISSING_FIELD}'
         WHEN {" OR ".join(map(is_misfit, topic.fields))} THEN '{BAD_VALUE}'
         END"""
 
 
-def _is_missing(field: Field) -> str:
-    if not field.required:
+def _any_missing(*fields: Field) -> str:
+    required = [field.name for field in fields if field.required]
+    if not required:
         return "false"
-    return f"({field.name}_text IS NULL AND NOT {has_key('msg_value', field.name)})"
+    any_empty = " OR ".join(f"{name}_text IS NULL" for name in required)
+    return f"({any_empty}) AND {lacks_key('msg_value', required)}"
 
 
 def _problem(field: Field) -> str:
     return f"""CASE
-        WHEN {_is_missing(field)} THEN 'missing'
+        WHEN {_any_missing(field)} THEN 'missing'
         WHEN {is_misfit(field)}
             THEN IF({field.name}_text IS NULL, 'null_uuid', '{field.type.misfit}')
         END"""

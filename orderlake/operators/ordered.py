@@ -1,11 +1,9 @@
 """Running sums and neighbour lookups over ordered groups of any size.
 
-A window sends a whole group to one task. Here the rows are cut into slices of about equal size
-along (keys, order), at cut points drawn from a sample, and the window runs per slice. Only the
-groups at a slice's two ends can continue elsewhere. Each leaves a one-row summary, and a window
-over these summaries gives every slice what it needs to know about the others.
-
-The result is exact wherever the cuts fall; the sample only decides the balance.
+A window sends a whole group to one task. Here the rows are range-partitioned along (keys, order)
+into slices of about equal size, and the window runs per slice. Only the groups at a slice's two
+ends can continue elsewhere. Each leaves a one-row summary, and a window over these summaries gives
+every slice what it needs to know about the others. The result is exact wherever the cuts fall.
 """
 
 from __future__ import annotations
@@ -15,13 +13,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from orderlake.session import shuffle_partitions
+from orderlake.sources.scratch import materialize
 
-ROWS_PER_SLICE = 1_000_000
-MAX_CUTS = 65_535
-_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _START, _END = Window.unboundedPreceding, Window.unboundedFollowing
 
 
@@ -136,18 +130,17 @@ def scan_in_order(
     """Add one column per scan, computed along ``order`` within the groups of ``keys``.
 
     ``order`` ascends, nulls first, and must be unique within a group. Without keys all rows are
-    one group. ``rows`` is shuffled once but read several times, so materialize costly input.
+    one group. The slices are written down, so that every later step meets the same cuts.
     """
-    group = F.struct(*keys) if keys else F.lit(0)
-    place = F.struct(group.alias("group"), F.struct(*order).alias("order"))
-    cuts, cut_count = _cut_points(rows, place)
-    sliced = rows.withColumns({"_group": group, "_slice": _cuts_up_to(place, cuts, cut_count)})
+    ranges = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
+    sliced = materialize(ranges).withColumn("_group", F.struct(*keys) if keys else F.lit(0))
 
-    group, slice_no = F.col("_group"), F.col("_slice")
-    at_edge = (F.get(cuts, slice_no - 1).group == group) | (F.get(cuts, slice_no).group == group)
+    # Both broadcasts hold at most two rows per shuffle partition.
+    ends = sliced.groupBy("_slice").agg(F.array(F.min("_group"), F.max("_group")).alias("_ends"))
     slices = Window.partitionBy("_group").orderBy("_slice")
     carried = (
-        sliced.where(at_edge)
+        sliced.join(F.broadcast(ends), "_slice")
+        .where("array_contains(_ends, _group)")
         .groupBy("_group", "_slice")
         .agg(*[scan.summary(F.struct(*order)).alias(f"_{name}") for name, scan in scans.items()])
         .withColumns(
@@ -155,7 +148,6 @@ def scan_in_order(
         )
     )
 
-    # At most two summaries per cut, so no more than 2 * MAX_CUTS rows are broadcast.
     window = Window.partitionBy("_slice", *keys).orderBy(*order)
     return (
         sliced.withColumns({name: scan.within(window) for name, scan in scans.items()})
@@ -165,24 +157,3 @@ def scan_in_order(
         )
         .select(*rows.columns, *scans)
     )
-
-
-def _cut_points(rows: DataFrame, place: Column) -> tuple[Column, int]:
-    """A sorted array literal of sampled places, and its length."""
-    size = rows.count()
-    wanted = max(8 * shuffle_partitions(rows.sparkSession), size // ROWS_PER_SLICE)
-    share = min(wanted, MAX_CUTS // 2, size) / max(size, 1)
-    sample = rows.select(place.alias("place")).sample(share, seed=0).limit(MAX_CUTS)
-    text, count = sample.agg(F.to_json(F.collect_list("place"), _EXACT_TIMES), F.count("*")).first()
-    places = F.from_json(F.lit(text), ArrayType(sample.schema["place"].dataType), _EXACT_TIMES)
-    return F.sort_array(places), count
-
-
-def _cuts_up_to(place: Column, cuts: Column, cut_count: int) -> Column:
-    """How many cuts lie at or before ``place``, found by binary search."""
-    strides = [1 << power for power in reversed(range(max(cut_count, 1).bit_length()))]
-
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(cuts, passed + stride - 1) <= place, passed + stride).otherwise(passed)
-
-    return F.aggregate(F.lit(strides), F.lit(0), advance)

@@ -22,6 +22,7 @@ _TOTALS = {
     "delivered_orders": ("sum(IF(order_status = 'DELIVERED', 1, 0))", "bigint"),
 }
 
+TOTALLED_COLUMNS = ["final_amount", "profit", "order_status", "is_returned"]
 TOTAL_TYPES = {name: kind for name, (_, kind) in _TOTALS.items()}
 VALUE_MEASURES = ["total_orders", "total_revenue", "total_profit", "avg_order_value"]
 SALES_MEASURES = [*VALUE_MEASURES, "cancelled_orders", "returned_orders"]

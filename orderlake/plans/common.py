@@ -5,9 +5,9 @@ from __future__ import annotations
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlake.jobs.setup import import_history
-from orderlake.operators.keys import skip_existing
 from orderlake.schemas import Schema
 from orderlake.sources.dataset import Star
 from orderlake.sources.scratch import scratch_folder
@@ -33,5 +33,7 @@ def warehouse_copy(spark: SparkSession, history: Star, *only: Schema) -> Warehou
 
 
 def added_rows(table: Table, before: DataFrame) -> DataFrame:
-    """The rows of a written table that were not among ``before``."""
-    return skip_existing(table.read(), before, *table.schema.key)
+    """The rows that jobs added to a copy of ``before``. New ids lie above all earlier ones."""
+    own_id = F.col(table.schema.key[0])
+    last_id = before.agg(F.max(own_id)).first()[0]
+    return table.read() if last_id is None else table.read().where(own_id > last_id)

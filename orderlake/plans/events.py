@@ -38,6 +38,13 @@ def derive_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return producing.derive_products(Dataset(spark, data_dir).listings)
 
 
+def publish_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product events published for the catalogue listings, decoded from the sink."""
+    sink = _new_sink(spark)
+    publish.publish_listings(Dataset(spark, data_dir).listings, sink)
+    return read_as_written(sink.read(spark), topics.PRODUCTS)
+
+
 def price_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draft orders priced from their product's list price and cost."""
     data = Dataset(spark, data_dir)

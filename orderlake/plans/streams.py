@@ -6,10 +6,14 @@ on their number.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake import schemas
+from orderlake import schemas, topics
+from orderlake.jobs.daily_sales import refresh_days
+from orderlake.operators.decoding import route_topics
 from orderlake.operators.joins import with_customer, with_location, with_product, with_sale_date
 from orderlake.plans.common import added_rows, warehouse_copy
 from orderlake.sources.dataset import Dataset
@@ -29,7 +33,8 @@ def stream_ingest(spark: SparkSession, data_dir: str, batches: int = BATCHES) ->
 
     star = warehouse.star()
     customer, product = ["customer_uuid", "membership_tier"], ["product_uuid", "category"]
-    orders = with_location(added_rows(warehouse.orders, data.orders), star.locations, "region")
+    locations = added_rows(warehouse.locations, data.locations)
+    orders = with_location(added_rows(warehouse.orders, data.orders), locations, "region")
     orders = with_product(with_customer(orders, star.customers, *customer), star.products, *product)
     facts = ["ordered_at", "final_amount", "order_status", "is_returned"]
     return with_sale_date(orders, star.calendar, "left").select(
@@ -37,6 +42,18 @@ def stream_ingest(spark: SparkSession, data_dir: str, batches: int = BATCHES) ->
     )
 
 
+def stream_late_orders(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
+    """The stored aggregate of every day that streamed orders belong to, however long ago it was."""
+    data = Dataset(spark, data_dir)
+    warehouse = warehouse_copy(spark, data)
+    Replay(data.messages, "sent_at").run(Ingest(warehouse), batches)
+
+    star, table = warehouse.star(), warehouse.daily_sales
+    streamed = with_sale_date(added_rows(warehouse.orders, data.orders), star.calendar)
+    refresh_days(star, table, table.partitions_of(streamed), datetime.now())
+    return table.read().drop("agg_id", "computed_at")
+
+
 def stream_rejects(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """The quarantine of the streaming load: each message's position, reason and size."""
     data = Dataset(spark, data_dir)
@@ -68,7 +85,7 @@ def stream_dedupe_orders(spark: SparkSession, data_dir: str, batches: int = BATC
     """Each new order once, at its first valid message."""
     data = Dataset(spark, data_dir)
     job = feeds.DedupeOrders(spark, scratch_folder(spark, "stream"), data.orders)
-    Replay(data.messages, "sent_at").run(job, batches)
+    Replay(route_topics(data.messages, topics.ORDERS), "sent_at").run(job, batches)
     return job.table.read()
 
 
@@ -83,7 +100,7 @@ def stream_daily_sales(spark: SparkSession, data_dir: str, batches: int = BATCHE
     """The daily aggregate, built up as the orders are loaded."""
     data = Dataset(spark, data_dir)
     job = sales.LiveDailySales(spark, scratch_folder(spark, "stream"), data)
-    Replay(data.orders, "ingested_at").run(job, batches)
+    Replay(data.orders.select(*job.columns, "ingested_at"), "ingested_at").run(job, batches)
     return job.table.read().drop("agg_id", "computed_at")
 
 
@@ -91,14 +108,15 @@ def stream_sales_velocity(spark: SparkSession, data_dir: str, batches: int = BAT
     """Orders and revenue per category over a sliding 24 hours of load time."""
     data = Dataset(spark, data_dir)
     job = sales.SalesVelocity(spark, scratch_folder(spark, "stream"), data.products)
-    Replay(data.orders, "ingested_at").run(job, batches)
+    Replay(data.orders.select(job.columns), "ingested_at").run(job, batches)
     return job.table.read().select(sales.SALES_VELOCITY.columns)
 
 
 def stream_delivery_state(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Each order's current delivery status."""
     job = deliveries.DeliveryState(spark, scratch_folder(spark, "stream"))
-    Replay(Dataset(spark, data_dir).messages, "sent_at").run(job, batches)
+    updates = route_topics(Dataset(spark, data_dir).messages, topics.DELIVERIES)
+    Replay(updates, "sent_at").run(job, batches)
     return job.table.read().select(deliveries.DELIVERY_STATES.columns)
 
 
@@ -114,5 +132,6 @@ def stream_customer_sessions(
 ) -> DataFrame:
     """Each customer's shopping sessions, which end after 30 quiet minutes."""
     job = sessions.CustomerSessions(spark, scratch_folder(spark, "stream"))
-    Replay(Dataset(spark, data_dir).messages, "sent_at").run(job, batches)
+    orders = route_topics(Dataset(spark, data_dir).messages, topics.ORDERS)
+    Replay(orders, "sent_at").run(job, batches)
     return job.table.read().select(sessions.SESSIONS.columns)

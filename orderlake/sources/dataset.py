@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlake import schemas
 from orderlake.schemas import Schema
+from orderlake.sources import files
 
 
 class Star:
@@ -37,6 +38,10 @@ class Star:
     def calendar(self) -> DataFrame:
         return self._read(schemas.CALENDAR_KEYS)
 
+    def afresh(self) -> Star:
+        """The stored tables as they stand now."""
+        return Star(self._read)
+
     def replacing(self, **tables: DataFrame) -> Star:
         """The same star with some tables swapped, such as ``orders`` for a part of them."""
         other = Star(self._read)
@@ -45,12 +50,15 @@ class Star:
 
 
 class Dataset(Star):
-    """A folder with one ``<table>.parquet`` file or directory per table."""
+    """A folder with a ``<table>.parquet`` per table, or with a ``<table>`` as in a warehouse."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(
-            lambda schema: spark.read.schema(schema.ddl).parquet(f"{folder}/{schema.name}.parquet")
-        )
+        def read(schema: Schema) -> DataFrame:
+            path = f"{folder}/{schema.name}"
+            path = path if files.exists(spark, path) else f"{path}.parquet"
+            return spark.read.schema(schema.ddl).parquet(path)
+
+        super().__init__(read)
 
     @cached_property
     def messages(self) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -119,9 +119,11 @@ MessageLog = Broker | MessageFolder
 
 
 def message_log(
-    address: str, topic_names: Mapping[str, str], options: Mapping[str, str]
+    address: str, topic_names: Iterable | None = None, options: Iterable | None = None
 ) -> MessageLog:
-    """A broker for ``kafka://host:port[,host:port]``, and a folder for any other address."""
-    if address.startswith(_BROKER_SCHEME):
-        return Broker(address.removeprefix(_BROKER_SCHEME), topic_names, options)
-    return MessageFolder(address, topic_names, options)
+    """A broker for ``kafka://host:port[,host:port]``, and a folder for any other address.
+
+    ``topic_names`` and ``options`` are mappings or pairs.
+    """
+    kind = Broker if address.startswith(_BROKER_SCHEME) else MessageFolder
+    return kind(address.removeprefix(_BROKER_SCHEME), dict(topic_names or {}), dict(options or {}))

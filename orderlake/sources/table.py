@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ class Table:
 
     ``small_partitions`` is for aggregates, where a partition is worth a single file. Otherwise
     adaptive execution sizes the files, splitting large partitions and merging small ones.
-    The methods that take or return partition values need a single partition column.
+    With several partition columns, a partition's value is a tuple. ``None`` is the null partition.
     """
 
     spark: SparkSession
@@ -58,22 +59,27 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later appends do not show in the result."""
-        # By default Spark lists a table with one task per partition folder.
-        tasks = str(self.spark.sparkContext.defaultParallelism)
-        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
-        with default_settings(self.spark, listing):
-            rows = self.spark.read.schema(self.schema.ddl).parquet(self.path)
-        return rows.selectExpr(*self.schema.columns)
+        return self._scan([self.path])
 
     def read_partitions(self, values: Collection) -> DataFrame:
-        """The rows of some partitions. ``None`` stands for the null partition."""
-        column = F.col(self.partition_by)
-        chosen = column.isin([value for value in values if value is not None])
-        return self.read().where(chosen | column.isNull() if None in values else chosen)
+        """The rows of some partitions. The files of the others are not even listed."""
+        folders = map(self._folder_of, values)
+        return self._scan([folder for folder in folders if files.exists(self.spark, folder)])
+
+    def read_since(self, day: date) -> DataFrame:
+        """The rows of the date partitions from ``day`` on."""
+        folders = [f"{self.path}/{name}" for name in files.child_names(self.spark, self.path)]
+        first, last = self._folder_of(day), self._folder_of(date.max)
+        return self._scan([folder for folder in folders if first <= folder <= last])
+
+    def subscribe(self) -> DataFrame:
+        """The rows as a stream, file by file. Rows that a job rewrites come again."""
+        return self.spark.readStream.schema(self.schema.ddl).parquet(self.path)
 
     def partitions_of(self, rows: DataFrame) -> set:
         """The partitions that ``rows`` fall into: days or months, and so never many."""
-        return {row[0] for row in rows.select(self.partition_by).distinct().collect()}
+        found = rows.select(self._partitions).distinct().collect()
+        return {row[0] if len(row) == 1 else tuple(row) for row in found}
 
     def append(self, rows: DataFrame) -> None:
         self._writer(rows).mode("append").parquet(self.path)
@@ -96,15 +102,30 @@ class Table:
 
     def clear_partition(self, value: object) -> None:
         """Empty one partition, which :meth:`replace_partitions` cannot do."""
-        folder = f"{self.path}/{self.partition_by}={_NULL_PARTITION if value is None else value}"
+        folder = self._folder_of(value)
         if files.exists(self.spark, folder):
-            no_rows = self.schema.empty(self.spark).drop(self.partition_by)
+            no_rows = self.schema.empty(self.spark).drop(*self._partitions)
             no_rows.write.mode("overwrite").parquet(folder)
 
     @property
     def _partitions(self) -> list[str]:
         return [self.partition_by] if isinstance(self.partition_by, str) else [*self.partition_by]
 
+    def _folder_of(self, value: object) -> str:
+        parts = zip(self._partitions, value if isinstance(value, tuple) else [value])
+        names = [f"{column}={_NULL_PARTITION if part is None else part}" for column, part in parts]
+        return "/".join([self.path, *names])
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return self.schema.empty(self.spark)
+        # By default Spark lists a table with one task per partition folder.
+        tasks = str(self.spark.sparkContext.defaultParallelism)
+        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
+        reader = self.spark.read.schema(self.schema.ddl).option("basePath", self.path)
+        with default_settings(self.spark, listing):
+            return reader.parquet(*folders).selectExpr(*self.schema.columns)
+
     def _overwrite(self, rows: DataFrame, scope: str) -> None:
         writer = self._writer(rows).option("partitionOverwriteMode", scope)
         writer.mode("overwrite").parquet(self.path)
@@ -120,4 +141,6 @@ class Table:
             return rows.repartitionById(rows.agg(F.max(FILE_NO)).first()[0] + 1, FILE_NO)
         if self.small_partitions:
             return rows.repartition(shuffle_partitions(self.spark), *self._partitions)
-        return rows.hint("rebalance", *self._partitions) if self.partition_by else rows
+        if self.partition_by:
+            return rows.hint("rebalance", *self._partitions, *self.sort_by)
+        return rows

@@ -20,7 +20,7 @@ def daily_sales_table(spark: SparkSession, folder: str) -> Table:
 class Warehouse:
     """The tables under one folder.
 
-    Orders are partitioned by the month of their sale date and sorted by day within files. They
+    Orders are partitioned by the month of their sale date and clustered by day within it. They
     come up to a month late, so a micro-batch adds files to two partitions rather than thirty,
     while a query for one day still skips the other months and most of its own.
     """

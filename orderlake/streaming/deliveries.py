@@ -2,21 +2,20 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake import topics
 from orderlake.analytics.deliveries import UPDATE_ORDER, status_updates, time_if_status
-from orderlake.functions.times import day_of, moment
+from orderlake.functions.times import day_of, moment, stretch_of
 from orderlake.operators.decoding import feed
 from orderlake.operators.keys import skip_existing, union_all
-from orderlake.operators.skew import rows_matching
 from orderlake.schemas import MONEY, TIME, Schema
 from orderlake.sources.staging import Change
 from orderlake.sources.table import Table
-from orderlake.streaming.feeds import unseen_orders
+from orderlake.streaming.arrivals import BATCH_TIME, first_orders, with_batch_time
 from orderlake.streaming.job import StreamJob
 
 DELIVERY_STATES = Schema(
@@ -40,8 +39,15 @@ SHIPPING_ALERTS = Schema(
     sent_at=TIME,
     deadline=TIME,
 )
-_WATCHED = Schema("watched_orders", ["order_uuid"], **SHIPPING_ALERTS.types, order_status="string")
-_NEWS = Schema("shipping_news", ["order_uuid", "news_at"], order_uuid="string", news_at=TIME)
+_WATCHED = Schema("watched_orders", ["order_uuid"], **SHIPPING_ALERTS.types, due_date="date")
+_NEWS = Schema(
+    "shipping_news",
+    ["order_uuid", "first_at", "last_at"],
+    order_uuid="string",
+    first_at=TIME,
+    last_at=TIME,
+    news_date="date",
+)
 _CLOCK = Schema("alert_clock", ["clock"], clock=TIME)
 
 NEWS_STATUSES = ("SHIPPED", "DELIVERED", "CANCELLED")
@@ -50,40 +56,32 @@ NEWS_STATUSES = ("SHIPPED", "DELIVERED", "CANCELLED")
 class DeliveryState(StreamJob):
     """Keeps each order's newest delivery update, and when it first shipped and arrived.
 
-    A state stays in the partition of the day its order was first heard of. Updates are mostly for
-    recent orders, so a batch rewrites a few recent days, yet no update is ever too late.
+    The states are a streaming aggregate without a watermark, so no update is ever too late. In the
+    table, a state stays under the day its order was first heard of. Updates are mostly for recent
+    orders, so a batch rewrites a few recent days.
     """
 
     name = "delivery-state"
 
     def __init__(self, spark: SparkSession, folder: str):
-        schema = DELIVERY_STATES.plus(
-            sent_at=TIME, partition_no="int", offset_no="bigint", first_heard="date"
-        )
-        self.table = Table(spark, folder, schema, "first_heard")
+        self.table = Table(spark, folder, DELIVERY_STATES.plus(first_heard="date"), "first_heard")
         super().__init__(spark, folder, self.table)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        firsts = {
-            "first_shipped_at": time_if_status("SHIPPED"),
-            "first_delivered_at": time_if_status("DELIVERED"),
-            "first_heard": day_of("sent_at"),
-        }
-        return self.table.schema.conform(status_updates(stream).withColumns(firsts))
-
-    def process(self, batch: DataFrame, change: Change) -> None:
-        candidates = rows_matching(self.table.read(), batch, "order_uuid", batch.count())
-        mentioned = batch.select("order_uuid").distinct()
-        before = change.stage(candidates.join(mentioned, "order_uuid", "left_semi"))
-        firsts = ["first_shipped_at", "first_delivered_at", "first_heard"]
-        newest = F.max(F.struct(*UPDATE_ORDER, "status", "carrier", "tracking_no"))
         states = (
-            batch.unionByName(before)
+            with_batch_time(status_updates(stream))
             .groupBy("order_uuid")
-            .agg(newest.alias("newest"), *[F.min(name).alias(name) for name in firsts])
-            .select("order_uuid", "newest.*", *firsts)
+            .agg(
+                F.max(F.struct(*UPDATE_ORDER, "status", "carrier", "tracking_no")).alias("newest"),
+                F.min(time_if_status("SHIPPED")).alias("first_shipped_at"),
+                F.min(time_if_status("DELIVERED")).alias("first_delivered_at"),
+                F.min_by(day_of("sent_at"), F.struct(BATCH_TIME, "sent_at")).alias("first_heard"),
+            )
         )
-        change.upsert(self.table, change.stage(states), replacing=before)
+        return self.table.schema.conform(states.select("*", "newest.*"))
+
+    def process(self, batch: DataFrame, change: Change) -> None:
+        change.upsert(self.table, change.stage(batch))
 
 
 class ShippingAlerts(StreamJob):
@@ -103,39 +101,64 @@ class ShippingAlerts(StreamJob):
         wait: timedelta = timedelta(hours=48),
         lead: timedelta = timedelta(hours=1),
     ):
-        tables = [Table(spark, folder, each) for each in (SHIPPING_ALERTS, _WATCHED, _NEWS, _CLOCK)]
-        self.table, self._watched, self._news, self._clock = tables
-        self._wait, self._lead = F.lit(wait), F.lit(lead)
-        super().__init__(spark, folder, *tables)
+        self.table = Table(spark, folder, SHIPPING_ALERTS)
+        self._watched = Table(spark, folder, _WATCHED, "due_date")
+        self._news = Table(spark, folder, _NEWS, "news_date")
+        self._clock = Table(spark, folder, _CLOCK)
+        self._wait, self._lead = wait, lead
+        super().__init__(spark, folder, self.table, self._watched, self._news, self._clock)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """New orders with a ``deadline``, news with a ``news_at``, and ticks of the ``clock``."""
+        orders = (
+            first_orders(stream, "customer_uuid", "final_amount", "order_status")
+            .where("NOT order_status <=> 'CANCELLED'")
+            .withColumn("deadline", F.col("sent_at") + F.lit(self._wait))
+        )
+        news = feed(stream, topics.DELIVERIES).where(F.col("status").isin(*NEWS_STATUSES))
+        return union_all(
+            [
+                SHIPPING_ALERTS.conform(orders),
+                news.selectExpr("order_uuid", "sent_at AS news_at"),
+                stream.selectExpr("sent_at AS clock"),
+            ]
+        )
 
     def process(self, batch: DataFrame, change: Change) -> None:
-        times = union_all([self._clock.read(), batch.select("sent_at")])
-        was, now = times.agg(F.max("clock"), F.max(F.greatest("clock", "sent_at"))).first()
+        batch = change.stage(batch)
+        times = union_all([batch, self._clock.read().selectExpr("clock", "clock AS was")])
+        was, now, first_deadline = times.selectExpr(
+            "nvl(max(was), min(clock))", "max(clock)", "min(deadline)"
+        ).first()
         if now is None:
             return
-        was, now = moment(was or date.min), moment(now)
-
-        events = feed(batch, topics.ORDERS).withColumn("deadline", F.col("sent_at") + self._wait)
-        events = change.stage(_WATCHED.conform(events, "partition_no", "offset_no"))
-        orders = change.stage(unseen_orders(events, self._watched.read()))
-        news = change.stage(
-            feed(batch, topics.DELIVERIES)
-            .where(F.col("status").isin(*NEWS_STATUSES))
-            .selectExpr("order_uuid", "sent_at AS news_at")
-        )
+        orders = batch.where("deadline IS NOT NULL").select(SHIPPING_ALERTS.columns)
+        news = change.stage(self._condensed(batch.where("news_at IS NOT NULL")))
 
-        deadline, news_at = F.col("deadline"), F.col("news_at")
-        due = union_all([orders, self._watched.read()]).where(
-            (deadline >= was) & (deadline < now) & ~F.col("order_status").eqNullSafe("CANCELLED")
-        )
+        waiting = self._watched.read_since(was.date()).where(F.col("deadline") >= moment(was))
+        due = union_all([orders, waiting]).where(F.col("deadline") < moment(now))
+        reach = min(was, first_deadline or was) - self._wait - self._lead
+        in_time = F.col("sent_at") - F.lit(self._lead), F.col("deadline")
         answered = (
-            union_all([news, self._news.read().where(news_at >= was - self._wait - self._lead)])
+            union_all([news, self._news.read_since(reach.date())])
             .join(due, "order_uuid")
-            .where(news_at.between(F.col("sent_at") - self._lead, deadline))
-            .select("order_uuid")
-            .distinct()
+            .where(F.col("first_at").between(*in_time) | F.col("last_at").between(*in_time))
         )
         change.append(self.table, skip_existing(due, answered, "order_uuid"))
-        change.append(self._watched, orders)
+
+        not_due = orders.where(F.col("deadline") >= moment(now))
+        change.append(self._watched, not_due.withColumn("due_date", day_of("deadline")))
         change.append(self._news, news)
-        change.replace(self._clock, self.spark.range(1, numPartitions=1).select(now.alias("clock")))
+        change.replace(self._clock, times.agg(F.max("clock").alias("clock")))
+
+    def _condensed(self, news: DataFrame) -> DataFrame:
+        """An order's first and last news in every stretch as long as its time to answer.
+
+        If that time holds any news of a stretch, it holds one of these two. So an order with a
+        flood of news brings only a few rows to the join.
+        """
+        return (
+            news.groupBy("order_uuid", stretch_of("news_at", self._wait + self._lead))
+            .agg(F.min("news_at").alias("first_at"), F.max("news_at").alias("last_at"))
+            .select("order_uuid", "first_at", "last_at", day_of("last_at").alias("news_date"))
+        )

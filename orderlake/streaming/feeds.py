@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from orderlake import topics
 from orderlake.functions.times import as_instant, as_wall_clock, day_of, moment
-from orderlake.operators.decoding import MALFORMED, decode_events, feed, route_topics
-from orderlake.operators.keys import skip_existing, union_all
-from orderlake.operators.loading import first_unstored
+from orderlake.operators.decoding import MALFORMED, route_topics
+from orderlake.operators.keys import skip_existing
+from orderlake.operators.loading import screen
 from orderlake.operators.skew import rows_matching
 from orderlake.schemas import MESSAGES, MONEY, TIME, Schema
 from orderlake.sources.staging import Change
 from orderlake.sources.table import Table
+from orderlake.streaming.arrivals import first_orders
 from orderlake.streaming.job import StreamJob
 
 ARCHIVE = MESSAGES.plus(sent_date="date")
@@ -43,17 +44,11 @@ FEED_HOURS = Schema(
 )
 
 
-def unseen_orders(events: DataFrame, seen: DataFrame) -> DataFrame:
-    """The first of a micro-batch's events for every ``order_uuid`` that ``seen`` lacks."""
-    repeated = rows_matching(seen, events, "order_uuid", events.count())
-    return first_unstored(events, repeated, "order_uuid")
-
-
 class Archive(StreamJob):
     """Lands each message of the four topics once, undecoded, in a folder per topic and day.
 
-    A copy has the send time of its original, so only the archive's rows from the batch's span of
-    time are compared. That makes the append safe to repeat, and it needs no staging.
+    A copy has the send time of its original, so only the archive's rows from the batch's days and
+    span of time are compared. That makes the append safe to repeat, and it needs no staging.
     """
 
     name = "archive"
@@ -66,12 +61,12 @@ class Archive(StreamJob):
         return route_topics(stream, *topics.ALL).withColumn("sent_date", day_of("sent_at"))
 
     def process(self, batch: DataFrame, change: Change) -> None:
-        first, last = batch.agg(F.min("sent_at"), F.max("sent_at")).first()
-        if first is None:
+        days = batch.groupBy("topic", "sent_date").agg(F.min("sent_at"), F.max("sent_at")).collect()
+        if not days:
             return
-        landed = self.table.read().where(
-            F.col("sent_date").between(first.date(), last.date())
-            & F.col("sent_at").between(moment(first), moment(last))
+        names, dates, firsts, lasts = zip(*days)
+        landed = self.table.read_partitions(list(zip(names, dates))).where(
+            F.col("sent_at").between(moment(min(firsts)), moment(max(lasts)))
         )
         self.table.append(skip_existing(batch.dropDuplicates(ARCHIVE.key), landed, *ARCHIVE.key))
 
@@ -79,8 +74,8 @@ class Archive(StreamJob):
 class DedupeOrders(StreamJob):
     """Emits the first valid message of each order that is neither stored nor emitted before.
 
-    The emitted feed is the memory, so it never expires. ``dropDuplicates`` would keep an
-    arbitrary message of a micro-batch rather than the first.
+    What was emitted is remembered in the state store. Of ``stored_orders``, each batch scans the
+    UUID column.
     """
 
     name = "dedupe-orders"
@@ -91,11 +86,12 @@ class DedupeOrders(StreamJob):
         super().__init__(spark, folder, self.table)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return NEW_ORDERS.conform(feed(stream, topics.ORDERS))
+        return first_orders(stream, "order_status", "final_amount", "ordered_at")
 
     def process(self, batch: DataFrame, change: Change) -> None:
-        seen = union_all([self._stored, self.table.read()])
-        self.table.append(unseen_orders(batch, seen))
+        orders = change.stage(batch)
+        stored = rows_matching(self._stored, orders, "order_uuid", orders.count())
+        change.append(self.table, skip_existing(orders, stored, "order_uuid"))
 
 
 class FeedMonitor(StreamJob):
@@ -106,7 +102,6 @@ class FeedMonitor(StreamJob):
     """
 
     name = "feed-monitor"
-    stateful = True
 
     def __init__(self, spark: SparkSession, folder: str, max_lag: str = "1 day"):
         schema = FEED_HOURS.plus(sent_date="date")
@@ -118,7 +113,7 @@ class FeedMonitor(StreamJob):
         delay = F.datediff(day_of("sent_at"), day_of("ordered_at"))
         reason = F.col("reason")
         return (
-            union_all(decode_events(stream, topic) for topic in topics.ALL)
+            screen(stream, topics.ALL)
             .select(
                 *MESSAGES.key,
                 as_instant("sent_at").alias("sent"),
@@ -140,4 +135,4 @@ class FeedMonitor(StreamJob):
     def process(self, batch: DataFrame, change: Change) -> None:
         start = as_wall_clock("window.start")
         hours = batch.withColumns({"window_start": start, "sent_date": day_of(start)})
-        change.upsert(self.table, hours)
+        change.upsert(self.table, change.stage(hours))

@@ -30,11 +30,16 @@ class Ingest(StreamJob):
         self._store_orders = store_orders
 
     def process(self, batch: DataFrame, change: Change) -> None:
-        load_batch(
-            self._warehouse,
-            change,
-            batch,
-            datetime.now(),
-            in_log_order=True,
-            store_orders=self._store_orders,
-        )
+        # Every topic has its own pass over the batch, which should be fetched only once.
+        batch.persist()
+        try:
+            load_batch(
+                self._warehouse,
+                change,
+                batch,
+                datetime.now(),
+                in_log_order=True,
+                store_orders=self._store_orders,
+            )
+        finally:
+            batch.unpersist()

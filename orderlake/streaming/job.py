@@ -17,6 +17,8 @@ _SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in the store would cost a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # No job waits for the watermark to emit a row, so a batch without data has nothing to do.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
@@ -30,9 +32,6 @@ class StreamJob(ABC):
     """
 
     name: str
-    # Whether ``prepare`` keeps state. Such a job gets the changed rows, and ``process`` must be
-    # idempotent: Spark commits the state only if a repeated batch is computed again.
-    stateful = False
 
     def __init__(
         self, spark: SparkSession, folder: str, *tables: Table, staging: Staging | None = None
@@ -43,12 +42,12 @@ class StreamJob(ABC):
         self._staging = staging or Staging(spark, folder, self.name, tables)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The streaming transformations that come before :meth:`process`."""
+        """The streaming transformations. An aggregate passes on the rows that a batch touches."""
         return stream
 
     @abstractmethod
     def process(self, batch: DataFrame, change: Change) -> None:
-        """Put the writes for one micro-batch into ``change``. The batch is cached."""
+        """Put the writes for one micro-batch into ``change``. Stage a batch to read it twice."""
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start where the last run stopped: a batch ``every`` interval, or else until drained."""
@@ -58,7 +57,7 @@ class StreamJob(ABC):
             return (
                 self.prepare(stream)
                 .writeStream.foreachBatch(self._on_batch)
-                .outputMode("update" if self.stateful else "append")
+                .outputMode("update")
                 .option("checkpointLocation", self._checkpoint)
                 .trigger(**trigger)
                 .start()
@@ -72,11 +71,9 @@ class StreamJob(ABC):
         # Batch ids start over with a new checkpoint; the query id tells the two runs apart.
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         name = f"{self.name}-{query_id}-{batch_id}"
-        if not self.stateful and self._staging.has_applied(name):
+        if self._staging.has_applied(name):
+            # Spark moves on only once the batch is computed, as that is what saves its state.
+            batch.write.format("noop").mode("overwrite").save()
             return
-        batch.persist()
-        try:
-            with self._staging.change(name) as change:
-                self.process(batch, change)
-        finally:
-            batch.unpersist()
+        with self._staging.change(name) as change:
+            self.process(batch, change)

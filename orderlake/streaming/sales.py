@@ -13,7 +13,7 @@ from orderlake.functions.times import as_instant, as_wall_clock, month_of
 from orderlake.jobs.daily_sales import stamped
 from orderlake.operators.keys import union_all
 from orderlake.operators.skew import rows_matching, stream_lookup
-from orderlake.operators.totals import TOTAL_TYPES, roll_up, with_average
+from orderlake.operators.totals import TOTAL_TYPES, TOTALLED_COLUMNS, roll_up, with_average
 from orderlake.schemas import DAILY_SALES, MONEY_TOTAL, TIME, Schema
 from orderlake.sources.dataset import Star
 from orderlake.sources.staging import Change
@@ -46,10 +46,12 @@ SALES_VELOCITY = Schema(
 class LiveDailySales(StreamJob):
     """Adds each batch of orders to the daily aggregate, under their own days however late.
 
-    Earlier orders are never read again, and only the days in the batch are rewritten.
+    Earlier orders are never read again, and only the days in the batch are rewritten. The
+    dimensions are looked up anew for every batch, as each new order brings a new location.
     """
 
     name = "daily-sales"
+    columns = ["time_id", "product_id", "location_id", *TOTALLED_COLUMNS]
 
     def __init__(self, spark: SparkSession, folder: str, dimensions: Star):
         self.table = daily_sales_table(spark, folder)
@@ -57,12 +59,17 @@ class LiveDailySales(StreamJob):
         self._dimensions = dimensions
         super().__init__(spark, folder, self.table, self._totals)
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.select(self.columns)
+
     def process(self, batch: DataFrame, change: Change) -> None:
+        batch = change.stage(batch)
         size = batch.count()
-        star = self._dimensions.replacing(
+        stored = self._dimensions.afresh()
+        star = stored.replacing(
             orders=batch,
-            products=rows_matching(self._dimensions.products, batch, "product_id", size),
-            locations=rows_matching(self._dimensions.locations, batch, "location_id", size),
+            products=rows_matching(stored.products, batch, "product_id", size),
+            locations=rows_matching(stored.locations, batch, "location_id", size),
         )
         added = change.stage(daily_totals(star))
         days = self.table.partitions_of(added)
@@ -78,10 +85,11 @@ class SalesVelocity(StreamJob):
     """Orders and revenue per category in 24-hour windows of load time, one every six hours.
 
     Open windows are written too, and updated. ``max_lag`` is how far load times may run backwards.
+    ``products`` is static: orders of a product count from the first start after it was added.
     """
 
     name = "sales-velocity"
-    stateful = True
+    columns = ["order_id", "product_id", "final_amount", "order_status", "ingested_at"]
 
     def __init__(
         self, spark: SparkSession, folder: str, products: DataFrame, max_lag: str = "1 day"
@@ -93,7 +101,7 @@ class SalesVelocity(StreamJob):
         super().__init__(spark, folder, self.table)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        timed = stream.where("ingested_at IS NOT NULL")
+        timed = stream.select(self.columns).where("ingested_at IS NOT NULL")
         return (
             stream_lookup(timed, self._categories, "product_id", spread_by="order_id")
             .withColumn("loaded", as_instant("ingested_at"))
@@ -109,4 +117,4 @@ class SalesVelocity(StreamJob):
     def process(self, batch: DataFrame, change: Change) -> None:
         start = as_wall_clock("window.start")
         windows = batch.withColumns({"window_start": start, "start_month": month_of(start)})
-        change.upsert(self.table, windows)
+        change.upsert(self.table, change.stage(windows))

@@ -7,17 +7,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderlake import topics
 from orderlake.functions.money import sum_or_zero
-from orderlake.functions.times import day_of, epoch_seconds, moment
-from orderlake.operators.decoding import feed
+from orderlake.functions.times import day_of, moment, stretch_of
 from orderlake.operators.keys import union_all
 from orderlake.schemas import MONEY_TOTAL, TIME, Schema
 from orderlake.sources.staging import Change
 from orderlake.sources.table import Table
-from orderlake.streaming.feeds import unseen_orders
+from orderlake.streaming.arrivals import first_orders
 from orderlake.streaming.job import StreamJob
-from orderlake.topics import LOG_ORDER
 
 SESSIONS = Schema(
     "customer_sessions",
@@ -28,7 +25,6 @@ SESSIONS = Schema(
     total_orders="bigint",
     total_revenue=MONEY_TOTAL,
 )
-_SEEN = Schema("session_orders", ["order_uuid"], order_uuid="string")
 
 
 def merge_sessions(pieces: DataFrame, gap: timedelta) -> DataFrame:
@@ -37,11 +33,10 @@ def merge_sessions(pieces: DataFrame, gap: timedelta) -> DataFrame:
     Pieces that start in the same stretch of ``gap`` always belong together, so they are summed
     first. The window then holds one row per such stretch, however much a customer orders.
     """
-    stretch = F.floor(epoch_seconds("session_start") / int(gap.total_seconds()))
     in_time = Window.partitionBy("customer_uuid").orderBy("session_start")
     busy_until = F.max("session_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     numbered = (
-        _summed(pieces.withColumn("part", stretch))
+        _summed(pieces.withColumn("part", stretch_of("session_start", gap)))
         .withColumn("after_pause", F.col("session_start") > busy_until + F.lit(gap))
         .withColumn("part", F.count_if("after_pause").over(in_time))
     )
@@ -68,31 +63,25 @@ class CustomerSessions(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = timedelta(minutes=30)):
         self.table = Table(spark, folder, SESSIONS.plus(end_date="date"), "end_date")
-        self._seen = Table(spark, folder, _SEEN)
         self._gap = gap
-        super().__init__(spark, folder, self.table, self._seen)
+        super().__init__(spark, folder, self.table)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        columns = ["order_uuid", "customer_uuid", "final_amount", *LOG_ORDER]
-        return feed(stream, topics.ORDERS).select(columns)
-
-    def process(self, batch: DataFrame, change: Change) -> None:
-        orders = change.stage(unseen_orders(batch, self._seen.read()))
-        earliest = orders.agg(F.min("sent_at")).first()[0]
-        if earliest is None:
-            return
-        reach = earliest - self._gap
-        still_open = self.table.read().where(
-            (F.col("end_date") >= reach.date()) & (F.col("session_end") >= moment(reach))
-        )
-        singles = orders.selectExpr(
+        return first_orders(stream, "customer_uuid", "final_amount").selectExpr(
             "customer_uuid",
             "sent_at AS session_start",
             "sent_at AS session_end",
             "1L AS total_orders",
             "final_amount AS total_revenue",
         )
-        sessions = merge_sessions(union_all([singles, still_open]), self._gap)
+
+    def process(self, batch: DataFrame, change: Change) -> None:
+        singles = change.stage(batch)
+        earliest = singles.agg(F.min("session_start")).first()[0]
+        if earliest is None:
+            return
+        reach = earliest - self._gap
+        touched = self.table.read_since(reach.date()).where(F.col("session_end") >= moment(reach))
+        sessions = merge_sessions(union_all([singles, touched]), self._gap)
         sessions = change.stage(sessions.withColumn("end_date", day_of("session_end")))
-        change.upsert(self.table, sessions, replacing=still_open)
-        change.append(self._seen, orders)
+        change.upsert(self.table, sessions, replacing=touched)
