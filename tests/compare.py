@@ -22,6 +22,19 @@ def values(rows: DataFrame, *columns: str) -> list[tuple]:
     return _in_order(tuple(row) for row in rows.selectExpr(*columns or "*").collect())
 
 
+def by_key(rows: DataFrame, key: str, *columns: str) -> dict:
+    """A column's value, or a tuple of several, for each value of a unique ``key``."""
+    found = values(rows, key, *columns)
+    keyed = {first: rest[0] if len(rest) == 1 else tuple(rest) for first, *rest in found}
+    assert len(keyed) == len(found), f"{key} is not unique"
+    return keyed
+
+
+def data_files(folder) -> set[Path]:
+    """The Parquet files under a folder. Spark names every file it writes anew."""
+    return set(Path(folder).rglob("*.parquet"))
+
+
 def assert_matches_sql(rows: DataFrame, sql: str, data_dir: str, ignoring=()) -> None:
     columns, expected = run_sql(sql, data_dir)
     rows = rows.drop(*ignoring)

@@ -26,6 +26,14 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def many_partitions(spark):
+    """Keep every shuffle partition, so that small inputs are spread out like large ones."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
