@@ -28,7 +28,8 @@ def category_orders(star: Star) -> DataFrame:
 
 
 def day_revenue(orders: DataFrame, series: Sequence[str]) -> DataFrame:
-    return orders.groupBy(*series, "sale_date").agg(sum_or_zero("final_amount").alias("day_revenue"))
+    revenue = sum_or_zero("final_amount").alias("day_revenue")
+    return orders.groupBy(*series, "sale_date").agg(revenue)
 
 
 def fill_days(daily: DataFrame, series: Sequence[str], last_day: Column) -> DataFrame:

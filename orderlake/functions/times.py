@@ -24,6 +24,11 @@ def moment(value: date) -> Column:
     return F.lit(value.isoformat()).cast("timestamp_ntz")
 
 
+def is_day(day: Column | str, value: date | None) -> Column:
+    """Null-safe equality with a date. PySpark's own date literals fail before the year 1000."""
+    return _column(day).eqNullSafe(F.lit(value and value.isoformat()).cast("date"))
+
+
 def day_of(time: Column | str) -> Column:
     return _column(time).cast("date")
 

@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from orderlake.functions.times import is_day
 from orderlake.sources.staging import Staging
 from orderlake.sources.table import FILE_NO, Table
 
@@ -74,6 +75,6 @@ def _file_no(table: Table, due: Sizes, target_bytes: int) -> Column:
     for partition, size in due.items():
         count = math.ceil(size.bytes / target_bytes)
         dealt = first + F.pmod(F.xxhash64(*table.schema.key), count)
-        choices.append(F.when(F.col(table.partition_by).eqNullSafe(partition), dealt))
+        choices.append(F.when(is_day(table.partition_by, partition), dealt))
         first += count
     return F.coalesce(*choices).cast("int")

@@ -19,6 +19,7 @@ MODEL = LinearModel(
     "gaussian",
     levels=["region", "category"],
     numbers={"quoted_days": clamped("delivery_days", 0, 30)},
+    guess=5.0,
 )
 
 

@@ -50,6 +50,7 @@ def revenue_forecast(star: Star, first_day: date, folder: str, days: int = 14) -
         f"collect_list((day, revenue)) FILTER (WHERE day BETWEEN 0 AND {days - 1}) AS actuals",
     ]
     weekday = F.lit(_weekday_factors(daily))[F.col("day") % 7]
+    actual = F.expr("nvl(map_from_entries(actuals)[day], 0)").cast(MONEY_TOTAL)
     forecast = (
         daily.groupBy("category")
         .agg(*map(F.expr, levels))
@@ -58,7 +59,7 @@ def revenue_forecast(star: Star, first_day: date, folder: str, days: int = 14) -
         .select(
             "category",
             F.date_add(F.lit(first_day), "day").alias("sale_date"),
-            F.expr("nvl(map_from_entries(actuals)[day], 0)").cast(MONEY_TOTAL).alias("actual_revenue"),
+            actual.alias("actual_revenue"),
             (F.expr("orders_per_day * greatest(value, 0)") * weekday).alias("forecast_revenue"),
             "baseline_revenue",
         )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 
 from orderlake.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 MAX_LEVELS = 256
 # Training examples whose numbers agree to this step are merged into one weighted example.
 GRID_STEP = 0.5
@@ -27,13 +30,14 @@ class LinearModel:
     and unseen text is simply ignored. A missing number counts as 0 and as a level of its own.
 
     The examples are read once, into the cells of a grid. The solver's passes go over these cells,
-    whose number stops growing with the data.
+    whose number stops growing with the data. Without any examples the model predicts ``guess``.
     """
 
     name: str
     family: str
     levels: Sequence[str]
     numbers: Mapping[str, str]
+    guess: float
     ridge: float = 1e-3
 
     def train(self, examples: DataFrame, label: str, folder: str) -> None:
@@ -46,7 +50,11 @@ class LinearModel:
         )
         inputs = materialize(self._encoded(cells, "label", "weight"))
         if inputs.isEmpty():
-            raise ValueError(f"there is no history to train the {self.name} model on")
+            log.warning("no history for the %s model; it predicts %s", self.name, self.guess)
+            example = [f"{self.guess}D AS label", "1 AS weight", "array('any') AS levels"]
+            inputs = inputs.sparkSession.range(1).selectExpr(
+                *example, *[f"0D AS {x}" for x in self._numbers]
+            )
         stages = [
             CountVectorizer(inputCol="levels", outputCol="indicators", vocabSize=MAX_LEVELS),
             VectorAssembler(inputCols=["indicators", *self._numbers], outputCol="features"),

@@ -28,6 +28,7 @@ MODEL = LinearModel(
         "tenure": f"ln({clamped('tenure_days', 1, 730)})",
         "recent_orders": f"ln(1 + {clamped('recent_orders', 0, 100)})",
     },
+    guess=0.5,
 )
 
 
@@ -41,7 +42,8 @@ def repeat_purchase(star: Star, cutoff: date, folder: str, horizon_days: int = 6
     MODEL.train(snapshots.where("rewind > 0"), "bought_again", folder)
     keep = ["customer_id", "past_orders", "bought_again", "quiet_days"]
     scored = MODEL.score(snapshots.where("rewind = 0"), folder, keep)
-    scores = save_result(scored.withColumnRenamed("prediction", "buy_probability"), folder, "scores")
+    scored = scored.withColumnRenamed("prediction", "buy_probability")
+    scores = save_result(scored, folder, "scores")
     quality = scores.select(
         F.lit(area_under_roc(scores, "bought_again", "buy_probability")).alias("auc"),
         F.lit(area_under_roc(scores, "bought_again", "-quiet_days")).alias("recency_auc"),

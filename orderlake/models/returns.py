@@ -23,6 +23,7 @@ MODEL = LinearModel(
         "quantity": f"ln({clamped('quantity', 1, 10)})",
         "amount": f"ln({clamped('double(final_amount)', 1, 10_000)})",
     },
+    guess=0.05,
 )
 
 

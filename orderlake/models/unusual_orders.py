@@ -16,7 +16,7 @@ from orderlake.sources.scratch import materialize
 
 # The shop's norm weighs as much as this many orders of the group.
 PRIOR_ORDERS = 10
-# No norm is taken to be tighter than about 5%, or any deviation from a fixed price would be extreme.
+# No norm counts as tighter than about 5%, or any deviation from a fixed price would be extreme.
 MIN_SPREAD = 0.05
 
 # Signals by the key they are compared within. asinh is a logarithm that accepts zero and below.

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from orderlake.session import shuffle_partitions
 from orderlake.sources.scratch import materialize
 
 _START, _END = Window.unboundedPreceding, Window.unboundedFollowing
@@ -150,7 +151,8 @@ def scan_in_order(
 
     window = Window.partitionBy("_slice", *keys).orderBy(*order)
     return (
-        sliced.withColumns({name: scan.within(window) for name, scan in scans.items()})
+        sliced.repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
+        .withColumns({name: scan.within(window) for name, scan in scans.items()})
         .join(F.broadcast(carried), ["_group", "_slice"], "left")
         .withColumns(
             {name: scan.combine(F.col(name), F.col(f"_{name}")) for name, scan in scans.items()}

@@ -39,20 +39,23 @@ def with_group_aggregates(
     return salted.join(groups, ["_group", "_salt"]).drop("_group", "_salt")
 
 
+def can_broadcast(row_count: int) -> bool:
+    return row_count <= BROADCAST_ROWS
+
+
 def rows_matching(stored: DataFrame, batch: DataFrame, key: str, batch_rows: int) -> DataFrame:
-    """Narrow a large table to the keys of a batch, if the batch is small enough to broadcast.
+    """The rows of a large table whose key occurs in a batch that has ``batch_rows`` such keys.
 
-    The table is then scanned but never shuffled. For a larger batch it is returned whole, and
-    the join that follows shuffles both sides.
+    A small batch is broadcast, so the table is scanned but never shuffled.
     """
-    if batch_rows > BROADCAST_ROWS:
-        return stored
-    return stored.join(F.broadcast(batch.select(key)), key, "left_semi")
+    keys = batch.select(key).dropna()
+    keys = F.broadcast(keys) if can_broadcast(batch_rows) else keys.distinct()
+    return stored.join(keys, key, "left_semi")
 
 
 def stream_lookup(stream: DataFrame, dimension: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Inner-join a stream to a static dimension: broadcast if it is small, otherwise salted."""
-    if dimension.count() <= BROADCAST_ROWS:
+    if can_broadcast(dimension.count()):
         return stream.join(F.broadcast(dimension), key)
     salted = stream.withColumn("_salt", F.pmod(F.hash(spread_by), LOOKUP_SALTS))
     copies = dimension.withColumn("_salt", F.explode(F.lit(list(range(LOOKUP_SALTS)))))

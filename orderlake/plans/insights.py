@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.analytics import customers, deliveries, estimates, products, trends
+from orderlake.analytics import customers, deliveries, demand, estimates, products, trends
 from orderlake.plans.common import SNAPSHOT_DATE
 from orderlake.sources.csv_files import read_extract, write_extract
 from orderlake.sources.dataset import Dataset
@@ -71,6 +71,29 @@ def orders_at_list_price(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.orders_at_list_price(data.messages, data.products)
 
 
+def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each payment method's sales, cancellations, returns and share of orders per month."""
+    data = Dataset(spark, data_dir)
+    return demand.payment_mix(data.orders, data.calendar)
+
+
+def buyer_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buyers and their sales per gender and decade of age."""
+    data = Dataset(spark, data_dir)
+    return demand.buyer_demographics(data.orders, data.customers)
+
+
+def weekly_rhythm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and revenue per day of the week and hour of the day."""
+    data = Dataset(spark, data_dir)
+    return demand.weekly_rhythm(data.orders, data.calendar)
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's monthly change in revenue, split into range, volume and price."""
+    return demand.revenue_bridge(Dataset(spark, data_dir))
+
+
 def calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category sales per week, month, quarter and year, with growth."""
     return trends.calendar_rollup(Dataset(spark, data_dir))

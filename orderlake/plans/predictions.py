@@ -16,7 +16,9 @@ from orderlake.sources.dataset import Dataset
 from orderlake.sources.scratch import scratch_folder
 
 
-def return_risk_model(spark: SparkSession, data_dir: str, cutoff: date = HOLDOUT_START) -> DataFrame:
+def return_risk_model(
+    spark: SparkSession, data_dir: str, cutoff: date = HOLDOUT_START
+) -> DataFrame:
     """The chance of a return for every order from the cutoff on."""
     return return_risk(Dataset(spark, data_dir), cutoff, scratch_folder(spark, "model")).rows
 

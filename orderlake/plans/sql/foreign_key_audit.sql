@@ -8,11 +8,14 @@ uses AS (
     FROM fact_orders
     UNPIVOT INCLUDE NULLS (id FOR key_name IN (customer_id, product_id, time_id, location_id))
 )
-SELECT coalesce(u.key_name, m.key_name) AS key_name,
+SELECT k.key_name,
     count(order_id) FILTER (u.id IS NULL) AS null_orders,
     count(u.id) FILTER (m.id IS NULL) AS dangling_orders,
     count(DISTINCT u.id) FILTER (m.id IS NULL) AS dangling_ids,
     count(order_id) FILTER (m.id IS NOT NULL) AS matched_orders,
     count(DISTINCT m.id) AS dimension_rows,
-    count(*) FILTER (order_id IS NULL) AS unused_rows
-FROM uses u FULL JOIN members m ON u.key_name = m.key_name AND u.id = m.id GROUP BY ALL
+    count(m.id) FILTER (order_id IS NULL) AS unused_rows
+FROM uses u FULL JOIN members m ON u.key_name = m.key_name AND u.id = m.id
+RIGHT JOIN unnest(['customer_id', 'product_id', 'time_id', 'location_id']) k(key_name)
+    ON k.key_name = coalesce(u.key_name, m.key_name)
+GROUP BY ALL

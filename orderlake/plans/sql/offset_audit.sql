@@ -6,6 +6,7 @@ WITH offsets AS (
     FROM topic_messages GROUP BY topic, partition_no, offset_no
 )
 SELECT topic, partition_no, count(*) AS messages, sum(copies - 1)::bigint AS repeated_rows,
-    min(offset_no) AS first_offset, max(offset_no) AS last_offset, count(*) FILTER (gap > 0) AS gaps,
+    min(offset_no) AS first_offset, max(offset_no) AS last_offset,
+    count(*) FILTER (gap > 0) AS gaps,
     sum(gap)::bigint AS missing_offsets, max(gap) AS largest_gap
 FROM offsets GROUP BY ALL

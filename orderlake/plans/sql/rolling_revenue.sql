@@ -6,7 +6,8 @@ WITH series AS (
     FROM daily_sales GROUP BY category, region
 ),
 days AS (
-    SELECT category, region, sale_date, coalesce(sum(total_revenue), 0)::decimal(20,2) AS day_revenue
+    SELECT category, region, sale_date,
+    coalesce(sum(total_revenue), 0)::decimal(20,2) AS day_revenue
     FROM (FROM series UNION ALL BY NAME FROM daily_sales) GROUP BY ALL
 )
 SELECT *,

@@ -60,7 +60,8 @@ message_fields AS MATERIALIZED (
             WHEN raw IS NULL THEN CASE WHEN kind = 'uuid' THEN 'null_uuid' END
             WHEN kind IN ('uuid', 'text') THEN CASE WHEN length(raw) > size THEN 'too_long' END
             WHEN kind = 'boolean' AND raw IN ('true', 'false') THEN NULL
-            WHEN kind = 'int' AND raw SIMILAR TO '-?\d+' AND try_cast(raw AS int) IS NOT NULL THEN NULL
+            WHEN kind = 'int' AND raw SIMILAR TO '-?\d+' AND try_cast(raw AS int) IS NOT NULL
+                THEN NULL
             WHEN kind = 'decimal' AND raw SIMILAR TO '-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?'
                 AND abs(try_cast(raw AS decimal(18,2))) < 10 ** (size - 2) THEN NULL
             WHEN kind = 'time'

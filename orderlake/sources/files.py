@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether some path matches a glob pattern."""
+    system, location = _locate(spark, pattern)
+    return bool(system.globStatus(location))
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly under ``folder``; none if it does not exist."""
     system, location = _locate(spark, folder)

@@ -87,13 +87,12 @@ class Change:
         self.replace_partitions(table, kept.unionByName(rows), emptied)
 
     def stage_writes(self) -> list[_Write]:
-        """Stage the rows of every write, side by side."""
-
-        def staged(write: _Write, rows: DataFrame) -> _Write:
-            write.path, write.schema = self._paths[self.stage(rows)], rows.schema.jsonValue()
-            return write
-
-        return in_parallel(self._spark, lambda pair: staged(*pair), self._writes)
+        """Stage the rows of every write, side by side. Rows for two tables are staged once."""
+        frames = list({rows for _, rows in self._writes})
+        staged = dict(zip(frames, in_parallel(self._spark, self.stage, frames)))
+        for write, rows in self._writes:
+            write.path, write.schema = self._paths[staged[rows]], rows.schema.jsonValue()
+        return [write for write, _ in self._writes]
 
 
 class Staging:
@@ -139,11 +138,7 @@ class Staging:
     def has_applied(self, name: str) -> bool:
         """Whether the latest change of this or an earlier run had this name and took effect."""
         self.recover()
-        return any(
-            files.exists(self._spark, f"{self._folder}/{entry}/applied.json")
-            for entry in files.child_names(self._spark, self._folder)
-            if entry.startswith(f"{name}.")
-        )
+        return files.any_match(self._spark, f"{self._folder}/{name}.*/applied.json")
 
     def _apply(self, entry: str, writes: list[_Write], again: bool) -> None:
         def apply(write: _Write) -> None:

@@ -138,7 +138,8 @@ class Table:
 
     def _spread(self, rows: DataFrame) -> DataFrame:
         if FILE_NO in rows.columns:
-            return rows.repartitionById(rows.agg(F.max(FILE_NO)).first()[0] + 1, FILE_NO)
+            last_file = rows.agg(F.max(FILE_NO)).first()[0] or 0
+            return rows.repartitionById(last_file + 1, FILE_NO)
         if self.small_partitions:
             return rows.repartition(shuffle_partitions(self.spark), *self._partitions)
         if self.partition_by:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake import topics
-from orderlake.functions.times import as_instant, as_wall_clock, day_of, moment
+from orderlake.functions.times import as_instant, day_of, moment
 from orderlake.operators.decoding import MALFORMED, route_topics
 from orderlake.operators.keys import skip_existing
 from orderlake.operators.loading import screen
@@ -97,8 +99,8 @@ class DedupeOrders(StreamJob):
 class FeedMonitor(StreamJob):
     """Hourly volume, broken messages and late orders per topic.
 
-    An hour's row is written as soon as it has a message and updated until the watermark passes.
-    ``max_lag`` is how far one partition may fall behind the others and still be counted.
+    An hour's row is written as soon as it has a message, and updated. Positions are remembered for
+    ``max_lag``, to count copies once; it is how far a partition may fall behind and still count.
     """
 
     name = "feed-monitor"
@@ -112,17 +114,20 @@ class FeedMonitor(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         delay = F.datediff(day_of("sent_at"), day_of("ordered_at"))
         reason = F.col("reason")
+        # Spark's watermark starts in 1970 and would drop a message without a proper send time.
+        sent = as_instant(F.greatest("sent_at", moment(date(1970, 1, 2))))
         return (
             screen(stream, topics.ALL)
             .select(
                 *MESSAGES.key,
-                as_instant("sent_at").alias("sent"),
+                "sent_at",
+                sent.alias("sent"),
                 reason,
                 F.when(reason.isNull() & (delay >= 1), delay).alias("delay"),
             )
             .withWatermark("sent", self._max_lag)
             .dropDuplicates([*MESSAGES.key, "sent"])
-            .groupBy("topic", F.window("sent", "1 hour"))
+            .groupBy("topic", F.window("sent_at", "1 hour"))
             .agg(
                 F.count("*").alias("messages"),
                 F.count_if(reason == MALFORMED).alias("malformed"),
@@ -133,6 +138,6 @@ class FeedMonitor(StreamJob):
         )
 
     def process(self, batch: DataFrame, change: Change) -> None:
-        start = as_wall_clock("window.start")
+        start = F.col("window.start")
         hours = batch.withColumns({"window_start": start, "sent_date": day_of(start)})
         change.upsert(self.table, change.stage(hours))

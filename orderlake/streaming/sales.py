@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from orderlake.analytics.sales import daily_totals
 from orderlake.functions.money import sum_or_zero
-from orderlake.functions.times import as_instant, as_wall_clock, month_of
+from orderlake.functions.times import month_of
 from orderlake.jobs.daily_sales import stamped
 from orderlake.operators.keys import union_all
-from orderlake.operators.skew import rows_matching, stream_lookup
+from orderlake.operators.skew import can_broadcast, rows_matching, stream_lookup
 from orderlake.operators.totals import TOTAL_TYPES, TOTALLED_COLUMNS, roll_up, with_average
 from orderlake.schemas import DAILY_SALES, MONEY_TOTAL, TIME, Schema
 from orderlake.sources.dataset import Star
@@ -64,13 +64,12 @@ class LiveDailySales(StreamJob):
 
     def process(self, batch: DataFrame, change: Change) -> None:
         batch = change.stage(batch)
-        size = batch.count()
-        stored = self._dimensions.afresh()
-        star = stored.replacing(
-            orders=batch,
-            products=rows_matching(stored.products, batch, "product_id", size),
-            locations=rows_matching(stored.locations, batch, "location_id", size),
-        )
+        size, star = batch.count(), self._dimensions.afresh().replacing(orders=batch)
+        if can_broadcast(size):
+            star = star.replacing(
+                products=rows_matching(star.products, batch, "product_id", size),
+                locations=rows_matching(star.locations, batch, "location_id", size),
+            )
         added = change.stage(daily_totals(star))
         days = self.table.partitions_of(added)
         months = self._totals.read_partitions({day.replace(day=1) for day in days})
@@ -84,29 +83,25 @@ class LiveDailySales(StreamJob):
 class SalesVelocity(StreamJob):
     """Orders and revenue per category in 24-hour windows of load time, one every six hours.
 
-    Open windows are written too, and updated. ``max_lag`` is how far load times may run backwards.
-    ``products`` is static: orders of a product count from the first start after it was added.
+    Open windows are written too, and updated. The state gains only four rows a day per category,
+    so there is no watermark, and no order is ever too late. ``products`` is static: orders of a
+    product count from the first start after it was added.
     """
 
     name = "sales-velocity"
     columns = ["order_id", "product_id", "final_amount", "order_status", "ingested_at"]
 
-    def __init__(
-        self, spark: SparkSession, folder: str, products: DataFrame, max_lag: str = "1 day"
-    ):
+    def __init__(self, spark: SparkSession, folder: str, products: DataFrame):
         schema = SALES_VELOCITY.plus(start_month="date")
         self.table = Table(spark, folder, schema, "start_month", small_partitions=True)
         self._categories = products.select("product_id", "category")
-        self._max_lag = max_lag
         super().__init__(spark, folder, self.table)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         timed = stream.select(self.columns).where("ingested_at IS NOT NULL")
         return (
             stream_lookup(timed, self._categories, "product_id", spread_by="order_id")
-            .withColumn("loaded", as_instant("ingested_at"))
-            .withWatermark("loaded", self._max_lag)
-            .groupBy(F.window("loaded", "24 hours", "6 hours"), "category")
+            .groupBy(F.window("ingested_at", "24 hours", "6 hours"), "category")
             .agg(
                 F.count("*").alias("total_orders"),
                 sum_or_zero("final_amount").alias("total_revenue"),
@@ -115,6 +110,6 @@ class SalesVelocity(StreamJob):
         )
 
     def process(self, batch: DataFrame, change: Change) -> None:
-        start = as_wall_clock("window.start")
+        start = F.col("window.start")
         windows = batch.withColumns({"window_start": start, "start_month": month_of(start)})
         change.upsert(self.table, change.stage(windows))

@@ -3,11 +3,12 @@
 import random
 from collections import Counter
 from datetime import date, datetime, timedelta
+from decimal import Decimal
 from itertools import combinations
 
 import pytest
 
-from orderlake.analytics import customers, deliveries, feed_audits, products, trends
+from orderlake.analytics import customers, deliveries, demand, feed_audits, products, trends
 from tests import shop
 from tests.compare import by_key, values
 
@@ -148,6 +149,21 @@ def test_a_period_is_compared_only_with_the_one_directly_before(spark):
     ]
 
 
+def test_the_parts_of_a_revenue_bridge_explain_the_change(spark):
+    orders = [
+        shop.order(1, ordered_at=on(1), quantity=3, final_amount=10),
+        shop.order(2, ordered_at=on(1), product_id=2, final_amount=7),
+        shop.order(3, ordered_at=on(1, 2), quantity=4, final_amount=12),
+        shop.order(4, ordered_at=on(1, 2), product_id=3, final_amount=5),
+        shop.order(5, ordered_at=on(1, 2), quantity=0),
+    ]
+    catalogue = [{"product_id": number} for number in (1, 2, 3)]
+    assert values(demand.revenue_bridge(shop.star(spark, orders, products=catalogue))) == [
+        (date(2026, 1, 1), None, 0, 17, 0, 0, 0, 17),
+        (date(2026, 2, 1), None, 17, 5, -7, Decimal("3.33"), Decimal("-1.33"), 17),
+    ]
+
+
 def test_rolling_series_have_no_gaps_and_end_together(spark):
     orders = [shop.order(1, ordered_at=on(1)), shop.order(2, ordered_at=on(9), product_id=2)]
     series = trends.rolling_revenue(shop.star(spark, orders)).where("category = 'Books'")

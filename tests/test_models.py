@@ -142,6 +142,11 @@ def test_odd_orders_are_scored_even_after_a_uniform_history(spark, tmp_path, mod
     assert [row[-1] for row in scores] == pytest.approx([expected] * 3, abs=0.05)
 
 
+def test_without_history_every_order_gets_the_same_guess(spark, tmp_path):
+    scores = return_risk(shop.star(spark, ODD_ORDERS), CUTOFF, str(tmp_path)).rows
+    assert [row.return_probability for row in scores.collect()] == pytest.approx([0.05] * 3, 0.01)
+
+
 def test_clusters_are_tight_stable_and_numbered_by_revenue(large, tmp_path):
     members = customer_clusters(large, date(2026, 4, 5), str(tmp_path))
     table = np.array(
@@ -163,7 +168,8 @@ def test_there_are_five_clusters_unless_there_are_fewer_kinds_of_buyer(spark, tm
     orders = [shop.order(n, customer_id=n, final_amount=amount) for n, amount in spend.items()]
     star = shop.star(spark, orders, customers=[{"customer_id": number} for number in spend])
     members = customer_clusters(star, date(2026, 4, 5), str(tmp_path))
-    clusters = by_key(members.select("total_revenue", "cluster_no").distinct(), *members.columns[-2:])
+    pairs = members.select("total_revenue", "cluster_no").distinct()
+    clusters = by_key(pairs, *pairs.columns)
     assert set(clusters.values()) == set(range(1, min(kinds, 5) + 1))
 
 

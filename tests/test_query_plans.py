@@ -9,6 +9,7 @@ import pytest
 
 from orderlake import topics
 from orderlake.analytics import sales
+from orderlake.analytics.quality import check_orders
 from orderlake.operators.decoding import feed
 from orderlake.operators.joins import filter_days
 from orderlake.plans import audits, insights, reports
@@ -51,7 +52,7 @@ def large_tables(spark):
 
 
 @pytest.mark.parametrize("query", REPORTS, ids=lambda query: query.__name__)
-def test_no_python_no_pairing_and_no_broadcast_but_the_calendar(spark, data_dir, large_tables, query):
+def test_no_python_no_pairing_and_only_days_broadcast(spark, data_dir, large_tables, query):
     plan = plan_of(query(spark, data_dir))
     assert not re.search("Python|Pandas|CartesianProduct|NestedLoop", plan)
     for columns in re.findall(r"\) BroadcastExchange\nInput \[\d+\]: \[(.*)\]", plan):
@@ -59,7 +60,8 @@ def test_no_python_no_pairing_and_no_broadcast_but_the_calendar(spark, data_dir,
 
 
 def test_a_report_reads_only_its_columns(spark, data_dir):
-    scans = re.findall("ReadSchema: struct<(.*)>", plan_of(reports.revenue_by_category(spark, data_dir)))
+    plan = plan_of(reports.revenue_by_category(spark, data_dir))
+    scans = re.findall("ReadSchema: struct<(.*)>", plan)
     assert {name for scan in scans for name in re.findall(r"(\w+):", scan)} == {
         "product_id",
         "final_amount",
@@ -76,8 +78,14 @@ def test_one_day_is_read_from_one_partition(spark, tmp_path):
     assert f"EqualTo(time_id,{shop.time_id(shop.DAY)})" in plan
 
 
+def test_the_quality_gate_pushes_its_faults_down_and_counts_without_columns(spark, data_dir):
+    plan = plan_of(check_orders(Dataset(spark, data_dir).orders))
+    assert "Or(IsNull(order_uuid),LessThan(final_amount,0.00))" in plan
+    assert "ReadSchema: struct<>" in plan
+
+
 def test_a_top_list_is_cut_before_its_shuffle(spark, data_dir):
-    assert re.search(r"row_number\(\), 10, Partial", plan_of(insights.top_products(spark, data_dir)))
+    assert "row_number(), 10, Partial" in plan_of(insights.top_products(spark, data_dir))
 
 
 @pytest.mark.parametrize("topic", topics.ALL, ids=lambda topic: topic.name)

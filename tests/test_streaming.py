@@ -59,7 +59,7 @@ def linked_orders(warehouse: Warehouse) -> dict:
     return by_key(orders, "order_uuid", "customer_uuid", "membership_tier", "city", "final_amount")
 
 
-def test_ingest_survives_a_crash_between_its_writes_and_equals_one_batch(spark, tmp_path, log, inbox):
+def test_ingest_survives_a_crash_and_equals_one_batch(spark, tmp_path, log, inbox):
     warehouse = shop.warehouse(spark, tmp_path / "stream")
     log.customer("c3")
     log.order("a", customer_uuid="c3")
@@ -144,6 +144,7 @@ def test_an_order_is_emitted_once_however_late_it_is_repeated(spark, tmp_path, l
 
 def test_the_monitor_counts_each_message_once_in_its_hour(spark, tmp_path, log, inbox):
     job = FeedMonitor(spark, str(tmp_path))
+    log.order("undated", datetime(1970, 1, 1))
     late = log.order("a", at(0), ordered_at="2026-04-02T23:59:59")
     log.order("b", quantity="many", ordered_at="2026-01-01")
     drain_and_crash(job, inbox.deliver(log.rows))
@@ -154,6 +155,7 @@ def test_the_monitor_counts_each_message_once_in_its_hour(spark, tmp_path, log,
     job.drain(inbox.deliver(log.rows))
     measures = ["messages", "malformed", "invalid", "late_orders", "max_delay_days"]
     assert by_key(job.table.read(), "window_start", *measures) == {
+        datetime(1970, 1, 1): (1, 0, 0, 0, None),
         at(0): (3, 1, 1, 1, 3),
         at(1): (1, 0, 0, 0, None),
     }
@@ -242,9 +244,9 @@ def test_live_daily_sales_count_late_orders_once_and_spare_other_days(spark, tmp
 def test_each_order_lies_in_four_velocity_windows(spark, tmp_path):
     inbox = shop.Inbox(spark, tmp_path, schemas.ORDERS)
     job = SalesVelocity(spark, str(tmp_path), shop.star(spark).products)
-    orders = [shop.order(1, ingested_at=at(6) - TICK), shop.order(2, ingested_at=None)]
+    orders = [shop.order(1, ingested_at=at(6), final_amount=None, order_status="CANCELLED")]
     job.drain(inbox.deliver(orders))
-    orders.append(shop.order(3, ingested_at=at(6), final_amount=None, order_status="CANCELLED"))
+    orders += [shop.order(2, ingested_at=at(6) - TICK), shop.order(3, ingested_at=None)]
     job.drain(inbox.deliver(orders))
     measures = ["total_orders", "total_revenue", "cancelled_orders"]
     assert by_key(job.table.read(), "window_start", *measures) == {
