@@ -4,8 +4,8 @@ WITH monthly AS (
     FROM fact_orders JOIN dim_time USING (time_id) JOIN dim_products USING (product_id) GROUP BY ALL
 )
 SELECT month_start, category,
-    row_number() OVER (PARTITION BY month_start, category ORDER BY total_revenue DESC, product_id)::int
-    row_number() OVER (PARTITION BY month_start, category ORDER BY total_revenue DESC, product_id)::int
-        AS rank_no,
+    row_number() OVER (
+        PARTITION BY month_start, category ORDER BY total_revenue DESC, product_id
+    )::int AS rank_no,
     product_id, product_name, total_orders, total_revenue
 FROM monthly QUALIFY rank_no <= 10
