@@ -17,6 +17,7 @@ from orderlake.operators.totals import (
     with_average,
 )
 from orderlake.sources.dataset import Star
+from orderlake.sources.scratch import materialize
 
 # Ages outside these bounds are typing errors and count as unknown.
 YOUNGEST, OLDEST = 13, 110
@@ -89,8 +90,9 @@ def revenue_bridge(star: Star) -> DataFrame:
         "price_effect": change - volume,
         "total_revenue": F.col("revenue"),
     }
-    return (
-        paired.where(F.col("month_start") <= sold.agg(F.max("sale_date")).scalar())
-        .groupBy("month_start", "category")
-        .agg(*[sum_or_zero(part).alias(name) for name, part in parts.items()])
+    sums = [sum_or_zero(part).alias(name) for name, part in parts.items()]
+    bridge = materialize(
+        paired.groupBy("month_start", "category").agg(*sums, F.count("units").alias("sellers"))
     )
+    last_month = bridge.where("sellers > 0").agg(F.max("month_start")).scalar()
+    return bridge.where(F.col("month_start") <= last_month).drop("sellers")

@@ -20,7 +20,7 @@ from orderlake.sources.scratch import materialize
 # 2^14 HyperLogLog buckets: at most 16 KB a sketch, for a standard error of 0.8%.
 SKETCH_BITS = 14
 # Quantiles are within one part in this many of the wanted rank.
-QUANTILE_ACCURACY = 5_000
+QUANTILE_ACCURACY = 2_000
 
 
 def daily_buyer_sketches(star: Star) -> DataFrame:

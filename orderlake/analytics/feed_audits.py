@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake import topics
+from orderlake.functions.offsets import offset_bit, word_start
 from orderlake.functions.times import day_of
 from orderlake.operators import loading
 from orderlake.operators.decoding import (
@@ -22,7 +23,6 @@ from orderlake.sources.dataset import Star
 from orderlake.sources.scratch import materialize
 from orderlake.topics import LOG_ORDER
 
-_WORD_BITS = 64
 _WATCHED_FIELDS = ["order_status", "is_returned", "final_amount", "ordered_at"]
 
 
@@ -62,10 +62,9 @@ def offset_audit(messages: DataFrame) -> DataFrame:
     its runs of zeros; gaps between words come from each word's predecessor.
     """
     partition = ["topic", "partition_no"]
-    bit = f"pmod(offset_no, {_WORD_BITS})"
     words = (
-        messages.groupBy(*partition, F.expr(f"offset_no - {bit} AS base"))
-        .agg(F.expr(f"bin(bit_or(shiftleft(1L, int({bit})))) AS bits"), F.count("*").alias("rows"))
+        messages.groupBy(*partition, word_start().alias("base"))
+        .agg(F.bin(F.bit_or(offset_bit())).alias("bits"), F.count("*").alias("rows"))
         .withColumn("span", F.btrim("bits", F.lit("0")))
         .selectExpr(
             *partition,

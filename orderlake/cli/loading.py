@@ -77,9 +77,10 @@ def conform_locations(spark: SparkSession, warehouse: str) -> None:
 def compact(
     spark: SparkSession, warehouse: str, target_mb: int = compaction.TARGET_FILE_BYTES // _MEGABYTE
 ) -> None:
-    """Rewrite the order table's small files into few."""
-    tables = Warehouse(spark, warehouse)
-    compaction.compact(tables.orders, tables.staging, target_mb * _MEGABYTE)
+    """Rewrite the small files that loading leaves in the tables into few."""
+    stored = Warehouse(spark, warehouse)
+    for table in (*stored.dimensions, stored.orders, stored.rejected, stored.released):
+        compaction.compact(table, stored.staging, target_mb * _MEGABYTE)
 
 
 COMMANDS = (

@@ -1 +1 @@
-"""Column expressions: money, times, calendar attributes, field types and CSV text."""
+"""Column expressions: money, times, calendar attributes, field types, offsets and text."""

@@ -24,11 +24,6 @@ def moment(value: date) -> Column:
     return F.lit(value.isoformat()).cast("timestamp_ntz")
 
 
-def is_day(day: Column | str, value: date | None) -> Column:
-    """Null-safe equality with a date. PySpark's own date literals fail before the year 1000."""
-    return _column(day).eqNullSafe(F.lit(value and value.isoformat()).cast("date"))
-
-
 def day_of(time: Column | str) -> Column:
     return _column(time).cast("date")
 
@@ -65,11 +60,6 @@ def iso_text(time: Column | str) -> Column:
     return F.when(text.contains("."), F.rpad(text, 26, "0")).otherwise(text)
 
 
-def as_instant(time: Column | str) -> Column:
-    """Read a wall-clock time as UTC. Watermarks accept only instants."""
-    return F.timestamp_seconds(epoch_seconds(time))
-
-
 def as_wall_clock(instant: Column | str) -> Column:
-    """The inverse of :func:`as_instant`."""
+    """What a clock in UTC shows at an instant."""
     return moment(_EPOCH) + F.expr("INTERVAL '0.000001' SECOND") * F.unix_micros(instant)

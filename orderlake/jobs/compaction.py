@@ -4,67 +4,63 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from orderlake.functions.times import is_day
 from orderlake.sources.staging import Staging
 from orderlake.sources.table import FILE_NO, Table
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
+# A pass takes no further partition once it has this much. That bounds the space for its copy, and
+# the work that an interruption costs.
+PASS_BYTES = 1024**4
 
 
 @dataclass(frozen=True)
 class PartitionSize:
-    rows: int
     files: int
+    rows: int
     bytes: int
 
 
-Sizes = dict[date | None, PartitionSize]
+Sizes = dict[object, PartitionSize]
 
 
 def partition_sizes(table: Table) -> Sizes:
-    """Rows, data files and bytes of every partition. No column is read."""
-    per_file = (
-        table.spark.read.schema(table.schema.ddl)
-        .parquet(table.path)
-        .groupBy(table.partition_by, "_metadata.file_name", "_metadata.file_size")
-        .count()
-    )
-    totals = per_file.groupBy(table.partition_by).agg(
-        F.sum("count"), F.count("*"), F.sum("file_size")
-    )
-    return {partition: PartitionSize(*size) for partition, *size in totals.collect()}
+    totals = table.per_partition(table.data_files(), F.sum("rows"), F.sum("bytes"))
+    return {partition: PartitionSize(*size) for partition, size in totals.items()}
 
 
 def compact(table: Table, staging: Staging, target_bytes: int = TARGET_FILE_BYTES) -> Sizes:
     """Rewrite the partitions whose files average under half the target. Returns the sizes before.
 
-    Small files are mostly overhead, so a first pass can leave files that are still small. Passes
-    repeat until none is due, which is why a second run rewrites nothing.
+    Small files are mostly overhead, so a pass can leave files that are still small. Passes repeat
+    until no partition is due, which is why a second run rewrites nothing.
     """
     staging.recover()
     before = sizes = partition_sizes(table)
-    while due := {
-        partition: size
-        for partition, size in sizes.items()
-        if size.files > 1 and size.bytes < size.files * target_bytes / 2
-    }:
+    while due := _next_pass(sizes, target_bytes):
         _rewrite(table, staging, due, target_bytes)
         sizes = partition_sizes(table)
     return before
 
 
+def _next_pass(sizes: Sizes, target_bytes: int) -> Sizes:
+    due, room = {}, PASS_BYTES
+    for partition, size in sizes.items():
+        if room > 0 and size.files > 1 and size.bytes < size.files * target_bytes / 2:
+            due[partition] = size
+            room -= size.bytes
+    return due
+
+
 def _rewrite(table: Table, staging: Staging, due: Sizes, target_bytes: int) -> None:
     """Stage a copy of the partitions, and replace their files only if the copy has every row."""
     with staging.change("compaction") as change:
         rows = table.read_partitions(due).withColumn(FILE_NO, _file_no(table, due, target_bytes))
         copy = change.stage(rows)
-        counted = dict(copy.groupBy(table.partition_by).count().collect())
-        if counted != {partition: size.rows for partition, size in due.items()}:
+        if table.per_partition(copy) != {each: (size.rows,) for each, size in due.items()}:
             raise RuntimeError(f"row counts of {table.name} changed; its files stay as they are")
         change.replace_partitions(table, copy)
 
@@ -75,6 +71,6 @@ def _file_no(table: Table, due: Sizes, target_bytes: int) -> Column:
     for partition, size in due.items():
         count = math.ceil(size.bytes / target_bytes)
         dealt = first + F.pmod(F.xxhash64(*table.schema.key), count)
-        choices.append(F.when(is_day(table.partition_by, partition), dealt))
+        choices.append(F.when(table.is_in(partition), dealt))
         first += count
     return F.coalesce(*choices).cast("int")

@@ -12,7 +12,7 @@ from orderlake.analytics.deliveries import UPDATE_ORDER, status_updates
 from orderlake.functions.times import moment
 from orderlake.operators.decoding import feed
 from orderlake.operators.keys import assign_keys, last_per_key, skip_existing, union_all
-from orderlake.operators.skew import with_group_aggregates
+from orderlake.operators.skew import rows_matching, with_group_aggregates
 from orderlake.sources.scratch import materialize
 from orderlake.sources.warehouse import Warehouse
 
@@ -22,17 +22,22 @@ PLACE = ["city", "state", "country", "region", "postal_code"]
 def merge_delivery_status(warehouse: Warehouse, messages: DataFrame) -> DataFrame:
     """Set stored orders to their latest delivery status, rewriting only the months that change.
 
-    Returns the changed orders, each with ``old_status`` and the update's carrier and time.
+    Returns the changed orders' ids and ``old_status``, with the update that changed them.
     """
     updates = status_updates(messages).select("order_uuid", "status", "carrier", *UPDATE_ORDER)
     with warehouse.staging.change("delivery-status") as change:
-        changed = materialize(
-            warehouse.orders.read()
-            .join(last_per_key(updates, "order_uuid", UPDATE_ORDER), "order_uuid")
-            .where("NOT order_status <=> status")
-            .withColumnsRenamed({"order_status": "old_status", "status": "order_status"})
+        latest = change.stage(last_per_key(updates, "order_uuid", UPDATE_ORDER))
+        stored = warehouse.orders.read().selectExpr(
+            "order_id", "order_uuid", "sale_month", "order_status AS old_status"
         )
-        change.upsert(warehouse.orders, changed)
+        named = rows_matching(stored, latest, "order_uuid", latest.count())
+        changed = materialize(named.join(latest, "order_uuid").where("NOT old_status <=> status"))
+        if months := warehouse.orders.partitions_of(changed):
+            orders = warehouse.orders.read_partitions(months)
+            merged = orders.join(changed.select("order_id", "status"), "order_id", "left")
+            change.replace_partitions(
+                warehouse.orders, merged.withColumn("order_status", F.nvl("status", "order_status"))
+            )
     return changed
 
 

@@ -47,7 +47,11 @@ def daily_sales_backfill(
 def daily_sales_to_database(
     spark: SparkSession, data_dir: str, today: date = SNAPSHOT_DATE
 ) -> DataFrame:
-    """The aggregate as the database holds it after publishing all days, then yesterday again."""
+    """The aggregate as the database holds it after publishing all days, then yesterday again.
+
+    This replaces the aggregate in the database that the settings name. Without such settings it
+    uses a throwaway database inside the process.
+    """
     database = Database.from_settings(spark) or Database.embedded(spark)
     aggregate = materialize(stamped(daily_sales(spark, data_dir), datetime.now()))
     publish_daily_sales(database, aggregate)

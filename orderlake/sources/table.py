@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+import operator
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.operators.keys import skip_existing
@@ -31,7 +33,8 @@ class Table:
 
     ``small_partitions`` is for aggregates, where a partition is worth a single file. Otherwise
     adaptive execution sizes the files, splitting large partitions and merging small ones.
-    With several partition columns, a partition's value is a tuple. ``None`` is the null partition.
+    A partition's value is a tuple unless there is exactly one partition column, so a table without
+    partitions has the single partition ``()``. ``None`` stands for null.
     """
 
     spark: SparkSession
@@ -49,13 +52,18 @@ class Table:
     def path(self) -> str:
         return f"{self.folder}/{self.name}"
 
+    @property
+    def partitions(self) -> list[str]:
+        """The partition columns."""
+        return [self.partition_by] if isinstance(self.partition_by, str) else [*self.partition_by]
+
     def exists(self) -> bool:
         return files.exists(self.spark, self.path)
 
     def create(self) -> None:
         """Create the table, empty, unless it exists."""
         if not self.exists():
-            self.schema.empty(self.spark).write.partitionBy(*self._partitions).parquet(self.path)
+            self.schema.empty(self.spark).write.partitionBy(*self.partitions).parquet(self.path)
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later appends do not show in the result."""
@@ -76,10 +84,30 @@ class Table:
         """The rows as a stream, file by file. Rows that a job rewrites come again."""
         return self.spark.readStream.schema(self.schema.ddl).parquet(self.path)
 
+    def data_files(self) -> DataFrame:
+        """One row per file with its partition, ``rows`` and ``bytes``. No column is read."""
+        rows = self.spark.read.schema(self.schema.ddl).parquet(self.path)
+        size = F.col("_metadata.file_size").alias("bytes")
+        by_file = rows.groupBy(*self.partitions, "_metadata.file_name", size)
+        return by_file.agg(F.count("*").alias("rows"))
+
     def partitions_of(self, rows: DataFrame) -> set:
-        """The partitions that ``rows`` fall into: days or months, and so never many."""
-        found = rows.select(self._partitions).distinct().collect()
-        return {row[0] if len(row) == 1 else tuple(row) for row in found}
+        """The partitions that ``rows`` fall into."""
+        return set(self.per_partition(rows))
+
+    def per_partition(self, rows: DataFrame, *aggregates: Column) -> dict[object, tuple]:
+        """The number of ``rows`` and other aggregates by partition. These are days or months."""
+        width = len(self.partitions)
+        found = rows.groupBy(self.partitions).agg(F.count("*"), *aggregates).collect()
+        return {row[0] if width == 1 else row[:width]: row[width:] for row in found if row[width]}
+
+    def is_in(self, partition: object) -> Column:
+        """Whether a row belongs to a partition."""
+        tests = [
+            F.col(column).cast("string").eqNullSafe(None if part is None else str(part))
+            for column, part in self._parts_of(partition)
+        ]
+        return reduce(operator.and_, tests, F.lit(True))
 
     def append(self, rows: DataFrame) -> None:
         self._writer(rows).mode("append").parquet(self.path)
@@ -104,15 +132,14 @@ class Table:
         """Empty one partition, which :meth:`replace_partitions` cannot do."""
         folder = self._folder_of(value)
         if files.exists(self.spark, folder):
-            no_rows = self.schema.empty(self.spark).drop(*self._partitions)
+            no_rows = self.schema.empty(self.spark).drop(*self.partitions)
             no_rows.write.mode("overwrite").parquet(folder)
 
-    @property
-    def _partitions(self) -> list[str]:
-        return [self.partition_by] if isinstance(self.partition_by, str) else [*self.partition_by]
+    def _parts_of(self, partition: object) -> Iterable[tuple[str, object]]:
+        return zip(self.partitions, partition if isinstance(partition, tuple) else [partition])
 
-    def _folder_of(self, value: object) -> str:
-        parts = zip(self._partitions, value if isinstance(value, tuple) else [value])
+    def _folder_of(self, partition: object) -> str:
+        parts = self._parts_of(partition)
         names = [f"{column}={_NULL_PARTITION if part is None else part}" for column, part in parts]
         return "/".join([self.path, *names])
 
@@ -133,15 +160,15 @@ class Table:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows = self.schema.conform(self._spread(rows))
         if self.sort_by:
-            rows = rows.sortWithinPartitions(*self._partitions, *self.sort_by)
-        return rows.write.partitionBy(*self._partitions)
+            rows = rows.sortWithinPartitions(*self.partitions, *self.sort_by)
+        return rows.write.partitionBy(*self.partitions)
 
     def _spread(self, rows: DataFrame) -> DataFrame:
         if FILE_NO in rows.columns:
             last_file = rows.agg(F.max(FILE_NO)).first()[0] or 0
             return rows.repartitionById(last_file + 1, FILE_NO)
         if self.small_partitions:
-            return rows.repartition(shuffle_partitions(self.spark), *self._partitions)
+            return rows.repartition(shuffle_partitions(self.spark), *self.partitions)
         if self.partition_by:
-            return rows.hint("rebalance", *self._partitions, *self.sort_by)
+            return rows.hint("rebalance", *self.partitions, *self.sort_by)
         return rows

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake import topics
-from orderlake.functions.times import as_instant, day_of, moment
+from orderlake.functions.offsets import offset_bit, word_start
+from orderlake.functions.times import day_of, moment
 from orderlake.operators.decoding import MALFORMED, route_topics
-from orderlake.operators.keys import skip_existing
+from orderlake.operators.keys import skip_existing, union_all
 from orderlake.operators.loading import screen
 from orderlake.operators.skew import rows_matching
 from orderlake.schemas import MESSAGES, MONEY, TIME, Schema
@@ -44,6 +43,16 @@ FEED_HOURS = Schema(
     late_orders="bigint",
     max_delay_days="int",
 )
+_TALLIES = ["messages", "malformed", "invalid", "late_orders"]
+# An hour's row for one word of offsets. Each tally is the set of the messages it counts, in bits.
+_FEED_WORDS = Schema(
+    "feed_words",
+    [*FEED_HOURS.key, "partition_no", "word_start"],
+    **FEED_HOURS.types,
+    partition_no="int",
+    word_start="bigint",
+    sent_date="date",
+)
 
 
 class Archive(StreamJob):
@@ -99,45 +108,55 @@ class DedupeOrders(StreamJob):
 class FeedMonitor(StreamJob):
     """Hourly volume, broken messages and late orders per topic.
 
-    An hour's row is written as soon as it has a message, and updated. Positions are remembered for
-    ``max_lag``, to count copies once; it is how far a partition may fall behind and still count.
+    Messages are remembered as bits, and each batch counts the bits of the hours that it touches.
+    So a copy counts once and a straggler still counts, however late. ``dropDuplicates`` would
+    need a watermark and a row of state per message, and would send all copies to one task.
     """
 
     name = "feed-monitor"
 
-    def __init__(self, spark: SparkSession, folder: str, max_lag: str = "1 day"):
+    def __init__(self, spark: SparkSession, folder: str):
         schema = FEED_HOURS.plus(sent_date="date")
         self.table = Table(spark, folder, schema, "sent_date", small_partitions=True)
-        self._max_lag = max_lag
-        super().__init__(spark, folder, self.table)
+        self._words = Table(spark, folder, _FEED_WORDS, "sent_date")
+        super().__init__(spark, folder, self.table, self._words)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        delay = F.datediff(day_of("sent_at"), day_of("ordered_at"))
-        reason = F.col("reason")
-        # Spark's watermark starts in 1970 and would drop a message without a proper send time.
-        sent = as_instant(F.greatest("sent_at", moment(date(1970, 1, 2))))
-        return (
-            screen(stream, topics.ALL)
-            .select(
-                *MESSAGES.key,
-                "sent_at",
-                sent.alias("sent"),
-                reason,
-                F.when(reason.isNull() & (delay >= 1), delay).alias("delay"),
-            )
-            .withWatermark("sent", self._max_lag)
-            .dropDuplicates([*MESSAGES.key, "sent"])
-            .groupBy("topic", F.window("sent_at", "1 hour"))
-            .agg(
-                F.count("*").alias("messages"),
-                F.count_if(reason == MALFORMED).alias("malformed"),
-                F.count_if(reason != MALFORMED).alias("invalid"),
-                F.count("delay").alias("late_orders"),
-                F.max("delay").alias("max_delay_days"),
-            )
-        )
+        """One word per message, with its own bit set in the tallies that it counts for."""
+        reason, delay = F.col("reason"), F.datediff(day_of("sent_at"), day_of("ordered_at"))
+        is_late = reason.isNull() & (delay >= 1)
+        columns = {
+            "window_start": F.window("sent_at", "1 hour").start,
+            "sent_date": day_of("sent_at"),
+            "word_start": word_start(),
+            "messages": offset_bit(),
+            "malformed": F.when(reason == MALFORMED, offset_bit()),
+            "invalid": F.when(reason != MALFORMED, offset_bit()),
+            "late_orders": F.when(is_late, offset_bit()),
+            "max_delay_days": F.when(is_late, delay),
+        }
+        return _FEED_WORDS.conform(screen(stream, topics.ALL).withColumns(columns))
 
     def process(self, batch: DataFrame, change: Change) -> None:
-        start = F.col("window.start")
-        hours = batch.withColumns({"window_start": start, "sent_date": day_of(start)})
+        words = change.stage(_merged(batch))
+        first, last = words.agg(F.min("window_start"), F.max("window_start")).first()
+        if first is None:
+            return
+        earlier = self._words.read_since(first.date()).where(
+            F.col("window_start").between(moment(first), moment(last))
+        )
+        counts = [F.expr(f"nvl(sum(bit_count({name})), 0) AS {name}") for name in _TALLIES]
+        hours = (
+            _merged(union_all([words, earlier]))
+            .groupBy(*FEED_HOURS.key, "sent_date")
+            .agg(*counts, F.max("max_delay_days").alias("max_delay_days"))
+        )
         change.upsert(self.table, change.stage(hours))
+        change.append(self._words, words)
+
+
+def _merged(words: DataFrame) -> DataFrame:
+    return words.groupBy(*_FEED_WORDS.key, "sent_date").agg(
+        *[F.bit_or(name).alias(name) for name in _TALLIES],
+        F.max("max_delay_days").alias("max_delay_days"),
+    )

@@ -19,8 +19,6 @@ _SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the rows in the store would cost a read before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # No job waits for the watermark to emit a row, so a batch without data has nothing to do.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 

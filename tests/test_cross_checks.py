@@ -1,5 +1,7 @@
 """Every query with an exact answer, against an independent statement of it in DuckDB's SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from orderlake.plans.catalog import all_queries
@@ -18,14 +20,24 @@ FREE_IDS = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The selected queries, run side by side, as each spends its time waiting for small jobs."""
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    names = [item.callspec.params["name"] for item in selected]
+    yield {name: pool.submit(QUERIES[name], spark, data_dir) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)
+def test_query_matches_its_sql(results, data_dir, name):
+    assert_matches_sql(results[name].result(), STATEMENTS[name], data_dir)
 
 
 @pytest.mark.parametrize("name", WITHOUT_IDS)
-def test_query_matches_its_sql_and_gives_distinct_ids(spark, data_dir, name):
-    rows = QUERIES[name](spark, data_dir)
+def test_query_matches_its_sql_and_gives_distinct_ids(results, data_dir, name):
+    rows = results[name].result()
     assert_matches_sql(rows, WITHOUT_IDS[name], data_dir, ignoring=FREE_IDS[name])
     for ids in zip(*values(rows, *FREE_IDS[name])):
         assert None not in ids

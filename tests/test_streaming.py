@@ -144,7 +144,6 @@ def test_an_order_is_emitted_once_however_late_it_is_repeated(spark, tmp_path, l
 
 def test_the_monitor_counts_each_message_once_in_its_hour(spark, tmp_path, log, inbox):
     job = FeedMonitor(spark, str(tmp_path))
-    log.order("undated", datetime(1970, 1, 1))
     late = log.order("a", at(0), ordered_at="2026-04-02T23:59:59")
     log.order("b", quantity="many", ordered_at="2026-01-01")
     drain_and_crash(job, inbox.deliver(log.rows))
@@ -152,6 +151,7 @@ def test_the_monitor_counts_each_message_once_in_its_hour(spark, tmp_path, log,
     log.repeat(late)
     log.send(topics.ORDERS.name, None, at(1) - TICK)
     log.order("c", at(1))
+    log.order("straggler", datetime(1970, 1, 1))
     job.drain(inbox.deliver(log.rows))
     measures = ["messages", "malformed", "invalid", "late_orders", "max_delay_days"]
     assert by_key(job.table.read(), "window_start", *measures) == {
