@@ -103,10 +103,10 @@ def ignored_order_changes(messages: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def resolve_backlog(messages: DataFrame, star: Star, *fields: str) -> DataFrame:
-    """UUIDs and ``fields`` of the valid order messages, resolved against the whole log."""
+    """UUIDs and ``fields`` of each valid order message, resolved against the whole log."""
     uuids = ["order_uuid", "customer_uuid", "product_uuid"]
     orders = feed(messages, topics.ORDERS).select(*LOG_ORDER, *uuids, *fields)
-    return _resolve(orders, messages, star)
+    return _resolve(orders.distinct(), messages, star)
 
 
 def _resolve(orders: DataFrame, messages: DataFrame, star: Star) -> DataFrame:
@@ -132,7 +132,6 @@ def orphan_orders(messages: DataFrame, star: Star) -> DataFrame:
         .where("reason IS NOT NULL")
         .withColumn("missing_key", F.expr(missing_key))
         .select("partition_no", "offset_no", "order_uuid", "reason", "missing_key", "final_amount")
-        .distinct()
     )
 
 
