@@ -48,24 +48,39 @@ def unusual_order_scores(star: Star) -> DataFrame:
         )
     )
     shop = orders.agg(*map(_sums, signals)).first()
-    scored = with_customer(orders, star.customers, "customer_uuid", how="left")
-    for key, names in SIGNALS.items():
-        scored = scored.join(materialize(orders.groupBy(key).agg(*map(_sums, names))), key, "left")
+    product_norms = _norms(orders, "product_id")
+    customer_norms = with_customer(
+        _norms(orders, "customer_id"), star.customers, "customer_uuid", how="left"
+    )
+    scored = _compared(orders, product_norms, "product_id", shop)
+    scored = _compared(scored, customer_norms, "customer_id", shop)
 
     sizes = ", ".join(f"named_struct('z', abs({name}_z), 'name', '{name}')" for name in signals)
     squares = " + ".join(f"nvl({name}_z * {name}_z, 0)" for name in signals)
-    z_scores = {f"{name}_z": _z_score(name, shop[f"{name}_sums"]) for name in signals}
-    return scored.withColumns(z_scores).selectExpr(
+    return scored.selectExpr(
         "order_id",
         "order_uuid",
         "customer_uuid",
         "product_uuid",
-        *z_scores,
+        *[f"{name}_z" for name in signals],
         f"sqrt({squares}) AS unusual_score",
         f"CASE WHEN {squares} > 0 THEN greatest({sizes}).name END AS main_signal",
     )
 
 
+def _norms(orders: DataFrame, key: str) -> DataFrame:
+    return orders.groupBy(key).agg(*map(_sums, SIGNALS[key]))
+
+
+def _compared(orders: DataFrame, norms: DataFrame, key: str, shop: Row) -> DataFrame:
+    """Add the z-scores within ``key``, so that its sums need not travel to the next join.
+
+    The norms are written down first: a join to a plain table is one that Spark can split.
+    """
+    z_scores = {f"{name}_z": _z_score(name, shop[f"{name}_sums"]) for name in SIGNALS[key]}
+    return orders.join(materialize(norms), key, "left").withColumns(z_scores)
+
+
 def _sums(name: str) -> Column:
     return F.expr(
         f"struct(count({name}) AS n, sum({name}) AS s, sum({name} * {name}) AS q) AS {name}_sums"

@@ -43,6 +43,11 @@ def can_broadcast(row_count: int) -> bool:
     return row_count <= BROADCAST_ROWS
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Count narrow ``rows``, and mark them for a broadcast join if they are few enough."""
+    return F.broadcast(rows) if can_broadcast(rows.count()) else rows
+
+
 def rows_matching(stored: DataFrame, batch: DataFrame, key: str, batch_rows: int) -> DataFrame:
     """The rows of a large table whose key occurs in a batch that has ``batch_rows`` such keys.
 

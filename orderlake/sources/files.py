@@ -17,10 +17,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def any_match(spark: SparkSession, pattern: str) -> bool:
-    """Whether some path matches a glob pattern."""
+def matches(spark: SparkSession, pattern: str) -> set[str]:
+    """The paths that match a glob pattern."""
     system, location = _locate(spark, pattern)
-    return bool(system.globStatus(location))
+    return {status.getPath().toString() for status in system.globStatus(location) or ()}
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:

@@ -5,6 +5,7 @@ folder. Only then are the tables touched. If the job dies while applying, the ne
 the same staged rows again, rather than drawing new conclusions from half-written tables.
 
 This gives recovery, not isolation: there is one writer, and readers may see a change half done.
+A job that finds another writer got in ahead of it stops before it touches a table.
 """
 
 from __future__ import annotations
@@ -24,6 +25,10 @@ from orderlake.sources import files
 from orderlake.sources.table import Table
 
 
+class ConcurrentChangeError(RuntimeError):
+    """Another job changed the tables meanwhile. This one wrote nothing and can be run again."""
+
+
 @dataclass
 class _Write:
     """What to do to one table, and where its staged rows are."""
@@ -109,15 +114,19 @@ class Staging:
     def change(self, name: str) -> Iterator[Change]:
         """Collect writes in the block, then stage and apply them. Read the tables inside it.
 
-        If the block raises, no table is touched.
+        If the block raises, or another job has changed the tables since it began, no table is
+        touched: ids and first-wins verdicts drawn from the old tables could collide with the new.
         """
         self.recover()
+        applied_before = self._applied()
         entry = files.OwnFolder(self._spark, self._folder, name)
         rows = files.OwnFolder(self._spark, entry.path, "rows")
         try:
             change = Change(self._spark, rows.path)
             yield change
             writes = change.stage_writes()
+            if files.exists(self._spark, self._pending) or self._applied() - applied_before:
+                raise ConcurrentChangeError(f"another job wrote to the tables during {name}")
         except Exception:
             entry.remove()
             raise
@@ -138,7 +147,10 @@ class Staging:
     def has_applied(self, name: str) -> bool:
         """Whether the latest change of this or an earlier run had this name and took effect."""
         self.recover()
-        return files.any_match(self._spark, f"{self._folder}/{name}.*/applied.json")
+        return bool(self._applied(name))
+
+    def _applied(self, name: str = "*") -> set[str]:
+        return files.matches(self._spark, f"{self._folder}/{name}.*/applied.json")
 
     def _apply(self, entry: str, writes: list[_Write], again: bool) -> None:
         def apply(write: _Write) -> None:
