@@ -102,11 +102,21 @@ def ignored_order_changes(messages: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def resolve_backlog(messages: DataFrame, star: Star, *fields: str) -> DataFrame:
-    """UUIDs and ``fields`` of each valid order message, resolved against the whole log."""
+def backlog_orders(messages: DataFrame, star: Star, *fields: str) -> DataFrame:
+    """UUID and ``fields`` of the orders that loading the log as a backlog would add.
+
+    No ids are needed for that, only whether a customer and a product are known at all.
+    """
+    orders = _order_feed(messages, *fields)
+    for topic, stored in ((topics.CUSTOMERS, star.customers), (topics.PRODUCTS, star.products)):
+        known = stored.select(topic.key).union(feed(messages, topic).select(topic.key).distinct())
+        orders = orders.join(known, topic.key, "left_semi").drop(topic.key)
+    return loading.first_unstored(orders, star.orders, "order_uuid").select("order_uuid", *fields)
+
+
+def _order_feed(messages: DataFrame, *fields: str) -> DataFrame:
     uuids = ["order_uuid", "customer_uuid", "product_uuid"]
-    orders = feed(messages, topics.ORDERS).select(*LOG_ORDER, *uuids, *fields)
-    return _resolve(orders.distinct(), messages, star)
+    return feed(messages, topics.ORDERS).select(*LOG_ORDER, *uuids, *fields).distinct()
 
 
 def _resolve(orders: DataFrame, messages: DataFrame, star: Star) -> DataFrame:
@@ -128,7 +138,7 @@ def orphan_orders(messages: DataFrame, star: Star) -> DataFrame:
     """Order messages whose customer or product is neither stored nor anywhere in the log."""
     missing_key = f"IF(reason = '{loading.UNKNOWN_CUSTOMER}', customer_uuid, product_uuid)"
     return (
-        resolve_backlog(messages, star, "final_amount")
+        _resolve(_order_feed(messages, "final_amount"), messages, star)
         .where("reason IS NOT NULL")
         .withColumn("missing_key", F.expr(missing_key))
         .select("partition_no", "offset_no", "order_uuid", "reason", "missing_key", "final_amount")

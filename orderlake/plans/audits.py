@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from orderlake.analytics import feed_audits, order_audits
 from orderlake.analytics.quality import check_orders
 from orderlake.operators.keys import union_all
-from orderlake.operators.loading import accepted_orders
 from orderlake.sources.dataset import Dataset
 from orderlake.sources.scratch import materialize
 
@@ -16,8 +15,7 @@ from orderlake.sources.scratch import materialize
 def quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three checks on the orders as stored, and as they would be with the backlog loaded."""
     data = Dataset(spark, data_dir)
-    resolved = feed_audits.resolve_backlog(data.messages, data, "final_amount")
-    added = accepted_orders(resolved, data.orders).select("order_uuid", "final_amount")
+    added = feed_audits.backlog_orders(data.messages, data, "final_amount")
     loaded = union_all([data.orders, materialize(added)])
     return union_all(
         check_orders(orders).select(F.lit(stage).alias("stage"), "*")

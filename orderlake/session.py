@@ -22,6 +22,10 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A micro-batch of the load needs more generated classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Sessions add no jars of their own, and generated code compiles faster with one class loader.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python line of every column expression costs extra calls to the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -31,6 +31,17 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def append_parquet(writer: DataFrameWriter, path: str) -> None:
+    """Add a writer's files to a folder, and no others.
+
+    Hadoop's committer publishes every finished task that it finds under the job's attempt number,
+    which is 0 for all Spark jobs. With a number of its own, an append cannot pick up what a killed
+    job left behind.
+    """
+    attempt = uuid.uuid4().int % 2**31
+    writer.option("mapreduce.job.application.attempt.id", attempt).mode("append").parquet(path)
+
+
 def create_note(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file that appears whole or not at all."""
     draft = f"{path}.{uuid.uuid4().hex}"

@@ -108,7 +108,7 @@ class MessageFolder:
             "msg_key",
             "msg_value",
         )
-        messages.write.mode("append").parquet(self.path)
+        files.append_parquet(messages.write, self.path)
 
     def _standard(self, messages: DataFrame) -> DataFrame:
         renamed = messages.withColumn("topic", _renamed(_inverse(self.topic_names)))

@@ -22,9 +22,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, outlives lost executors and gives the optimizer a true size.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
+    return write_down(rows, f"{scratch_folder(rows.sparkSession, 'step')}/rows", rows.sparkSession)
+
+
+def write_down(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:
+    """Write ``rows`` to a new folder that only this job reads, and open them in ``spark``."""
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 from orderlake.operators.keys import without_keys
 from orderlake.session import in_parallel
 from orderlake.sources import files
+from orderlake.sources.scratch import write_down
 from orderlake.sources.table import Table
 
 
@@ -59,8 +60,7 @@ class Change:
         if rows in self._paths:
             return rows
         path = f"{self._folder}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
-        staged = self._spark.read.schema(rows.schema).parquet(path)
+        staged = write_down(rows, path, self._spark)
         self._paths[staged] = path
         return staged
 

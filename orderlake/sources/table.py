@@ -110,7 +110,7 @@ class Table:
         return reduce(operator.and_, tests, F.lit(True))
 
     def append(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("append").parquet(self.path)
+        files.append_parquet(self._writer(rows), self.path)
 
     def append_missing(self, rows: DataFrame) -> None:
         """Append the rows whose key is not stored. Doing it again writes nothing."""

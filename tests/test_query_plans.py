@@ -6,14 +6,18 @@ from contextlib import redirect_stdout
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderlake import topics
 from orderlake.analytics import sales
 from orderlake.analytics.quality import check_orders
+from orderlake.models.unusual_orders import unusual_order_scores
 from orderlake.operators.decoding import feed
 from orderlake.operators.joins import filter_days
 from orderlake.plans import audits, insights, reports
+from orderlake.session import default_settings
 from orderlake.sources.dataset import Dataset
+from orderlake.sources.scratch import materialize
 from tests import shop
 
 # The JVM never compiles a method longer than this, and interprets it instead.
@@ -59,6 +63,28 @@ def test_no_python_no_pairing_and_only_days_broadcast(spark, data_dir, large_tab
         assert set(re.findall(r"(\w+)#", columns)) <= {"time_id", "full_date", "sale_date"}
 
 
+@pytest.mark.parametrize(
+    "report, hot_joins", [(sales.daily_sales, 1), (sales.orders_full, 2), (unusual_order_scores, 2)]
+)
+def test_a_key_with_a_third_of_the_orders_is_split(
+    spark, data_dir, large_tables, report, hot_joins
+):
+    data = Dataset(spark, data_dir)
+    hot = {key: F.expr(f"IF(order_id % 3 = 0, 1, {key})") for key in ("customer_id", "product_id")}
+    star = data.replacing(orders=materialize(data.orders.withColumns(hot).repartition(8)))
+    # What counts as a hot partition, scaled down to these tables and to eight partitions.
+    thresholds = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+    }
+    with default_settings(spark, thresholds):
+        rows = report(star)
+        rows.collect()
+    assert plan_of(rows, "simple").count("Join(skew=true)") >= hot_joins
+
+
 def test_a_report_reads_only_its_columns(spark, data_dir):
     plan = plan_of(reports.revenue_by_category(spark, data_dir))
     scans = re.findall("ReadSchema: struct<(.*)>", plan)
