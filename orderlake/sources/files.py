@@ -42,15 +42,20 @@ def append_parquet(writer: DataFrameWriter, path: str) -> None:
     writer.option("mapreduce.job.application.attempt.id", attempt).mode("append").parquet(path)
 
 
-def create_note(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small text file that appears whole or not at all."""
-    draft = f"{path}.{uuid.uuid4().hex}"
-    system, location = _locate(spark, draft)
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file. It is an error if the path exists."""
+    system, location = _locate(spark, path)
     stream = system.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
+
+
+def create_note(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file that appears whole or not at all."""
+    draft = f"{path}.{uuid.uuid4().hex}"
+    create_file(spark, draft, text.encode())
     rename_note(spark, draft, path)
 
 
