@@ -7,6 +7,7 @@ Only the hashes of chunks are shuffled at first, and then the bytes of those who
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,24 +25,33 @@ _BASE = 1_000_003
 
 @dataclass(frozen=True)
 class Chunker:
-    """Cuts after a line where the hash of the last ``window_lines`` divides by ``mean_lines``."""
+    """Cuts after a line where the hash of the last ``window_lines`` divides by ``divisor``.
+
+    Blank lines are neither hashed nor counted. A chunk has ``min_lines`` to ``max_lines``, but the
+    last of a text may be shorter, and is then never removed.
+    """
 
     window_lines: int = 2
-    mean_lines: int = 3
-    # Chunks with fewer lines than this, not counting blank ones, are never removed.
+    divisor: int = 2
     min_lines: int = 2
+    max_lines: int = 32
 
     def chunks(self, data: bytes) -> Iterator[list[bytes]]:
         """The lines of each chunk, without their line feeds. An empty text has none."""
-        lines = data.split(b"\n") if data else []
-        hashes = [0] * self.window_lines + list(map(xxh3_64_intdigest, lines))
-        oldest = pow(_BASE, self.window_lines, _MODULUS)
-        rolling = first = 0
-        for end, (leaving, entering) in enumerate(zip(hashes, hashes[self.window_lines :]), 1):
-            rolling = (rolling * _BASE + entering - leaving * oldest) % _MODULUS
-            if rolling % self.mean_lines == 0 or end == len(lines):
-                yield lines[first:end]
-                first = end
+        window, oldest = deque([0] * self.window_lines), pow(_BASE, self.window_lines, _MODULUS)
+        chunk, counted, rolling = [], 0, 0
+        for line in data.split(b"\n") if data else ():
+            chunk.append(line)
+            if not line.strip():
+                continue
+            counted += 1
+            window.append(xxh3_64_intdigest(line))
+            rolling = (rolling * _BASE + window[-1] - window.popleft() * oldest) % _MODULUS
+            if counted >= (self.max_lines if rolling % self.divisor else self.min_lines):
+                yield chunk
+                chunk, counted = [], 0
+        if chunk:
+            yield chunk
 
     def digest(self, chunk: bytes) -> int:
         return xxh3_64_intdigest(chunk) >> 1
