@@ -141,6 +141,7 @@ class InvertedIndex:
         n_seeds = min(4 * k, len(eligible))
         seeds = eligible[scores[eligible].argpartition(-n_seeds)[-n_seeds:]]
         threshold = np.sort(scores[seeds] + self._probe(lists[lead:], weights[lead:], seeds))[-k]
+        threshold = min(threshold, _LONG.max) if threshold > _LONG.min else -math.inf
 
         essential = max(lead, np.count_nonzero(reach >= threshold))
         self._traverse(lists[lead:essential], weights[lead:essential], scores)
@@ -150,9 +151,10 @@ class InvertedIndex:
             rows, probed = rows[competitive], slice(at, at + PROBED_TOGETHER)
             scores = scores[competitive] + self._probe(lists[probed], weights[probed], rows)
 
-        rows, scores = rows[scores >= threshold], scores[scores >= threshold]
+        leading = scores >= threshold
+        rows, scores = rows[leading], scores[leading].clip(_LONG.min, _LONG.max)
         best = (-scores).argsort(kind="stable")[:k]
-        return rows[best], scores[best].clip(_LONG.min, _LONG.max).astype(np.int64)
+        return rows[best], scores[best].astype(np.int64)
 
     def _by_falling_bound(self, terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, ...]:
         """The query's posting lists and weights, and the most that each and those after it add."""
