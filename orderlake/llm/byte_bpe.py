@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import base64
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from functools import cached_property, lru_cache
 from itertools import pairwise
 from pathlib import Path
@@ -120,14 +120,13 @@ class ByteBpe:
     def _words(self) -> WordCache:
         split, encode = regex.compile(SPLIT_PATTERN).findall, PieceEncoder(self.ranks).encode
 
-        def encode_words(words: list[bytes]) -> Iterator[list[int]]:
-            for word in words:
-                ids = []
-                for piece in split(word.decode(errors="surrogateescape")):
-                    ids += encode(piece.encode(errors="surrogateescape").decode("latin-1"))
-                yield ids
+        def encode_word(word: bytes) -> list[int]:
+            ids = []
+            for piece in split(word.decode(errors="surrogateescape")):
+                ids += encode(piece.encode(errors="surrogateescape").decode("latin-1"))
+            return ids
 
-        return WordCache(encode_words)
+        return WordCache(lambda words: pa.array(map(encode_word, words), pa.list_(pa.int32())))
 
 
 def encode_documents(docs: DataFrame, vocabulary: ByteBpe, decode: bool = False) -> DataFrame:

@@ -13,6 +13,7 @@ from orderlake.llm import byte_bpe, maxscore, mixing, quality, simhash, token_fi
 from orderlake.llm.corpus import document_bytes
 from orderlake.llm.exact_dedup import exact_duplicates, lower_ascii
 from orderlake.llm.html_text import extract_text
+from orderlake.llm.json_tokenizer import JsonTokenizer
 from orderlake.llm.line_chunks import remove_repeated_chunks
 from orderlake.llm.repeated_spans import remove_repeated_spans
 from orderlake.llm.words import tokenizer_path
@@ -143,8 +144,7 @@ def quality_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 def huffman_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write all token ids as coded files, and read back each document's place and checksum."""
-    path = tokenizer_path("byte_bpe_50k.json")
-    tokenizer = token_files.JsonTokenizer.from_file(path, END_OF_DOCUMENT_ID)
+    tokenizer = JsonTokenizer.from_file(tokenizer_path("byte_bpe_50k.json"), END_OF_DOCUMENT_ID)
     output = scratch_folder(spark, "tokens")
     token_files.write_token_files(read_table(spark, folder, "documents"), tokenizer, output)
     stored = token_files.read_token_files(spark, output)

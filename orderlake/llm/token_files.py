@@ -11,28 +11,22 @@ The folder holds three Parquet tables, so Spark's commit protocol guards them on
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
-from functools import cached_property
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from orderlake.llm.arrays import binary_column, flat_bytes, offsets_of, runs
 from orderlake.llm.batches import Columns, map_partitions
 from orderlake.llm.corpus import document_bytes, settle
 from orderlake.llm.huffman import HuffmanCode, code_lengths
-from orderlake.llm.words import WordCache
+from orderlake.llm.json_tokenizer import JsonTokenizer
 from orderlake.operators.ordered import RunningSum, scan_in_order
 from orderlake.operators.skew import broadcast_if_small
 
-WORDS_PER_CALL = 2048
-
 _SEGMENTS = (
     "shard int, shard_offset long, doc_ids array<long>, n_tokens array<long>, "
     "checkpoints array<long>, bits binary"
@@ -45,60 +39,6 @@ _SEGMENT_FILES = {
 }
 
 
-class JsonTokenizer:
-    """A tokenizer of the ``tokenizers`` library, which closes each document with ``end_id``.
-
-    It adds no special tokens. One that is spelled out in a text becomes its id, as is the
-    library's default, unless ``specials_as_text`` is set.
-    """
-
-    def __init__(self, definition: str, end_id: int, specials_as_text: bool = False):
-        self.definition, self.end_id, self.specials_as_text = definition, end_id, specials_as_text
-
-    @classmethod
-    def from_file(cls, path: str, end_id: int, specials_as_text: bool = False) -> JsonTokenizer:
-        return cls(Path(path).read_text(encoding="utf-8"), end_id, specials_as_text)
-
-    def __reduce__(self):
-        """Only the definition travels. Each worker builds its own tokenizer and cache."""
-        return JsonTokenizer, (self.definition, self.end_id, self.specials_as_text)
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and the offsets of the texts among them."""
-        uncut = [
-            row
-            for row, text in enumerate(texts.to_pylist())
-            if any(marker in text for marker in self._uncuttable)
-        ]
-        ids, offsets = self._words.encode(texts, uncut)
-        return np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
-
-    @cached_property
-    def _uncuttable(self) -> list[bytes]:
-        """What makes a text reach the tokenizer whole. The empty string is in every text."""
-        parts = json.loads(self.definition)
-        splitter = parts.get("pre_tokenizer") or {}
-        is_byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-        if not is_byte_level or splitter.get("add_prefix_space") or parts.get("normalizer"):
-            return [b""]
-        return [token["content"].encode() for token in parts.get("added_tokens", ())]
-
-    @cached_property
-    def _words(self) -> WordCache:
-        tokenizer = Tokenizer.from_str(self.definition)
-        tokenizer.encode_special_tokens = self.specials_as_text
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-
-        def encode_words(words: list[bytes]) -> Iterator[list[int]]:
-            for at in range(0, len(words), WORDS_PER_CALL):
-                texts = [word.decode(errors="replace") for word in words[at : at + WORDS_PER_CALL]]
-                for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-                    yield encoding.ids
-
-        return WordCache(encode_words)
-
-
 def write_token_files(
     docs: DataFrame, tokenizer: JsonTokenizer, folder: str, max_code_bits: int = 20
 ) -> None:

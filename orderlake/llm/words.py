@@ -9,19 +9,19 @@ words that encode alone as they do in their text. Most words recur, so few reach
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterable, Sequence
-from struct import pack
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
 
-from orderlake.llm.arrays import binary_column, flat_bytes
+from orderlake.llm.arrays import binary_column, flat_bytes, flat_values
 
 # Contractions, letters, numbers, other visible characters, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 CACHED_WORDS = 400_000
 LONGEST_CACHED_WORD = 48
+JOINED_WORDS = 256
 
 _SPACE_FIRST_BYTES = [chr(code).encode()[0] for code in range(0x3001) if chr(code).isspace()]
 _STARTS_VISIBLE = ~np.isin(np.arange(256), _SPACE_FIRST_BYTES)
@@ -35,10 +35,9 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 def word_bounds(data: np.ndarray, offsets: np.ndarray, uncut: Iterable[int] = ()) -> np.ndarray:
     """The offsets of all words in a batch of texts. The texts numbered in ``uncut`` stay whole."""
     letter = ((data | 0x20) - ord("a")) < 26
-    blank = (data == ord(" ")) | (data == ord("\n"))
     cut = np.zeros(len(data) + 1, bool)
     cut[1:-1] = letter[:-1] & ~letter[1:] & (data[1:] < 0x80)
-    cut[:-2] |= blank[:-1] & _STARTS_VISIBLE[data[1:]]
+    cut[:-2] |= _blank_before_visible(data)
     # White space at the end of a text is not ahead of the next text's first character.
     cut[offsets[1:] - 1] = False
     for row in uncut:
@@ -47,10 +46,22 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray, uncut: Iterable[int] = ()
     return cut.nonzero()[0]
 
 
+def joinable_runs(data: np.ndarray, offsets: np.ndarray) -> list[int]:
+    """The offsets of runs of words that encode, when written together, as they do one by one."""
+    starts, is_long = offsets[:-1], np.diff(offsets) > 1
+    joinable = is_long & (np.arange(len(starts)) % JOINED_WORDS > 0)
+    joinable[joinable] = _blank_before_visible(data)[starts[joinable]]
+    return [*starts[~joinable].tolist(), len(data)]
+
+
+def _blank_before_visible(data: np.ndarray) -> np.ndarray:
+    return ((data == ord(" ")) | (data == ord("\n")))[:-1] & _STARTS_VISIBLE[data[1:]]
+
+
 class WordCache:
     """Encodes batches of texts through ``encode_words``, remembering a bounded number of words."""
 
-    def __init__(self, encode_words: Callable[[list[bytes]], Iterable[Sequence[int]]]):
+    def __init__(self, encode_words: Callable[[list[bytes]], pa.Array]):
         self._encode_words = encode_words
         self._known: dict[bytes, bytes] = {}
 
@@ -68,8 +79,10 @@ class WordCache:
         missing = [index for index, ids in enumerate(packed) if ids is None]
         if len(self._known) + len(missing) > CACHED_WORDS:
             self._known = {word: ids for word, ids in zip(words, packed) if ids is not None}
-        for index, ids in zip(missing, self._encode_words([words[index] for index in missing])):
-            packed[index] = pack(f"<{len(ids)}i", *ids)
+        values, offsets = flat_values(self._encode_words([words[index] for index in missing]))
+        encoded = binary_column(values, 4 * offsets).to_numpy(zero_copy_only=False)
+        for index, ids in zip(missing, encoded):
+            packed[index] = ids
             if len(words[index]) <= LONGEST_CACHED_WORD:
-                self._known[words[index]] = packed[index]
+                self._known[words[index]] = ids
         return packed
