@@ -1,4 +1,4 @@
-"""A generalised linear model over messy columns, and measures of its quality."""
+"""A linear or logistic model over messy columns, and measures of its quality."""
 
 from __future__ import annotations
 
@@ -7,9 +7,11 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,20 +19,19 @@ from orderlake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-MAX_LEVELS = 256
-# Training examples whose numbers agree to this step are merged into one weighted example.
-GRID_STEP = 0.5
+_ALL_LEVELS = 2**31 - 1
 
 
 @dataclass(frozen=True)
 class LinearModel:
     """What to learn from: categorical columns, and SQL expressions that give bounded numbers.
 
-    Only the most frequent levels get a weight, so the model's size does not depend on the data,
-    and unseen text is simply ignored. A missing number counts as 0 and as a level of its own.
+    The ``family`` is ``binomial`` for a chance and ``gaussian`` for a quantity. Every level in the
+    examples gets a weight, and unseen text is ignored. A missing number counts as 0 and as a level
+    of its own. Without any examples the model predicts ``guess``.
 
-    The examples are read once, into the cells of a grid. The solver's passes go over these cells,
-    whose number stops growing with the data. Without any examples the model predicts ``guess``.
+    The ridge penalty is worth ``prior_examples`` however many there are, so a level's weight
+    depends on its own examples and not on its share of all.
     """
 
     name: str
@@ -38,29 +39,23 @@ class LinearModel:
     levels: Sequence[str]
     numbers: Mapping[str, str]
     guess: float
-    ridge: float = 1e-3
+    prior_examples: float = 5.0
 
     def train(self, examples: DataFrame, label: str, folder: str) -> None:
-        """Fit the model and save it under ``folder``."""
-        means = [F.avg(name).alias(name) for name in ["label", *self._numbers]]
-        cells = (
-            self._measured(examples, f"double({label}) AS label")
-            .groupBy(*self.levels, *[F.floor(F.col(x) / GRID_STEP) for x in self._numbers])
-            .agg(F.count("*").alias("weight"), *means)
-        )
-        inputs = materialize(self._encoded(cells, "label", "weight"))
-        if inputs.isEmpty():
+        """Fit the model on all examples and save it under ``folder``."""
+        merged = self._merged(self._measured(examples, f"double({label}) AS label"))
+        inputs = materialize(self._encoded(merged, "label", "weight"))
+        count = inputs.agg(F.sum("weight")).first()[0]
+        if not count:
             log.warning("no history for the %s model; it predicts %s", self.name, self.guess)
-            example = [f"{self.guess}D AS label", "1 AS weight", "array('any') AS levels"]
-            inputs = inputs.sparkSession.range(1).selectExpr(
-                *example, *[f"0D AS {x}" for x in self._numbers]
-            )
+            inputs, count = self._guessed(inputs), 1
+        solver = LogisticRegression() if self._is_chance else LinearRegression(solver="l-bfgs")
+        # One example bends the logistic loss by a quarter at most, and the squared loss by one.
+        ridge = self.prior_examples * (0.25 if self._is_chance else 1) / count
         stages = [
-            CountVectorizer(inputCol="levels", outputCol="indicators", vocabSize=MAX_LEVELS),
+            CountVectorizer(inputCol="levels", outputCol="indicators", vocabSize=_ALL_LEVELS),
             VectorAssembler(inputCols=["indicators", *self._numbers], outputCol="features"),
-            GeneralizedLinearRegression(
-                family=self.family, weightCol="weight", regParam=self.ridge, tol=1e-3
-            ),
+            solver.setParams(weightCol="weight", regParam=ridge, standardization=False),
         ]
         Pipeline(stages=stages).fit(inputs).write().overwrite().save(f"{folder}/{self.name}")
 
@@ -68,7 +63,28 @@ class LinearModel:
         """The ``keep`` columns and the ``prediction`` of the model saved under ``folder``."""
         model = PipelineModel.load(f"{folder}/{self.name}")
         inputs = self._encoded(self._measured(rows, *keep), *keep)
-        return model.transform(inputs).select(*keep, "prediction")
+        prediction = vector_to_array("probability")[1] if self._is_chance else F.col("prediction")
+        return model.transform(inputs).select(*keep, prediction.alias("prediction"))
+
+    @property
+    def _is_chance(self) -> bool:
+        return self.family == "binomial"
+
+    def _merged(self, examples: DataFrame) -> DataFrame:
+        """Examples with exactly the same features as one weighted row, which gives the same fit."""
+        outcome = [F.col("label") > 0] if self._is_chance else []
+        return examples.groupBy(*self.levels, *self._numbers, *outcome).agg(
+            F.count("*").alias("weight"), F.avg("label").alias("label")
+        )
+
+    def _guessed(self, inputs: DataFrame) -> DataFrame:
+        """Featureless stand-ins for ``inputs``, whose mean label is the guess."""
+        pairs = [1, self.guess, 0, 1 - self.guess] if self._is_chance else [self.guess, 1]
+        return inputs.sparkSession.range(1).selectExpr(
+            f"stack({len(pairs) // 2}, {', '.join(f'{x}D' for x in pairs)}) AS (label, weight)",
+            "array('any') AS levels",
+            *[f"0D AS {x}" for x in self._numbers],
+        )
 
     @property
     def _numbers(self) -> list[str]:

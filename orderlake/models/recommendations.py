@@ -22,6 +22,7 @@ from orderlake.models.outcome import Outcome, record
 from orderlake.operators.joins import with_product
 from orderlake.operators.keys import skip_existing, union_all
 from orderlake.operators.ordered import GroupSum, RowNumber, scan_in_order
+from orderlake.session import shuffle_partitions
 from orderlake.sources.dataset import Star
 from orderlake.sources.scratch import materialize
 from orderlake.sources.table import save_result
@@ -68,6 +69,7 @@ def _candidates(bought: DataFrame, count: int) -> DataFrame:
         .groupBy("customer_id", "shelf")
         .agg(F.sum("count").alias("orders"), (F.count("*") + count).alias("depth"))
         .selectExpr("*", f"explode(sequence(1, depth, {_PLACES_PER_ROW})) AS start")
+        .repartition(shuffle_partitions(bought.sparkSession), "customer_id", "shelf", "start")
         .selectExpr(
             "*", f"explode(sequence(start, least(depth, start + {_PLACES_PER_ROW - 1}))) AS place"
         )

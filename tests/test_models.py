@@ -13,6 +13,7 @@ from orderlake.functions.times import moment
 from orderlake.models import recommendations
 from orderlake.models.delivery_time import delivery_time
 from orderlake.models.forecast import revenue_forecast
+from orderlake.models.linear import LinearModel
 from orderlake.models.repeat_purchase import repeat_purchase
 from orderlake.models.returns import return_risk
 from orderlake.models.segments import customer_clusters
@@ -49,6 +50,26 @@ def area_under_roc(pairs) -> float:
     return below.sum() / 2 / len(trues) / len(falses)
 
 
+@pytest.mark.parametrize("family", ["gaussian", "binomial"])
+def test_a_dominant_and_a_rare_level_are_learned_among_thousands(spark, tmp_path, family):
+    level = "CASE WHEN id < 60 THEN 'rare' WHEN id < 100000 THEN 'dominant' ELSE hex(id % 5000) END"
+    examples = spark.range(450_000).selectExpr(f"{level} AS level", "id < 100000 AS label")
+    model = LinearModel("test", family, levels=["level"], numbers={}, guess=0.5)
+    model.train(examples, "label", str(tmp_path))
+    levels = shop.frame(spark, "level string", [("rare",), ("dominant",), ("7",)])
+    predicted = by_key(model.score(levels, str(tmp_path), ["level"]), "level", "prediction")
+    assert predicted["dominant"] > 0.99 and predicted["rare"] > 0.5 and predicted["7"] < 0.05
+
+
+def test_close_numbers_are_not_merged_before_the_fit(spark, tmp_path):
+    examples = spark.range(50_000).selectExpr("id % 5 / 10 AS x", "id % 5 AS label")
+    model = LinearModel("test", "gaussian", levels=[], numbers={"x": "x"}, guess=0)
+    model.train(examples, "label", str(tmp_path))
+    scored = model.score(examples.limit(5), str(tmp_path), ["label"])
+    predicted = by_key(scored, "label", "prediction")
+    assert predicted == pytest.approx({label: label for label in range(5)}, abs=0.05)
+
+
 def test_return_risk_beats_the_category_rate_and_is_calibrated(large, large_dir, tmp_path):
     outcome = return_risk(large, CUTOFF, str(tmp_path))
     _, by_category = run_sql(
