@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.calendar import day_of_week
 from orderlake.functions.money import CENT, sum_or_zero
-from orderlake.functions.times import month_of
+from orderlake.functions.times import day_of, month_of
 from orderlake.operators.joins import with_customer, with_product, with_sale_date
 from orderlake.operators.totals import (
     SALES_MEASURES,
@@ -45,10 +45,10 @@ def buyer_demographics(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return with_average(groups).select("age_from", "gender", "buyers", *VALUE_MEASURES)
 
 
-def weekly_rhythm(orders: DataFrame, calendar: DataFrame) -> DataFrame:
+def weekly_rhythm(orders: DataFrame) -> DataFrame:
     """Orders and revenue per day of the week and hour of the day, for planning shifts."""
-    timed = with_sale_date(orders.where("ordered_at IS NOT NULL"), calendar)
-    slot = [day_of_week("sale_date").alias("day_of_week"), F.hour("ordered_at").alias("hour")]
+    timed = orders.where("ordered_at IS NOT NULL").withColumn("day", day_of("ordered_at"))
+    slot = [day_of_week("day").alias("day_of_week"), F.hour("ordered_at").alias("hour")]
     return with_average(order_totals(timed, *slot)).select("day_of_week", "hour", *VALUE_MEASURES)
 
 
@@ -56,9 +56,9 @@ def revenue_bridge(star: Star) -> DataFrame:
     """Why each category's revenue differs from the month before, in four parts that add up.
 
     Products that sold in only one of the two months are ``new_products`` or ``lost_products``. For
-    the others, ``volume_effect`` values the change in units at the earlier revenue per unit, in
-    whole cents, and ``price_effect``, which includes discounts, is the rest. Only orders with an
-    amount and a positive quantity count.
+    the others, ``volume_effect`` values the change in units at the earlier revenue per unit,
+    rounded to cents with halves away from zero, and ``price_effect``, which includes discounts, is
+    the rest. Only orders with an amount and a positive quantity count.
 
     A product's month is counted a second time as the past of the next month, which lines the two
     up without a join.
@@ -81,7 +81,8 @@ def revenue_bridge(star: Star) -> DataFrame:
         .agg(*map(F.expr, sides))
     )
     change = F.col("revenue") - F.col("old_revenue")
-    volume = F.expr("old_revenue * 100 * (units - old_units) div old_units") * F.lit(CENT)
+    tenths_of_cents = F.expr("old_revenue * 1000 * (units - old_units) div old_units")
+    volume = F.round(tenths_of_cents * F.lit(CENT / 10), 2)
     parts = {
         "previous_revenue": F.col("old_revenue"),
         "new_products": F.when(F.col("old_units").isNull(), F.col("revenue")),

@@ -21,6 +21,8 @@ from orderlake.sources.scratch import materialize
 SKETCH_BITS = 14
 # Quantiles are within one part in this many of the wanted rank.
 QUANTILE_ACCURACY = 2_000
+# How many of a stratum's sample tickets are expected to be sorted.
+_TICKET_CUT_OFF = "wanted + 100 + 10 * sqrt(wanted)"
 
 
 def daily_buyer_sketches(star: Star) -> DataFrame:
@@ -96,6 +98,7 @@ def stratified_sample(star: Star, seed: int, one_in: int = 100, at_least: int =
     Each order draws a ticket, a hash of its id and the seed, and a stratum's lowest tickets win.
     Only tickets under a cut-off are sorted (Meng, "Scalable Simple Random Sampling and Stratified
     Sampling", ICML 2013). By Chernoff's bound, too few lie under it with a chance below e^-50.
+    Should that happen, the job fails rather than return a short sample.
     """
     stratum = ["category", "region"]
     orders = with_location(star.orders, star.locations, "region", how="left")
@@ -105,9 +108,11 @@ def stratified_sample(star: Star, seed: int, one_in: int = 100, at_least: int =
     candidates = (
         with_group_aggregates(orders, stratum, "order_id", stratum_orders=F.count("*"))
         .withColumns({"wanted": F.expr(size), "ticket": F.xxhash64(F.lit(seed), "order_id")})
-        .where("(ticket / pow(2, 64) + 0.5) * stratum_orders < wanted + 100 + 10 * sqrt(wanted)")
+        .where(f"(ticket / pow(2, 64) + 0.5) * stratum_orders < {_TICKET_CUT_OFF}")
     )
     drawn = scan_in_order(candidates, stratum, ["ticket", "order_id"], draw=RowNumber())
-    return drawn.where("draw <= wanted").selectExpr(
-        *orders.columns, "stratum_orders", "stratum_orders / wanted AS weight"
-    )
+    sample = drawn.where("draw <= wanted")
+    strata = orders.groupBy(stratum).agg(F.count("*").alias("stratum_orders"))
+    if sample.count() != strata.selectExpr(f"nvl(sum({size}), 0)").first()[0]:
+        raise RuntimeError(f"seed {seed} leaves a stratum short of tickets; choose another")
+    return sample.selectExpr(*orders.columns, "stratum_orders", "stratum_orders / wanted AS weight")

@@ -46,18 +46,18 @@ def text(limit: int) -> FieldType:
 def decimal(precision: int) -> FieldType:
     """A JSON number, rounded from its written digits to cents, halves away from zero.
 
-    Exponents of three or more digits go through a double, which makes them zero or too large
-    at once; expanding ``1e-999999999`` exactly would stall the task.
+    What the exact cast cannot take goes through a double: a zero such as ``0e99``, and exponents
+    of three or more digits, as expanding ``1e-999999999`` exactly would stall the task.
     """
     kind = f"decimal({precision},2)"
+    exact = rf"$text RLIKE r'\A{_MANTISSA}(?:[eE][+-]?0*[0-9]{{1,2}})?\z'"
+    scientific = rf"$text RLIKE r'\A{_MANTISSA}[eE][+-]?[0-9]+\z'"
     return FieldType(
         kind,
-        rf"""CASE
-        WHEN $text RLIKE r'\A{_MANTISSA}(?:[eE][+-]?0*[0-9]{{1,2}})?\z'
-            THEN try_cast($text AS {kind})
-        WHEN $text RLIKE r'\A{_MANTISSA}[eE][+-]?[0-9]+\z'
-            THEN try_cast(try_cast($text AS double) AS {kind})
-        END""",
+        f"""coalesce(
+            IF({exact}, try_cast($text AS {kind}), NULL),
+            IF({scientific}, try_cast(try_cast($text AS double) AS {kind}), NULL)
+        )""",
     )
 
 

@@ -85,8 +85,7 @@ def buyer_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_rhythm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and revenue per day of the week and hour of the day."""
-    data = Dataset(spark, data_dir)
-    return demand.weekly_rhythm(data.orders, data.calendar)
+    return demand.weekly_rhythm(Dataset(spark, data_dir).orders)
 
 
 def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:

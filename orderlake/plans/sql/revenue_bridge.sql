@@ -7,7 +7,8 @@ monthly AS (
 ),
 pairs AS (
     SELECT month_start, product_id, now.cents AS cents, was.cents AS old_cents,
-        was.cents * (now.units - was.units) // was.units AS volume
+        round((10 * was.cents * (now.units - was.units) // was.units)::decimal(30,0) * 0.1)::hugeint
+            AS volume
     FROM monthly now FULL JOIN (
         SELECT * REPLACE ((month_start + INTERVAL 1 MONTH)::date AS month_start) FROM monthly
     ) was USING (month_start, product_id)

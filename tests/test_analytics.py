@@ -164,6 +164,16 @@ def test_the_parts_of_a_revenue_bridge_explain_the_change(spark):
     ]
 
 
+@pytest.mark.parametrize("units, volume_effect", [(3, "0.03"), (1, "-0.03")])
+def test_a_volume_effect_rounds_halves_away_from_zero(spark, units, volume_effect):
+    orders = [
+        shop.order(1, ordered_at=on(1), quantity=2, final_amount="0.05"),
+        shop.order(2, ordered_at=on(1, 2), quantity=units),
+    ]
+    bridge = by_key(demand.revenue_bridge(shop.star(spark, orders)), "month_start", "volume_effect")
+    assert bridge[date(2026, 2, 1)] == Decimal(volume_effect)
+
+
 def test_rolling_series_have_no_gaps_and_end_together(spark):
     orders = [shop.order(1, ordered_at=on(1)), shop.order(2, ordered_at=on(9), product_id=2)]
     series = trends.rolling_revenue(shop.star(spark, orders)).where("category = 'Books'")

@@ -38,6 +38,8 @@ NOTATIONS = [
     ("final_amount", "12345678.905", Decimal("12345678.91")),
     ("final_amount", "99999999.994", Decimal("99999999.99")),
     ("final_amount", '"1e-999999999"', Decimal("0.00")),
+    ("final_amount", '"0e99"', Decimal("0.00")),
+    ("final_amount", '"9.9999999995e7"', BAD),
     ("final_amount", "99999999.995", BAD),
     ("final_amount", "1e400", BAD),
     ("final_amount", '"NaN"', BAD),

@@ -126,3 +126,9 @@ def test_the_sample_depends_on_the_seed_and_not_on_row_order(spark):
         for rows, seed in ((orders, 1), (orders[::-1], 1), (orders, 2))
     )
     assert first == reordered != reseeded
+
+
+def test_a_stratum_that_is_short_of_tickets_fails_the_sample(spark, monkeypatch):
+    monkeypatch.setattr(estimates, "_TICKET_CUT_OFF", "wanted / 4")
+    with pytest.raises(RuntimeError, match="short of tickets"):
+        estimates.stratified_sample(shop.star(spark, [shop.order(n) for n in range(500)]), 1)
