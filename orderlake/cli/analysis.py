@@ -30,7 +30,7 @@ def stream(
     """Run a streaming job on the messages of a source, or on the warehouse's orders."""
     tables = Warehouse(spark, warehouse)
     if job in ORDER_JOBS:
-        make, rows = ORDER_JOBS[job], tables.orders.subscribe()
+        make, rows = ORDER_JOBS[job], tables.loaded_orders.subscribe()
     elif source:
         make, rows = MESSAGE_JOBS[job], message_log(source, topic, option).subscribe(spark)
     else:

@@ -32,11 +32,16 @@ def publish_drafts(
 
 
 def publish_listings(
-    spark: SparkSession, records: str, sink: str, topic: Pairs = None, option: Pairs = None
+    spark: SparkSession,
+    records: str,
+    sink: str,
+    output: str,
+    topic: Pairs = None,
+    option: Pairs = None,
 ) -> None:
-    """Publish catalogue listings as product events."""
+    """Publish catalogue listings as product events. Unfit ones go to the output folder."""
     listings = spark.read.schema(schemas.CATALOG_ENTRIES.ddl).parquet(records)
-    publish.publish_listings(listings, message_log(sink, topic, option))
+    publish.publish_listings(listings, message_log(sink, topic, option), output)
 
 
 def publish_warehouse(
@@ -48,8 +53,7 @@ def publish_warehouse(
 
 def read_extracts(spark: SparkSession, records: str, output: str) -> None:
     """Read CSV order extracts into one typed table, setting bad lines aside."""
-    header = ",".join(extracts.ORDER_EXTRACT_COLUMNS)
-    extracts.import_order_extracts(read_lines(spark, records, header), output)
+    extracts.import_order_extracts(read_lines(spark, records), output)
 
 
 def database_import(spark: SparkSession, output: str, overlap: timedelta = timedelta(0)) -> None:
@@ -65,6 +69,16 @@ def database_publish(
     database_sync.publish_daily_sales(_database(spark), aggregate, days)
 
 
+def database_publish_star(spark: SparkSession, tables: str, output: str) -> None:
+    """Add the star's new rows to the database. Orders with a dangling id are set aside."""
+    database_sync.publish_star(_database(spark), Dataset(spark, tables), output)
+
+
+def database_import_star(spark: SparkSession, warehouse: str) -> None:
+    """Add the new rows of the database's orders and four dimensions to a warehouse."""
+    database_sync.import_star(_database(spark), Warehouse(spark, warehouse))
+
+
 def _database(spark: SparkSession) -> Database:
     database = Database.from_settings(spark)
     if database is None:
@@ -79,4 +93,6 @@ COMMANDS = (
     read_extracts,
     database_import,
     database_publish,
+    database_publish_star,
+    database_import_star,
 )

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from orderlake.cli.arguments import Pairs
 from orderlake.jobs import compaction, load, merge, setup
+from orderlake.jobs.upkeep import recover_gate, run_upkeep
 from orderlake.sources.dataset import Dataset
 from orderlake.sources.messages import message_log
 from orderlake.sources.warehouse import Warehouse
@@ -78,9 +79,20 @@ def compact(
     spark: SparkSession, warehouse: str, target_mb: int = compaction.TARGET_FILE_BYTES // _MEGABYTE
 ) -> None:
     """Rewrite the small files that loading leaves in the tables into few."""
-    stored = Warehouse(spark, warehouse)
-    for table in (*stored.dimensions, stored.orders, stored.rejected, stored.released):
-        compaction.compact(table, stored.staging, target_mb * _MEGABYTE)
+    compaction.compact_warehouse(Warehouse(spark, warehouse), target_mb * _MEGABYTE)
+
+
+def upkeep(
+    spark: SparkSession, warehouse: str, source: str, topic: Pairs = None, option: Pairs = None
+) -> None:
+    """Do both merges, conform and compact, and restate the days of the aggregate that changed."""
+    messages = message_log(source, topic, option).read(spark)
+    run_upkeep(Warehouse(spark, warehouse), messages, datetime.now())
+
+
+def recover(spark: SparkSession, warehouse: str) -> None:
+    """Quarantine the orders that stop the nightly run, and catch up on the days it missed."""
+    recover_gate(Warehouse(spark, warehouse), datetime.now())
 
 
 COMMANDS = (
@@ -92,4 +104,6 @@ COMMANDS = (
     upsert_products,
     conform_locations,
     compact,
+    upkeep,
+    recover,
 )

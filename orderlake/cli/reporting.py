@@ -10,20 +10,22 @@ from pyspark.sql import SparkSession
 
 from orderlake.cli.arguments import Pairs
 from orderlake.jobs import daily_sales, extracts
-from orderlake.jobs.nightly import NightlyReport, run_end_to_end, run_nightly
+from orderlake.jobs.nightly import REPORTS, NightlyReport, run_end_to_end, run_nightly
+from orderlake.sources.database import Database
 from orderlake.sources.dataset import Dataset
 from orderlake.sources.messages import message_log
 from orderlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-_SHOWN_CATEGORIES = 50
-
 
 def nightly(spark: SparkSession, warehouse: str, run_date: date | None = None) -> None:
-    """Check quality, refresh yesterday's aggregate, and print the category and health reports."""
-    tables = Warehouse(spark, warehouse)
-    _show(run_nightly(tables.star(), tables.daily_sales, run_date or date.today()))
+    """Check quality, refresh yesterday's aggregate, and store the category and health reports.
+
+    If the settings name a database, the refreshed day is published there.
+    """
+    tables, database = Warehouse(spark, warehouse), Database.from_settings(spark)
+    _show(run_nightly(tables.star(), tables.daily_sales, run_date or date.today(), database))
 
 
 def run(
@@ -43,6 +45,7 @@ def run(
         output,
         run_date or date.today(),
         Dataset(spark, history) if history else None,
+        Database.from_settings(spark),
     )
     _show(report)
 
@@ -56,9 +59,8 @@ def refresh(spark: SparkSession, warehouse: str, days: Sequence[date]) -> None:
 def refresh_late(
     spark: SparkSession, warehouse: str, overlap: timedelta = timedelta(hours=1)
 ) -> None:
-    """Replace the days of the daily aggregate that have had orders since they were computed."""
-    tables = Warehouse(spark, warehouse)
-    days = daily_sales.refresh_late_days(tables.star(), tables.daily_sales, datetime.now(), overlap)
+    """Replace the days of the daily aggregate whose orders were added to or changed since."""
+    days = daily_sales.catch_up(Warehouse(spark, warehouse), datetime.now(), overlap)
     log.info("refreshed %d days", len(days))
 
 
@@ -76,7 +78,8 @@ def export(spark: SparkSession, warehouse: str, output: str) -> None:
 
 
 def _show(report: NightlyReport) -> None:
-    report.categories.show(_SHOWN_CATEGORIES, truncate=False)
+    log.info("the whole reports are in the table %s; a preview follows", REPORTS.name)
+    report.categories.show(truncate=False)
     report.health.show(truncate=False)
 
 

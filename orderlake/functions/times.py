@@ -6,6 +6,7 @@ zone, which shifts it around daylight-saving changes. These helpers avoid them.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date, timedelta
 
 from pyspark.sql import Column
@@ -28,6 +29,12 @@ def day_of(time: Column | str) -> Column:
     return _column(time).cast("date")
 
 
+def is_on(column: str, days: Iterable[date]) -> Column:
+    """Whether a date is one of ``days``. As SQL text, a long list costs one call to the JVM."""
+    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
+    return F.expr(f"{column} IN ({listed or 'NULL'})")
+
+
 def month_of(time: Column | str) -> Column:
     """The first day of the month."""
     return F.trunc(day_of(time), "month")

@@ -5,11 +5,14 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.operators.ordered import RowNumber, scan_in_order
+from orderlake.sources.key_table import KeyTable
 from orderlake.sources.staging import Staging
 from orderlake.sources.table import FILE_NO, Table
+from orderlake.sources.warehouse import Warehouse
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 # A pass takes no further partition once it has this much. That bounds the space for its copy, and
@@ -46,6 +49,21 @@ def compact(table: Table, staging: Staging, target_bytes: int = TARGET_FILE_BYTE
     return before
 
 
+def compact_warehouse(warehouse: Warehouse, target_bytes: int = TARGET_FILE_BYTES) -> None:
+    """Compact every table that loading appends to, except the one that streams follow."""
+    for table in (*warehouse.dimensions, warehouse.orders, *warehouse.quarantines):
+        compact(table, warehouse.staging, target_bytes)
+    for keys in warehouse.key_tables:
+        _compact_buckets(keys, warehouse.staging, target_bytes)
+
+
+def _compact_buckets(keys: KeyTable, staging: Staging, target_bytes: int) -> None:
+    due = _next_pass(partition_sizes(keys), target_bytes)
+    if due and due[()].files > keys.buckets:
+        with staging.change("compaction") as change:
+            change.replace(keys, keys.read())
+
+
 def _next_pass(sizes: Sizes, target_bytes: int) -> Sizes:
     due, room = {}, PASS_BYTES
     for partition, size in sizes.items():
@@ -58,19 +76,25 @@ def _next_pass(sizes: Sizes, target_bytes: int) -> Sizes:
 def _rewrite(table: Table, staging: Staging, due: Sizes, target_bytes: int) -> None:
     """Stage a copy of the partitions, and replace their files only if the copy has every row."""
     with staging.change("compaction") as change:
-        rows = table.read_partitions(due).withColumn(FILE_NO, _file_no(table, due, target_bytes))
-        copy = change.stage(rows)
+        copy = change.stage(_with_file_numbers(table, due, target_bytes))
         if table.per_partition(copy) != {each: (size.rows,) for each, size in due.items()}:
             raise RuntimeError(f"row counts of {table.name} changed; its files stay as they are")
         change.replace_partitions(table, copy)
 
 
-def _file_no(table: Table, due: Sizes, target_bytes: int) -> Column:
-    """Give each partition its own run of file numbers and deal its rows evenly over them."""
+def _with_file_numbers(table: Table, due: Sizes, target_bytes: int) -> DataFrame:
+    """Cut each partition into equal files along the table's sort order, and then its key.
+
+    A file thus covers a narrow range, and filters on these columns go on skipping the others.
+    """
     choices, first = [], 0
     for partition, size in due.items():
         count = math.ceil(size.bytes / target_bytes)
-        dealt = first + F.pmod(F.xxhash64(*table.schema.key), count)
-        choices.append(F.when(table.is_in(partition), dealt))
+        within = F.expr(f"(_place - 1) * {count} div {size.rows}") if count > 1 else F.lit(0)
+        choices.append(F.when(table.is_in(partition), first + within))
         first += count
-    return F.coalesce(*choices).cast("int")
+    rows = table.read_partitions(due)
+    if first > len(due):
+        order = [*table.sort_by, *table.schema.key]
+        rows = scan_in_order(rows, table.partitions, order, _place=RowNumber())
+    return rows.withColumn(FILE_NO, F.coalesce(*choices).cast("int")).drop("_place")

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.analytics import sales
@@ -14,9 +15,9 @@ from orderlake.functions.fields import ANY_TEXT, BOOLEAN, INTEGER, TIME, Field,
 from orderlake.operators.decoding import BAD_VALUE, computed_once, enforce_types, is_misfit
 from orderlake.operators.keys import union_all
 from orderlake.schemas import MONEY_TOTAL
-from orderlake.session import in_parallel
 from orderlake.sources.csv_files import read_extract, write_extract
 from orderlake.sources.dataset import Star
+from orderlake.sources.staging import Staging
 from orderlake.sources.table import save_result
 
 log = logging.getLogger(__name__)
@@ -53,26 +54,41 @@ def dashboard_datasets(star: Star, daily_sales: DataFrame) -> dict[str, DataFram
     }
 
 
-def export_bundle(datasets: Mapping[str, DataFrame], folder: str) -> DataFrame:
-    """Publish datasets as ``csv/<name>`` and as typed tables ``bundle/<name>``.
+@dataclass(frozen=True)
+class _Published:
+    """One dataset of a bundle. Its typed table is made from its CSV files, to prove them sound."""
 
-    The typed tables are made from the CSV files, which proves that those read back. The manifest
-    of row counts and revenue is written last, and returned. A rerun replaces all of it.
-    """
-    spark = next(iter(datasets.values())).sparkSession
+    spark: SparkSession
+    folder: str
+    name: str
+
+    def replace(self, rows: DataFrame) -> None:
+        path = write_extract(rows, f"{self.folder}/csv", self.name)
+        save_result(read_extract(self.spark, path, rows.schema), f"{self.folder}/bundle", self.name)
 
-    def publish(name: str) -> DataFrame:
-        path = write_extract(datasets[name], f"{folder}/csv", name)
-        table = save_result(read_extract(spark, path, datasets[name].schema), bundle, name)
+    def measures(self, like: DataFrame) -> DataFrame:
+        table = self.spark.read.schema(like.schema).parquet(f"{self.folder}/bundle/{self.name}")
         revenue = "final_amount" if "final_amount" in table.columns else "total_revenue"
         return table.select(
-            F.lit(name).alias("dataset"),
+            F.lit(self.name).alias("dataset"),
             F.count("*").alias("row_count"),
             F.sum(revenue).cast(MONEY_TOTAL).alias("total_revenue"),
         )
 
-    bundle = f"{folder}/bundle"
-    return save_result(union_all(in_parallel(spark, publish, datasets)), bundle, "manifest")
+
+def export_bundle(datasets: Mapping[str, DataFrame], folder: str) -> DataFrame:
+    """Publish datasets as ``csv/<name>`` and as typed tables ``bundle/<name>``.
+
+    All are computed before any is replaced, so one that fails leaves the last bundle whole. The
+    manifest of row counts and revenue is measured on the result, written last, and returned.
+    """
+    spark = next(iter(datasets.values())).sparkSession
+    parts = {_Published(spark, folder, name): rows for name, rows in datasets.items()}
+    with Staging(spark, folder, "bundle", parts).change("export") as change:
+        for part, rows in parts.items():
+            change.replace(part, rows)
+    manifest = union_all(part.measures(rows) for part, rows in parts.items())
+    return save_result(manifest, f"{folder}/bundle", "manifest")
 
 
 def parse_order_lines(lines: DataFrame) -> DataFrame:

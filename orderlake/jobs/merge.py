@@ -1,4 +1,7 @@
-"""Updates to stored rows, which the insert-only load never makes."""
+"""Updates to stored rows, which the insert-only load never makes.
+
+A merge notes the days of the aggregate that it makes stale, for ``restate_revised_days``.
+"""
 
 from __future__ import annotations
 
@@ -10,17 +13,19 @@ from pyspark.sql import functions as F
 from orderlake import topics
 from orderlake.analytics.deliveries import UPDATE_ORDER, status_updates
 from orderlake.functions.times import moment
+from orderlake.jobs.daily_sales import counted_days
 from orderlake.operators.decoding import feed
 from orderlake.operators.keys import assign_keys, last_per_key, skip_existing, union_all
-from orderlake.operators.skew import rows_matching, with_group_aggregates
+from orderlake.operators.skew import rows_for, with_group_aggregates
 from orderlake.sources.scratch import materialize
 from orderlake.sources.warehouse import Warehouse
 
+_LINKS = ["time_id", "product_id", "location_id"]
 PLACE = ["city", "state", "country", "region", "postal_code"]
 
 
 def merge_delivery_status(warehouse: Warehouse, messages: DataFrame) -> DataFrame:
-    """Set stored orders to their latest delivery status, rewriting only the months that change.
+    """Set stored orders to their latest delivery status, rewriting only the days that change.
 
     Returns the changed orders' ids and ``old_status``, with the update that changed them.
     """
@@ -28,12 +33,13 @@ def merge_delivery_status(warehouse: Warehouse, messages: DataFrame) -> DataFram
     with warehouse.staging.change("delivery-status") as change:
         latest = change.stage(last_per_key(updates, "order_uuid", UPDATE_ORDER))
         stored = warehouse.orders.read().selectExpr(
-            "order_id", "order_uuid", "sale_month", "order_status AS old_status"
+            "order_id", "order_uuid", *_LINKS, "sale_day", "order_status AS old_status"
         )
-        named = rows_matching(stored, latest, "order_uuid", latest.count())
+        named = rows_for(stored, latest, "order_uuid")
         changed = materialize(named.join(latest, "order_uuid").where("NOT old_status <=> status"))
-        if months := warehouse.orders.partitions_of(changed):
-            orders = warehouse.orders.read_partitions(months)
+        if days := warehouse.orders.partitions_of(changed):
+            warehouse.revise_days(change, counted_days(changed, warehouse.star()))
+            orders = warehouse.orders.read_partitions(days)
             merged = orders.join(changed.select("order_id", "status"), "order_id", "left")
             change.replace_partitions(
                 warehouse.orders, merged.withColumn("order_status", F.nvl("status", "order_status"))
@@ -57,7 +63,7 @@ def upsert_latest_products(
         inserted = assign_keys(
             skip_existing(latest, stored, "product_uuid"),
             "product_uuid",
-            product_id=warehouse.last_ids()["product_id"],
+            product_id=warehouse.last_id(change, "product_id"),
         ).withColumn("created_at", moment(load_time))
         written = materialize(
             union_all(
@@ -67,7 +73,13 @@ def upsert_latest_products(
         )
         if not written.isEmpty():
             kept = skip_existing(stored, written, "product_id")
-            change.replace(warehouse.products, union_all([kept, written]))
+            products = warehouse.take_ids(change, union_all([kept, written]))
+            change.replace(warehouse.products, products)
+        moved = change.stage(updated.where("NOT category <=> was.category").select("product_id"))
+        if change.measured(moved):
+            orders = rows_for(warehouse.orders.read().select(_LINKS), moved, "product_id")
+            affected = change.stage(orders.join(moved, "product_id", "left_semi"))
+            warehouse.revise_days(change, counted_days(affected, warehouse.star()))
     return written
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from orderlake import topics
 from orderlake.operators import producing
+from orderlake.operators.decoding import first_misfit
 from orderlake.operators.encoding import encode_events
 from orderlake.operators.joins import with_customer, with_location, with_product
 from orderlake.operators.keys import union_all
@@ -27,9 +28,16 @@ def publish_warehouse(star: Star, sink: MessageLog) -> None:
     sink.publish(encode_events(orders, topics.ORDERS))
 
 
-def publish_listings(listings: DataFrame, sink: MessageLog) -> None:
-    """Publish catalogue listings as product events."""
-    sink.publish(encode_events(producing.derive_products(listings), topics.PRODUCTS, "created_at"))
+def publish_listings(listings: DataFrame, sink: MessageLog, folder: str) -> DataFrame:
+    """Publish catalogue listings as product events.
+
+    Products that the load would reject, such as one with too long a name, are stored with the
+    reason as ``rejected_listings`` under ``folder``, and returned.
+    """
+    reason = f"'bad_' || {first_misfit(topics.PRODUCTS)} AS reason"
+    products = producing.derive_products(listings).selectExpr("*", reason)
+    sink.publish(encode_events(products.where("reason IS NULL"), topics.PRODUCTS, "created_at"))
+    return save_result(products.where("reason IS NOT NULL"), folder, "rejected_listings")
 
 
 def publish_deliveries(drafts: DataFrame, sink: MessageLog) -> None:

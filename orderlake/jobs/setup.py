@@ -6,10 +6,10 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
+from orderlake import schemas
 from orderlake.functions.calendar import day_attributes
-from orderlake.functions.times import month_of
-from orderlake.operators.joins import with_sale_date
-from orderlake.operators.keys import skip_existing
+from orderlake.operators.joins import with_location, with_sale_date
+from orderlake.operators.keys import skip_existing, union_all
 from orderlake.schemas import Schema
 from orderlake.session import in_parallel
 from orderlake.sources.dataset import Star
@@ -26,9 +26,9 @@ def set_up(
     last_day: date = CALENDAR_END,
 ) -> None:
     """Create the tables, bring in ``history`` and fill the calendar. A rerun changes nothing."""
+    warehouse.create_tables()
     if history:
         import_history(warehouse, history)
-    warehouse.create_tables()
     seed_calendar(warehouse, first_day, last_day)
 
 
@@ -40,29 +40,47 @@ def ready(warehouse: Warehouse, history: Star | None = None) -> Warehouse:
 
 
 def import_history(warehouse: Warehouse, history: Star, *only: Schema) -> None:
-    """Copy the rows of another star that are not here yet, ids and values unchanged."""
-    dated = with_sale_date(history.orders, history.calendar, "left")
-    copies = [
-        (warehouse.orders, dated.withColumn("sale_month", month_of("sale_date"))),
-        (warehouse.locations, history.locations),
-        (warehouse.customers, history.customers),
-        (warehouse.products, history.products),
-        (warehouse.calendar, history.calendar.withColumns(day_attributes("full_date"))),
-    ]
-    if only:
-        copies = [copy for copy in copies if copy[0].name in {schema.name for schema in only}]
+    """Copy the rows of another star that are not here yet, ids and values unchanged.
+
+    The ids are marked as used first, and an interrupted import is completed by running it again.
+    """
+    warehouse.create_tables()
+    sources = _history_by_table(warehouse, history)
+    wanted = [schema.name for schema in only] or list(sources)
+    copies = [(table, sources[name][0]) for name in wanted for table in sources[name][1:]]
+
+    given = [history.customers, history.products, history.calendar, history.locations]
+    highest = [F.max(schema.key[0]).alias(schema.key[0]) for schema in schemas.STAR]
+    with warehouse.staging.change("history") as change:
+        warehouse.take_ids(change, union_all([*given, history.orders]).agg(*highest))
     in_parallel(warehouse.spark, lambda copy: Table.append_missing(*copy), copies)
 
 
+def _history_by_table(warehouse: Warehouse, history: Star) -> dict[str, tuple]:
+    """By table name: the rows to copy, then the table and any key table that goes with it."""
+    orders = skip_existing(history.orders, warehouse.faulty_orders.read(), "order_id")
+    dated = with_sale_date(orders, history.calendar, "left")
+    places = history.locations.withColumn("found_id", F.col("location_id"))
+    located = with_location(orders, places, "region", "found_id", how="left")
+    sources = [
+        (dated.withColumn("sale_day", F.col("sale_date")), warehouse.orders, warehouse.order_keys),
+        (history.customers, warehouse.customers, warehouse.customer_keys),
+        (history.products, warehouse.products, warehouse.product_keys),
+        (history.locations, warehouse.locations),
+        (history.calendar.withColumns(day_attributes("full_date")), warehouse.calendar),
+        (located.withColumn("location_id", F.col("found_id")), warehouse.loaded_orders),
+    ]
+    return {source[1].name: source for source in sources}
+
+
 def seed_calendar(warehouse: Warehouse, first_day: date, last_day: date) -> None:
     """Add the days of a range, both ends included, that the calendar lacks."""
     day_count = (last_day - first_day).days + 1
     days = warehouse.spark.range(day_count, numPartitions=1).select(
         "id", F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("full_date")
     )
-    absent = skip_existing(days, warehouse.calendar.read(), "full_date")
-    if absent.isEmpty():
-        return
-    time_id = F.col("id") + 1 + warehouse.last_ids()["time_id"]
-    described = absent.withColumns({"time_id": time_id, **day_attributes("full_date")})
-    warehouse.calendar.append(described)
+    with warehouse.staging.change("calendar") as change:
+        absent = skip_existing(days, warehouse.calendar.read(), "full_date")
+        time_id = F.col("id") + 1 + warehouse.last_id(change, "time_id")
+        described = absent.withColumns({"time_id": time_id, **day_attributes("full_date")})
+        change.append(warehouse.calendar, warehouse.take_ids(change, described))

@@ -106,6 +106,16 @@ def is_misfit(field: Field) -> str:
     return f"({field.name} IS NULL AND {field.name}_text IS NOT NULL)"
 
 
+def first_misfit(topic: Topic) -> str:
+    """SQL over a producer's typed rows: the first field that a consumer would reject, or null."""
+    tests = [
+        f"WHEN {field.type.parse(f'string({field.name})')} IS NULL"
+        f" AND ({field.name} IS NOT NULL OR NOT {field.type.nullable}) THEN '{field.name}'"
+        for field in topic.fields
+    ]
+    return f"CASE {' '.join(tests)} END"
+
+
 def _with_texts(messages: DataFrame, topic: Topic) -> DataFrame:
     schema = ", ".join(f"{name} string" for name in [*topic.columns, DAMAGE])
     texts = computed_once(f"{parse_strictly('msg_value', schema)} AS texts")

@@ -12,6 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.functions.times import is_on
 from orderlake.sources.dataset import Star
 
 
@@ -48,14 +49,15 @@ def sales_star(star: Star) -> DataFrame:
 def filter_days(star: Star, days: Collection[date]) -> Star:
     """Restrict the orders to some sale dates, in a way that spares most of the files.
 
-    The dates become literal ``time_id`` values, which skip row groups, and literal months, which
-    skip the warehouse's partitions. Locations get their ids in load order, so the id range of
-    these orders skips most of that table too.
+    The dates skip the warehouse's partitions, and become literal ``time_id`` values, which skip
+    row groups of other tables. Locations get their ids in load order, so the id range of these
+    orders skips most of that table too.
     """
-    wanted = star.calendar.where(F.col("full_date").isin(list(days)))
-    orders = star.orders.where(F.col("time_id").isin([day.time_id for day in wanted.collect()]))
-    if "sale_month" in orders.columns:
-        orders = orders.where(F.col("sale_month").isin(list({day.replace(day=1) for day in days})))
+    wanted = star.calendar.where(is_on("full_date", days)).collect()
+    time_ids = ", ".join(str(day.time_id) for day in wanted)
+    orders = star.orders.where(f"time_id IN ({time_ids or 'NULL'})")
+    if "sale_day" in orders.columns:
+        orders = orders.where(is_on("sale_day", days))
     lowest, highest = orders.agg(F.min("location_id"), F.max("location_id")).first()
     locations = star.locations.where(F.col("location_id").between(lowest, highest))
     return star.replacing(orders=orders, locations=locations)

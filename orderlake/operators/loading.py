@@ -15,13 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake import topics
-from orderlake.functions.times import day_of, moment, month_of
+from orderlake.functions.times import day_of, moment
 from orderlake.operators.decoding import decode_events
 from orderlake.operators.keys import assign_keys, first_per_key, skip_existing, union_all
 from orderlake.topics import Topic
 
 UNKNOWN_CUSTOMER = "unknown_customer"
 UNKNOWN_PRODUCT = "unknown_product"
+IS_ORPHAN = f"reason IN ('{UNKNOWN_CUSTOMER}', '{UNKNOWN_PRODUCT}')"
 
 
 def screen(messages: DataFrame, wanted: Sequence[Topic] = topics.AS_LOADED) -> DataFrame:
@@ -88,10 +89,9 @@ def accepted_orders(resolved: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def resolve_date(orders: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Add ``time_id`` and ``sale_month`` for ``ordered_at``; null if the calendar lacks the day."""
-    days = calendar.select("time_id", "full_date", month_of("full_date").alias("sale_month"))
-    on_day = day_of("ordered_at") == F.col("full_date")
-    return orders.join(F.broadcast(days), on_day, "left").drop("full_date")
+    """Add ``time_id`` and ``sale_day`` for ``ordered_at``; null if the calendar lacks the day."""
+    days = calendar.selectExpr("time_id", "full_date AS sale_day")
+    return orders.join(F.broadcast(days), day_of("ordered_at") == F.col("sale_day"), "left")
 
 
 def new_orders(

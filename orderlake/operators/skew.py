@@ -1,7 +1,7 @@
 """Joins that stay balanced when one key holds much of the data.
 
 A plain lookup in a dimension needs none of this: adaptive execution splits its hot partitions.
-It cannot split a join against an aggregate on the same key, and it is off in stateful streams.
+It cannot split a join against an aggregate on the same key.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from orderlake.session import shuffle_partitions
 
 # The most rows ever broadcast on purpose. They hold a key and at most one short text.
 BROADCAST_ROWS = 500_000
-LOOKUP_SALTS = 16
 
 
 def with_group_aggregates(
@@ -48,20 +47,14 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if can_broadcast(rows.count()) else rows
 
 
-def rows_matching(stored: DataFrame, batch: DataFrame, key: str, batch_rows: int) -> DataFrame:
-    """The rows of a large table whose key occurs in a batch that has ``batch_rows`` such keys.
+def rows_for(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Narrow a large table down, without shuffling it, ahead of a join to a written batch.
 
-    A small batch is broadcast, so the table is scanned but never shuffled.
+    The batch's range of keys is pushed into the scan. If its keys are few enough to broadcast,
+    only the rows with exactly these remain.
     """
-    keys = batch.select(key).dropna()
-    keys = F.broadcast(keys) if can_broadcast(batch_rows) else keys.distinct()
-    return stored.join(keys, key, "left_semi")
-
-
-def stream_lookup(stream: DataFrame, dimension: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """Inner-join a stream to a static dimension: broadcast if it is small, otherwise salted."""
-    if can_broadcast(dimension.count()):
-        return stream.join(F.broadcast(dimension), key)
-    salted = stream.withColumn("_salt", F.pmod(F.hash(spread_by), LOOKUP_SALTS))
-    copies = dimension.withColumn("_salt", F.explode(F.lit(list(range(LOOKUP_SALTS)))))
-    return salted.join(copies, [key, "_salt"]).drop("_salt")
+    lowest, highest, count = batch.agg(F.min(key), F.max(key), F.count_distinct(key)).first()
+    in_range = stored.where(F.col(key).between(lowest, highest))
+    if not can_broadcast(count):
+        return in_range
+    return in_range.join(F.broadcast(batch.select(key).distinct()), key, "left_semi")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.jobs.setup import import_history
-from orderlake.schemas import Schema
+from orderlake.schemas import STAR, Schema
 from orderlake.sources.dataset import Star
 from orderlake.sources.scratch import scratch_folder
 from orderlake.sources.table import Table
@@ -27,8 +27,7 @@ HOLDOUT_START = date(2026, 2, 1)
 def warehouse_copy(spark: SparkSession, history: Star, *only: Schema) -> Warehouse:
     """A new warehouse that holds ``history``, or some of its tables."""
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
-    import_history(warehouse, history, *only)
-    warehouse.create_tables()
+    import_history(warehouse, history, *only or STAR)
     return warehouse
 
 

@@ -40,8 +40,8 @@ def derive_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product events published for the catalogue listings, decoded from the sink."""
-    sink = _new_sink(spark)
-    publish.publish_listings(Dataset(spark, data_dir).listings, sink)
+    data, sink = Dataset(spark, data_dir), _new_sink(spark)
+    publish.publish_listings(data.listings, sink, scratch_folder(spark, "listings"))
     return read_as_written(sink.read(spark), topics.PRODUCTS)
 
 

@@ -19,7 +19,6 @@ from orderlake.plans.common import SNAPSHOT_DATE, WEEKLY_RUNS
 from orderlake.schemas import DAILY_SALES, MONEY_TOTAL
 from orderlake.sources.database import Database
 from orderlake.sources.dataset import Dataset
-from orderlake.sources.messages import MessageFolder
 from orderlake.sources.scratch import materialize, scratch_folder
 from orderlake.sources.warehouse import Warehouse, daily_sales_table
 from orderlake.streaming.replay import Replay
@@ -63,7 +62,7 @@ def nightly_batch(spark: SparkSession, data_dir: str, run_date: date = SNAPSHOT_
     """The three reports of one nightly run; no rows if the quality gate stops it."""
     table = daily_sales_table(spark, scratch_folder(spark, "aggregate"))
     try:
-        return nightly.run_nightly(Dataset(spark, data_dir), table, run_date).combined()
+        return nightly.run_nightly(Dataset(spark, data_dir), table, run_date).combined
     except QualityError:
         return nightly.REPORTS.empty(spark)
 
@@ -80,7 +79,7 @@ def events_to_dashboard(
         replay.deliver(until=None if run_date == run_dates[-1] else run_date)
         failed_check = None
         try:
-            source = MessageFolder(replay.inbox)
+            source = replay.messages()
             nightly.run_end_to_end(source, warehouse, f"{folder}/exports", run_date, history=data)
         except QualityError as error:
             failed_check = error.check_name

@@ -11,9 +11,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake import schemas, topics
+from orderlake import schemas
 from orderlake.jobs.daily_sales import refresh_days
-from orderlake.operators.decoding import route_topics
 from orderlake.operators.joins import with_customer, with_location, with_product, with_sale_date
 from orderlake.plans.common import added_rows, warehouse_copy
 from orderlake.sources.dataset import Dataset
@@ -85,7 +84,7 @@ def stream_dedupe_orders(spark: SparkSession, data_dir: str, batches: int = BATC
     """Each new order once, at its first valid message."""
     data = Dataset(spark, data_dir)
     job = feeds.DedupeOrders(spark, scratch_folder(spark, "stream"), data.orders)
-    Replay(route_topics(data.messages, topics.ORDERS), "sent_at").run(job, batches)
+    Replay(data.messages, "sent_at").run(job, batches)
     return job.table.read()
 
 
@@ -107,7 +106,7 @@ def stream_daily_sales(spark: SparkSession, data_dir: str, batches: int = BATCHE
 def stream_sales_velocity(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Orders and revenue per category over a sliding 24 hours of load time."""
     data = Dataset(spark, data_dir)
-    job = sales.SalesVelocity(spark, scratch_folder(spark, "stream"), data.products)
+    job = sales.SalesVelocity(spark, scratch_folder(spark, "stream"), data)
     Replay(data.orders.select(job.columns), "ingested_at").run(job, batches)
     return job.table.read().select(sales.SALES_VELOCITY.columns)
 
@@ -115,8 +114,7 @@ def stream_sales_velocity(spark: SparkSession, data_dir: str, batches: int = BAT
 def stream_delivery_state(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Each order's current delivery status."""
     job = deliveries.DeliveryState(spark, scratch_folder(spark, "stream"))
-    updates = route_topics(Dataset(spark, data_dir).messages, topics.DELIVERIES)
-    Replay(updates, "sent_at").run(job, batches)
+    Replay(Dataset(spark, data_dir).messages, "sent_at").run(job, batches)
     return job.table.read().select(deliveries.DELIVERY_STATES.columns)
 
 
@@ -132,6 +130,5 @@ def stream_customer_sessions(
 ) -> DataFrame:
     """Each customer's shopping sessions, which end after 30 quiet minutes."""
     job = sessions.CustomerSessions(spark, scratch_folder(spark, "stream"))
-    orders = route_topics(Dataset(spark, data_dir).messages, topics.ORDERS)
-    Replay(orders, "sent_at").run(job, batches)
+    Replay(Dataset(spark, data_dir).messages, "sent_at").run(job, batches)
     return job.table.read().select(sessions.SESSIONS.columns)

@@ -32,6 +32,10 @@ class Schema:
         """The same table with more columns."""
         return Schema(self.name, self.key, **self.types, **types)
 
+    def part(self, name: str, key: str, *columns: str) -> Schema:
+        """Another table, with some of these columns."""
+        return Schema(name, [key], **{column: self.types[column] for column in (key, *columns)})
+
     def conform(self, rows: DataFrame, *also: str) -> DataFrame:
         """Select the declared columns with their declared types, followed by ``also``."""
         casts = [f"CAST(`{column}` AS {kind}) AS `{column}`" for column, kind in self.types.items()]
@@ -122,6 +126,32 @@ ORDERS = Schema(
     ingested_at=TIME,
 )
 
+CUSTOMER_KEYS = CUSTOMERS.part("customer_keys", "customer_uuid", "customer_id")
+PRODUCT_KEYS = PRODUCTS.part("product_keys", "product_uuid", "product_id")
+ORDER_KEYS = ORDERS.part("order_keys", "order_uuid", "order_id")
+
+# What live sales figures need of an order. ``location_id`` is null unless it found its location.
+LOADED_ORDERS = ORDERS.plus(region="string").part(
+    "loaded_orders",
+    "order_id",
+    "product_id",
+    "time_id",
+    "location_id",
+    "region",
+    "final_amount",
+    "profit",
+    "order_status",
+    "is_returned",
+    "ingested_at",
+)
+
+FAULTY_ORDERS = Schema(
+    "quarantined_orders", ORDERS.key, **ORDERS.types, failed_check="string", quarantined_at=TIME
+)
+
+# The star schema, each table after those that it refers to.
+STAR = (CUSTOMERS, PRODUCTS, CALENDAR, LOCATIONS, ORDERS)
+
 DAILY_SALES = Schema(
     "agg_daily_sales",
     ["sale_date", "category", "region"],

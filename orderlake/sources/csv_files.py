@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderlake.operators.skew import broadcast_if_small
+from orderlake.sources.scratch import materialize
+
 # Text may hold line breaks, so a file cannot be split for reading; this keeps each one small.
 ROWS_PER_FILE = 500_000
 
@@ -43,7 +46,10 @@ def read_extract(
     return reader.csv(path, schema=schema)
 
 
-def read_lines(spark: SparkSession, path: str, header: str) -> DataFrame:
-    """The lines of CSV files as ``file_name`` and ``line_text``, less those equal to ``header``."""
-    lines = spark.read.text(path).select("_metadata.file_name", F.col("value").alias("line_text"))
-    return lines.where(F.col("line_text") != header)
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of CSV files as ``file_name`` and ``line_text``, less each file's first."""
+    place = "struct(_metadata.file_block_start, monotonically_increasing_id() AS line) AS place"
+    columns = ["_metadata.file_path", "_metadata.file_name", "value AS line_text", place]
+    lines = materialize(spark.read.text(path).selectExpr(*columns))
+    headers = broadcast_if_small(lines.groupBy("file_path").agg(F.min("place").alias("place")))
+    return lines.join(headers, ["file_path", "place"], "left_anti").select("file_name", "line_text")

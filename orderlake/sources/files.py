@@ -17,10 +17,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def matches(spark: SparkSession, pattern: str) -> set[str]:
-    """The paths that match a glob pattern."""
-    system, location = _locate(spark, pattern)
-    return {status.getPath().toString() for status in system.globStatus(location) or ()}
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path, with its file system."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def create_folder(spark: SparkSession, path: str) -> None:
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
@@ -31,21 +36,25 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def append_parquet(writer: DataFrameWriter, path: str) -> None:
-    """Add a writer's files to a folder, and no others.
+def own_attempt() -> dict[str, int]:
+    """The write option that keeps an append from adding any files but its own.
 
     Hadoop's committer publishes every finished task that it finds under the job's attempt number,
     which is 0 for all Spark jobs. With a number of its own, an append cannot pick up what a killed
     job left behind.
     """
-    attempt = uuid.uuid4().int % 2**31
-    writer.option("mapreduce.job.application.attempt.id", attempt).mode("append").parquet(path)
+    return {"mapreduce.job.application.attempt.id": uuid.uuid4().int % 2**31}
 
 
-def create_file(spark: SparkSession, path: str, content: bytes) -> None:
-    """Create a small file. It is an error if the path exists."""
+def append_parquet(writer: DataFrameWriter, path: str) -> None:
+    """Add a writer's files to a folder, and no others."""
+    writer.options(**own_attempt()).mode("append").parquet(path)
+
+
+def create_file(spark: SparkSession, path: str, content: bytes, update: bool = False) -> None:
+    """Create a small file. It is an error if the path exists, unless it is to be updated."""
     system, location = _locate(spark, path)
-    stream = system.create(location, False)
+    stream = system.create(location, update)
     try:
         stream.write(content)
     finally:
@@ -59,6 +68,11 @@ def create_note(spark: SparkSession, path: str, text: str) -> None:
     rename_note(spark, draft, path)
 
 
+def update_note(spark: SparkSession, path: str, text: str) -> None:
+    """Give a small text file new content. A crash can leave it cut short."""
+    create_file(spark, path, text.encode(), update=True)
+
+
 def rename_note(spark: SparkSession, path: str, new_path: str) -> None:
     system, location = _locate(spark, path)
     if not system.rename(location, _locate(spark, new_path)[1]):

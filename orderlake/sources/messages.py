@@ -13,6 +13,9 @@ from orderlake.functions.times import as_wall_clock
 from orderlake.sources import files
 
 _BROKER_SCHEME = "kafka://"
+# The most that a micro-batch takes unless the options say otherwise. A backlog drains in several.
+BATCH_MESSAGES = 20_000_000
+BATCH_BYTES = 4 << 30
 
 
 def _renamed(names: Mapping[str, str]) -> Column:
@@ -64,7 +67,8 @@ class Broker:
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
         """All four topics as one stream, from the earliest message."""
-        return self.from_records(spark.readStream.load(format="kafka", **self.read_options()))
+        options = {"maxOffsetsPerTrigger": BATCH_MESSAGES} | self.read_options()
+        return self.from_records(spark.readStream.load(format="kafka", **options))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All retained messages, as a batch."""
@@ -86,6 +90,8 @@ class MessageFolder:
     def subscribe(self, spark: SparkSession) -> DataFrame:
         """The folder's files as a stream, oldest first, and new files as they appear."""
         reader = spark.readStream.schema(schemas.MESSAGES.ddl).options(**self.options)
+        if not any(name.lower().endswith("pertrigger") for name in self.options):
+            reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
         return self._standard(reader.parquet(self.path))
 
     def read(self, spark: SparkSession) -> DataFrame:

@@ -11,12 +11,14 @@ A job that finds another writer got in ahead of it stops before it touches a tab
 from __future__ import annotations
 
 import json
+import logging
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderlake.operators.keys import without_keys
@@ -25,11 +27,22 @@ from orderlake.sources import files
 from orderlake.sources.scratch import write_down
 from orderlake.sources.table import Table
 
+log = logging.getLogger(__name__)
+
 
 class ConcurrentChangeError(RuntimeError):
     """Another job changed the tables meanwhile. This one wrote nothing and can be run again."""
 
 
+@dataclass
+class Progress:
+    """How many changes a group of tables has had, each job's last batch, and the jobs' marks."""
+
+    serial: int = 0
+    batches: dict[str, str] = field(default_factory=dict)
+    marks: dict = field(default_factory=dict)
+
+
 @dataclass
 class _Write:
     """What to do to one table, and where its staged rows are."""
@@ -40,63 +53,70 @@ class _Write:
     emptied: list[str | None] = field(default_factory=list)
     path: str = ""
     schema: dict = field(default_factory=dict)
+    rows: int = 0
 
 
 class Change:
     """The writes of one job or micro-batch, at most one per table.
 
     A write marked ``last`` starts when the others are done, so that readers never meet an order
-    before the rows it refers to.
+    before the rows it refers to. ``marks`` are a few JSON values, such as the highest ids in use,
+    that are saved together with the writes. ``serial`` numbers the changes.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, progress: Progress):
+        self.serial, self.marks = progress.serial, progress.marks
         self._spark = spark
         self._folder = folder
-        self._paths: dict[DataFrame, str] = {}
+        self._staged: dict[DataFrame, tuple[str, dict]] = {}
         self._writes: list[tuple[_Write, DataFrame]] = []
 
-    def stage(self, rows: DataFrame) -> DataFrame:
+    def stage(self, rows: DataFrame, **measures: Column) -> DataFrame:
         """Compute ``rows`` now, once. The result can be read until the change is over."""
-        if rows in self._paths:
+        if rows in self._staged and not measures:
             return rows
-        path = f"{self._folder}/{uuid.uuid4().hex}"
-        staged = write_down(rows, path, self._spark)
-        self._paths[staged] = path
+        path, seen = f"{self._folder}/{uuid.uuid4().hex}", Observation()
+        named = [each.alias(name) for name, each in {"rows": F.count("*"), **measures}.items()]
+        staged = write_down(rows.observe(seen, *named), path, self._spark)
+        self._staged[staged] = path, seen.get
         return staged
 
+    def measured(self, staged: DataFrame, name: str = "rows"):
+        """The number of staged rows, or another of the aggregates taken while they were written."""
+        return self._staged[staged][1][name]
+
     def append(self, table: Table, rows: DataFrame, *, last: bool = False) -> None:
+        """Add rows. Their keys must be new to the table, as a recovery skips those it finds."""
         self._writes.append((_Write(table.name, "append", last), rows))
 
     def replace(self, table: Table, rows: DataFrame, *, last: bool = False) -> None:
         """Replace all rows of the table. ``rows`` may be derived from it."""
         self._writes.append((_Write(table.name, "replace", last), rows))
 
-    def replace_partitions(self, table: Table, rows: DataFrame, emptied: Iterable = ()) -> None:
-        """Replace the partitions in ``rows`` and clear those in ``emptied``."""
+    def replace_partitions(self, table: Table, rows: DataFrame, also: Collection = ()) -> None:
+        """Replace the partitions in ``rows``, and empty those of ``also`` that are not in them."""
+        rows = self.stage(rows) if also else rows
+        emptied = set(also) - table.partitions_of(rows) if also else ()
         names = [None if value is None else str(value) for value in emptied]
         self._writes.append((_Write(table.name, "replace_partitions", emptied=names), rows))
 
-    def upsert(self, table: Table, rows: DataFrame, replacing: DataFrame | None = None) -> None:
-        """Put ``rows`` in place of the stored rows with their keys, or of those in ``replacing``.
+    def upsert(self, table: Table, rows: DataFrame) -> None:
+        """Put ``rows``, which are read twice, in place of the stored rows with their keys.
 
-        Only the partitions of these rows are read and written. Both inputs are read twice.
+        Their partitions are rewritten whole, so this is for small aggregates.
         """
         rows = table.schema.conform(rows)
-        filled = table.partitions_of(rows)
-        drained = set() if replacing is None else table.partitions_of(replacing) - filled
-        if not filled and not drained:
-            return
-        outgoing = rows if replacing is None else replacing
-        kept = without_keys(table.read_partitions(filled | drained), outgoing, *table.schema.key)
-        emptied = drained - table.partitions_of(kept) if drained else ()
-        self.replace_partitions(table, kept.unionByName(rows), emptied)
+        if filled := table.partitions_of(rows):
+            kept = without_keys(table.read_partitions(filled), rows, *table.schema.key)
+            self.replace_partitions(table, kept.unionByName(rows))
 
     def stage_writes(self) -> list[_Write]:
         """Stage the rows of every write, side by side. Rows for two tables are staged once."""
         frames = list({rows for _, rows in self._writes})
         staged = dict(zip(frames, in_parallel(self._spark, self.stage, frames)))
         for write, rows in self._writes:
-            write.path, write.schema = self._paths[staged[rows]], rows.schema.jsonValue()
+            write.path, measures = self._staged[staged[rows]]
+            write.schema, write.rows = rows.schema.jsonValue(), measures["rows"]
         return [write for write, _ in self._writes]
 
 
@@ -107,52 +127,52 @@ class Staging:
         self._spark = spark
         self._folder = f"{folder}/staging/{group}"
         self._pending = f"{self._folder}/pending.json"
+        self._progress = f"{self._folder}/progress.json"
         self._tables = {table.name: table for table in tables}
-        self._previous: files.OwnFolder | None = None
+        self._own: files.OwnFolder | None = None
 
     @contextmanager
-    def change(self, name: str) -> Iterator[Change]:
+    def change(self, job: str, batch: str = "") -> Iterator[Change]:
         """Collect writes in the block, then stage and apply them. Read the tables inside it.
 
         If the block raises, or another job has changed the tables since it began, no table is
         touched: ids and first-wins verdicts drawn from the old tables could collide with the new.
         """
         self.recover()
-        applied_before = self._applied()
-        entry = files.OwnFolder(self._spark, self._folder, name)
-        rows = files.OwnFolder(self._spark, entry.path, "rows")
+        before = self.progress()
+        after = Progress(before.serial + 1, before.batches | {job: batch}, before.marks)
+        folder = files.OwnFolder(self._spark, self._folder, job)
         try:
-            change = Change(self._spark, rows.path)
+            change = Change(self._spark, folder.path, after)
             yield change
             writes = change.stage_writes()
-            if files.exists(self._spark, self._pending) or self._applied() - applied_before:
-                raise ConcurrentChangeError(f"another job wrote to the tables during {name}")
+            if files.exists(self._spark, self._pending) or self.progress().serial != before.serial:
+                raise ConcurrentChangeError(f"another job wrote to the tables during {job}")
         except Exception:
-            entry.remove()
+            folder.remove()
             raise
-        note = {"entry": entry.path, "writes": [asdict(write) for write in writes]}
+        self._own = folder
+        note = {"folder": folder.path, "progress": asdict(after), "writes": [*map(asdict, writes)]}
         files.create_note(self._spark, self._pending, json.dumps(note))
-        self._apply(entry.path, writes, again=False)
-        rows.remove()
-        if self._previous:
-            self._previous.remove()
-        self._previous = entry
+        self._apply(note, again=False)
 
     def recover(self) -> None:
         """Finish the change that was interrupted, if there is one."""
         if files.exists(self._spark, self._pending):
-            note = json.loads(files.read_note(self._spark, self._pending))
-            self._apply(note["entry"], [_Write(**write) for write in note["writes"]], again=True)
+            self._apply(json.loads(files.read_note(self._spark, self._pending)), again=True)
 
-    def has_applied(self, name: str) -> bool:
-        """Whether the latest change of this or an earlier run had this name and took effect."""
-        self.recover()
-        return bool(self._applied(name))
+    def progress(self) -> Progress:
+        """Where the last finished change left off."""
+        if not files.exists(self._spark, self._progress):
+            return Progress()
+        return Progress(**json.loads(files.read_note(self._spark, self._progress)))
 
-    def _applied(self, name: str = "*") -> set[str]:
-        return files.matches(self._spark, f"{self._folder}/{name}.*/applied.json")
+    def has_applied(self, job: str, batch: str = "") -> bool:
+        """Whether the job's latest change, in this or an earlier run, was for this batch."""
+        self.recover()
+        return self.progress().batches.get(job) == batch
 
-    def _apply(self, entry: str, writes: list[_Write], again: bool) -> None:
+    def _apply(self, note: dict, again: bool) -> None:
         def apply(write: _Write) -> None:
             table = self._tables[write.table]
             rows = self._spark.read.schema(StructType.fromJson(write.schema)).parquet(write.path)
@@ -162,11 +182,17 @@ class Staging:
                 table.replace_partitions(rows)
                 for value in write.emptied:
                     table.clear_partition(value)
-            elif again:
+            elif write.rows and again:
                 table.append_missing(rows)
-            elif not rows.isEmpty():
+            elif write.rows:
                 table.append(rows)
 
+        writes = [_Write(**write) for write in note["writes"]]
         for last in (False, True):
             in_parallel(self._spark, apply, [write for write in writes if write.last == last])
-        files.rename_note(self._spark, self._pending, f"{entry}/applied.json")
+        files.update_note(self._spark, self._progress, json.dumps(note["progress"]))
+        files.rename_note(self._spark, self._pending, f"{note['folder']}/applied.json")
+        if self._own and self._own.path == note["folder"]:
+            self._own.remove()
+        else:
+            log.warning("completed an earlier run's change; %s is no longer needed", note["folder"])

@@ -81,7 +81,7 @@ class Table:
         return self._scan([folder for folder in folders if first <= folder <= last])
 
     def subscribe(self) -> DataFrame:
-        """The rows as a stream, file by file. Rows that a job rewrites come again."""
+        """The rows as a stream, file by file. Only for a table that no job rewrites."""
         return self.spark.readStream.schema(self.schema.ddl).parquet(self.path)
 
     def data_files(self) -> DataFrame:
@@ -170,5 +170,5 @@ class Table:
         if self.small_partitions:
             return rows.repartition(shuffle_partitions(self.spark), *self.partitions)
         if self.partition_by:
-            return rows.hint("rebalance", *self.partitions, *self.sort_by)
+            return rows.hint("rebalance", *self.partitions)
         return rows

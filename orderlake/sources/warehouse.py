@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlake import schemas
 from orderlake.operators.keys import skip_existing, union_all
 from orderlake.session import in_parallel
 from orderlake.sources.dataset import Star
-from orderlake.sources.staging import Staging
+from orderlake.sources.key_table import KeyTable
+from orderlake.sources.staging import Change, Staging
 from orderlake.sources.table import Table
 
+_ID_COLUMNS = [schema.key[0] for schema in schemas.STAR]
+
 
 def daily_sales_table(spark: SparkSession, folder: str) -> Table:
     """The daily aggregate, with a partition per day so that one day can be replaced."""
@@ -20,9 +27,9 @@ def daily_sales_table(spark: SparkSession, folder: str) -> Table:
 class Warehouse:
     """The tables under one folder.
 
-    Orders are partitioned by the month of their sale date and clustered by day within it. They
-    come up to a month late, so a micro-batch adds files to two partitions rather than thirty,
-    while a query for one day still skips the other months and most of its own.
+    Orders are partitioned by their sale date, so a day is read and rewritten without the others.
+    The load looks UUIDs up in three key tables and never reads the star itself. It also appends to
+    ``loaded_orders``, which nothing rewrites, so that streams see every order exactly once.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -33,54 +40,79 @@ class Warehouse:
         self.calendar = Table(spark, folder, schemas.CALENDAR)
         self.locations = Table(spark, folder, schemas.LOCATIONS)
         self.orders = Table(
-            spark, folder, schemas.ORDERS.plus(sale_month="date"), "sale_month", ["time_id"]
+            spark, folder, schemas.ORDERS.plus(sale_day="date"), "sale_day", ["ingested_at"]
         )
         self.daily_sales = daily_sales_table(spark, folder)
-        self.rejected = Table(spark, folder, schemas.REJECTED_MESSAGES)
-        self.released = Table(spark, folder, schemas.RELEASED_MESSAGES)
+        self.rejected = Table(spark, folder, schemas.REJECTED_MESSAGES, sort_by=["sent_at"])
+        self.released = Table(spark, folder, schemas.RELEASED_MESSAGES, sort_by=["sent_at"])
+        self.faulty_orders = Table(spark, folder, schemas.FAULTY_ORDERS)
+        self.loaded_orders = Table(spark, folder, schemas.LOADED_ORDERS)
+        self.customer_keys = KeyTable(spark, folder, schemas.CUSTOMER_KEYS)
+        self.product_keys = KeyTable(spark, folder, schemas.PRODUCT_KEYS)
+        self.order_keys = KeyTable(spark, folder, schemas.ORDER_KEYS)
 
         self.dimensions = [self.customers, self.products, self.calendar, self.locations]
         self.core_tables = [*self.dimensions, self.orders, self.daily_sales]
-        self.tables = [*self.core_tables, self.rejected, self.released]
+        self.quarantines = [self.rejected, self.released, self.faulty_orders]
+        self.key_tables = [self.customer_keys, self.product_keys, self.order_keys]
+        self.tables = [*self.core_tables, *self.quarantines, *self.key_tables, self.loaded_orders]
         self.staging = Staging(spark, folder, "warehouse", self.tables)
-        self._last_ids = {table.schema.key[0]: 0 for table in [*self.dimensions, self.orders]}
 
     def exists(self) -> bool:
         return all(table.exists() for table in self.tables)
 
     def create_tables(self) -> None:
         """Create the tables that are absent, with their declared columns and types."""
-        in_parallel(self.spark, Table.create, self.tables)
+        self.staging.recover()
+        if self.orders.exists() and not self.order_keys.exists():
+            raise ValueError(f"{self.folder} has no key tables; import it into a new warehouse")
+        for tables in (self.key_tables, self.tables):
+            in_parallel(self.spark, lambda table: table.create(), tables)
 
     def star(self) -> Star:
         by_name = {table.name: table for table in self.tables}
         return Star(lambda schema: by_name[schema.name].read())
 
-    def quarantined(self) -> DataFrame:
-        """The rejected messages that no retry has released."""
-        return skip_existing(self.rejected.read(), self.released.read(), *schemas.MESSAGES.key)
+    def quarantined(self, only: Column | str = "true") -> DataFrame:
+        """The rejected messages that were not released, or ``only`` those sent at some times."""
+        rejected, released = (table.read().where(only) for table in (self.rejected, self.released))
+        return skip_existing(rejected, released, *schemas.MESSAGES.key)
 
-    def last_ids(self) -> dict[str, int]:
-        """The highest value in use for each id column, or 0.
+    @staticmethod
+    def last_id(change: Change, column: str) -> int:
+        """The highest value in use for an id column, or 0. It is a mark, so no table is read."""
+        return change.marks.get(f"last_{column}", 0)
+
+    def take_ids(self, change: Change, rows: DataFrame) -> DataFrame:
+        """Stage ``rows``, and mark every id that they hold as used.
 
         Ids that only orders mention count too: if a new row took such a dangling id, it would
-        adopt orders that are not its own. Each call asks only for ids above the last answer, so
-        in a running stream Parquet's statistics skip all older files.
+        adopt orders that are not its own.
         """
-        known = self._last_ids.items()
-        self._last_ids = (
-            union_all(table.read() for table in [*self.dimensions, self.orders])
-            .where(" OR ".join(f"{column} > {last}" for column, last in known))
-            .selectExpr(*[f"greatest(max({column}), {last}) AS {column}" for column, last in known])
-            .first()
-            .asDict()
-        )
-        return self._last_ids
+        columns = [column for column in _ID_COLUMNS if column in rows.columns]
+        staged = change.stage(rows, **{column: F.max(column) for column in columns})
+        for column in columns:
+            highest = change.measured(staged, column) or 0
+            change.marks[f"last_{column}"] = max(self.last_id(change, column), highest)
+        return staged
+
+    @staticmethod
+    def revise_days(change: Change, days: Iterable[date]) -> None:
+        """Note that ``change`` alters what stored orders add to these days of the aggregate."""
+        revisions = change.marks.setdefault("revised_days", {})
+        revisions |= {day.isoformat(): change.serial for day in days}
+
+    def revised_days(self, since: int) -> tuple[set[date], int]:
+        """The days revised after the change with this serial, and the serial of the latest."""
+        progress = self.staging.progress()
+        revisions = progress.marks.get("revised_days", {})
+        days = {date.fromisoformat(day) for day, serial in revisions.items() if serial > since}
+        return days, progress.serial
 
     def register(self, database: str) -> None:
         """Declare the tables in the session's catalog, for SQL. Repeat it to see new partitions."""
         self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [database])
-        for table in self.tables:
+        for table in [*self.core_tables, *self.quarantines]:
             name = f"{database}.{table.name}"
             layout = f"PARTITIONED BY ({table.partition_by})" if table.partition_by else ""
             self.spark.sql(

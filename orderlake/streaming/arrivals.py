@@ -17,18 +17,21 @@ def with_batch_time(stream: DataFrame) -> DataFrame:
     return stream.withColumn(BATCH_TIME, F.current_timestamp())
 
 
-def first_orders(messages: DataFrame, *fields: str) -> DataFrame:
+def first_orders(messages: DataFrame, *fields: str, known: DataFrame | None = None) -> DataFrame:
     """Each order's first valid message, emitted once, by the micro-batch that brings it.
 
     ``dropDuplicates`` would keep an arbitrary message of that batch. This aggregate keeps the
     first, and an order is new as long as all its messages have one batch time. A batch costs one
-    lookup per order in it, however long the history.
+    lookup per order in it, however long the history. ``known`` is a stream of UUIDs that
+    are entered in the same memory and never emitted.
     """
     first = F.min_by(F.struct(*LOG_ORDER, *fields), F.struct(*LOG_ORDER))
+    is_new = (F.min(BATCH_TIME) == F.max(BATCH_TIME)) & F.every(F.col(BATCH_TIME).isNotNull())
+    orders = with_batch_time(feed(messages, topics.ORDERS))
     return (
-        with_batch_time(feed(messages, topics.ORDERS))
+        (orders if known is None else orders.unionByName(known, allowMissingColumns=True))
         .groupBy("order_uuid")
-        .agg(first.alias("first"), (F.min(BATCH_TIME) == F.max(BATCH_TIME)).alias("is_new"))
+        .agg(first.alias("first"), is_new.alias("is_new"))
         .where("is_new")
         .select("order_uuid", "first.*")
     )

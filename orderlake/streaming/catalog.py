@@ -16,7 +16,4 @@ MESSAGE_JOBS = {
     CustomerSessions.name: lambda spark, folder, star: CustomerSessions(spark, folder),
 }
 
-ORDER_JOBS = {
-    LiveDailySales.name: LiveDailySales,
-    SalesVelocity.name: lambda spark, folder, star: SalesVelocity(spark, folder, star.products),
-}
+ORDER_JOBS = {LiveDailySales.name: LiveDailySales, SalesVelocity.name: SalesVelocity}

@@ -15,6 +15,7 @@ from orderlake.operators.keys import skip_existing, union_all
 from orderlake.schemas import MONEY, TIME, Schema
 from orderlake.sources.staging import Change
 from orderlake.sources.table import Table
+from orderlake.sources.versioned import VersionedTable
 from orderlake.streaming.arrivals import BATCH_TIME, first_orders, with_batch_time
 from orderlake.streaming.job import StreamJob
 
@@ -56,16 +57,16 @@ NEWS_STATUSES = ("SHIPPED", "DELIVERED", "CANCELLED")
 class DeliveryState(StreamJob):
     """Keeps each order's newest delivery update, and when it first shipped and arrived.
 
-    The states are a streaming aggregate without a watermark, so no update is ever too late. In the
-    table, a state stays under the day its order was first heard of. Updates are mostly for recent
-    orders, so a batch rewrites a few recent days.
+    The states are a streaming aggregate without a watermark, so no update is ever too late. A batch
+    appends the states that it changes, under the day that their order was first heard of.
     """
 
     name = "delivery-state"
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = Table(spark, folder, DELIVERY_STATES.plus(first_heard="date"), "first_heard")
-        super().__init__(spark, folder, self.table)
+        schema = DELIVERY_STATES.plus(first_heard="date")
+        self.table = VersionedTable(spark, folder, schema, "first_heard")
+        super().__init__(spark, folder, self.table.log)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         states = (
@@ -81,7 +82,7 @@ class DeliveryState(StreamJob):
         return self.table.schema.conform(states.select("*", "newest.*"))
 
     def process(self, batch: DataFrame, change: Change) -> None:
-        change.upsert(self.table, change.stage(batch))
+        self.table.update(change, batch)
 
 
 class ShippingAlerts(StreamJob):

@@ -11,7 +11,6 @@ from orderlake.functions.times import day_of, moment
 from orderlake.operators.decoding import MALFORMED, route_topics
 from orderlake.operators.keys import skip_existing, union_all
 from orderlake.operators.loading import screen
-from orderlake.operators.skew import rows_matching
 from orderlake.schemas import MESSAGES, MONEY, TIME, Schema
 from orderlake.sources.staging import Change
 from orderlake.sources.table import Table
@@ -32,6 +31,8 @@ NEW_ORDERS = Schema(
     ordered_at=TIME,
 )
 
+_KNOWN_ORDERS = NEW_ORDERS.part("known_orders", "order_uuid")
+
 FEED_HOURS = Schema(
     "feed_hours",
     ["topic", "window_start"],
@@ -44,13 +45,15 @@ FEED_HOURS = Schema(
     max_delay_days="int",
 )
 _TALLIES = ["messages", "malformed", "invalid", "late_orders"]
-# An hour's row for one word of offsets. Each tally is the set of the messages it counts, in bits.
+_WORD = [*FEED_HOURS.key, "partition_no", "word_start"]
+# What a batch saw of one word of offsets in an hour. A tally is the set of its messages, in bits.
 _FEED_WORDS = Schema(
     "feed_words",
-    [*FEED_HOURS.key, "partition_no", "word_start"],
+    [*_WORD, "batch_no"],
     **FEED_HOURS.types,
     partition_no="int",
     word_start="bigint",
+    batch_no="bigint",
     sent_date="date",
 )
 
@@ -85,24 +88,27 @@ class Archive(StreamJob):
 class DedupeOrders(StreamJob):
     """Emits the first valid message of each order that is neither stored nor emitted before.
 
-    What was emitted is remembered in the state store. Of ``stored_orders``, each batch scans the
-    UUID column.
+    UUIDs are remembered in the state store. Those of ``stored_orders`` are entered once, with the
+    job's very first batch, so no later batch reads them.
     """
 
     name = "dedupe-orders"
 
     def __init__(self, spark: SparkSession, folder: str, stored_orders: DataFrame):
         self.table = Table(spark, folder, NEW_ORDERS)
+        self._known = Table(spark, folder, _KNOWN_ORDERS)
         self._stored = stored_orders.select("order_uuid")
-        super().__init__(spark, folder, self.table)
+        super().__init__(spark, folder, self.table, self._known)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return first_orders(stream, "order_status", "final_amount", "ordered_at")
+        if not self._staging.has_applied("seed"):
+            with self._staging.change("seed") as change:
+                change.replace(self._known, self._stored)
+        fields = "order_status", "final_amount", "ordered_at"
+        return first_orders(stream, *fields, known=self._known.subscribe())
 
     def process(self, batch: DataFrame, change: Change) -> None:
-        orders = change.stage(batch)
-        stored = rows_matching(self._stored, orders, "order_uuid", orders.count())
-        change.append(self.table, skip_existing(orders, stored, "order_uuid"))
+        change.append(self.table, batch)
 
 
 class FeedMonitor(StreamJob):
@@ -129,6 +135,7 @@ class FeedMonitor(StreamJob):
             "window_start": F.window("sent_at", "1 hour").start,
             "sent_date": day_of("sent_at"),
             "word_start": word_start(),
+            "batch_no": F.lit(None),
             "messages": offset_bit(),
             "malformed": F.when(reason == MALFORMED, offset_bit()),
             "invalid": F.when(reason != MALFORMED, offset_bit()),
@@ -138,7 +145,7 @@ class FeedMonitor(StreamJob):
         return _FEED_WORDS.conform(screen(stream, topics.ALL).withColumns(columns))
 
     def process(self, batch: DataFrame, change: Change) -> None:
-        words = change.stage(_merged(batch))
+        words = change.stage(_merged(batch).withColumn("batch_no", F.lit(change.serial)))
         first, last = words.agg(F.min("window_start"), F.max("window_start")).first()
         if first is None:
             return
@@ -156,7 +163,7 @@ class FeedMonitor(StreamJob):
 
 
 def _merged(words: DataFrame) -> DataFrame:
-    return words.groupBy(*_FEED_WORDS.key, "sent_date").agg(
+    return words.groupBy(*_WORD, "sent_date").agg(
         *[F.bit_or(name).alias(name) for name in _TALLIES],
         F.max("max_delay_days").alias("max_delay_days"),
     )

@@ -49,7 +49,8 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start where the last run stopped: a batch ``every`` interval, or else until drained."""
-        in_parallel(self.spark, Table.create, self._tables)
+        self._staging.recover()
+        in_parallel(self.spark, lambda table: table.create(), self._tables)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         with default_settings(self.spark, _SETTINGS):
             return (
@@ -68,10 +69,10 @@ class StreamJob(ABC):
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Batch ids start over with a new checkpoint; the query id tells the two runs apart.
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        name = f"{self.name}-{query_id}-{batch_id}"
-        if self._staging.has_applied(name):
+        identity = f"{query_id}-{batch_id}"
+        if self._staging.has_applied(self.name, identity):
             # Spark moves on only once the batch is computed, as that is what saves its state.
             batch.write.format("noop").mode("overwrite").save()
             return
-        with self._staging.change(name) as change:
+        with self._staging.change(self.name, identity) as change:
             self.process(batch, change)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import sys
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.times import moment
+from orderlake.sources.messages import MessageFolder
 from orderlake.sources.scratch import scratch_folder
 from orderlake.streaming.job import StreamJob
 
@@ -29,6 +31,10 @@ class Replay:
     def stream(self) -> DataFrame:
         return self._rows.sparkSession.readStream.schema(self._rows.schema).parquet(self.inbox)
 
+    def messages(self) -> MessageFolder:
+        """The inbox as a source. A delivery's files are in no order, so it stays one batch."""
+        return MessageFolder(self.inbox, options={"maxBytesPerTrigger": str(sys.maxsize)})
+
     def deliver(self, until: date | None = None) -> None:
         """Deliver the rows from the last delivery up to just before ``until``, or all the rest."""
         due = self._clock >= moment(self._delivered_until)

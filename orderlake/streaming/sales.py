@@ -1,4 +1,4 @@
-"""Sales figures kept current from the stream of loaded orders."""
+"""Sales figures kept current from the stream of loaded orders. An order counts as it was loaded."""
 
 from __future__ import annotations
 
@@ -7,13 +7,19 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.analytics.sales import daily_totals
 from orderlake.functions.money import sum_or_zero
-from orderlake.functions.times import month_of
+from orderlake.functions.times import is_on, month_of
 from orderlake.jobs.daily_sales import stamped
+from orderlake.operators.joins import with_location, with_product, with_sale_date
 from orderlake.operators.keys import union_all
-from orderlake.operators.skew import can_broadcast, rows_matching, stream_lookup
-from orderlake.operators.totals import TOTAL_TYPES, TOTALLED_COLUMNS, roll_up, with_average
+from orderlake.operators.skew import rows_for
+from orderlake.operators.totals import (
+    TOTAL_TYPES,
+    TOTALLED_COLUMNS,
+    order_totals,
+    roll_up,
+    with_average,
+)
 from orderlake.schemas import DAILY_SALES, MONEY_TOTAL, TIME, Schema
 from orderlake.sources.dataset import Star
 from orderlake.sources.staging import Change
@@ -47,7 +53,8 @@ class LiveDailySales(StreamJob):
     """Adds each batch of orders to the daily aggregate, under their own days however late.
 
     Earlier orders are never read again, and only the days in the batch are rewritten. The
-    dimensions are looked up anew for every batch, as each new order brings a new location.
+    dimensions are looked up anew for every batch, within its range of ids. Orders that come with
+    their ``region``, as the warehouse's ``loaded_orders`` do, need no location.
     """
 
     name = "daily-sales"
@@ -60,56 +67,72 @@ class LiveDailySales(StreamJob):
         super().__init__(spark, folder, self.table, self._totals)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select(self.columns)
+        located = stream.where("location_id IS NOT NULL")
+        return located.select(*self.columns, *{"region"}.intersection(stream.columns))
 
     def process(self, batch: DataFrame, change: Change) -> None:
-        batch = change.stage(batch)
-        size, star = batch.count(), self._dimensions.afresh().replacing(orders=batch)
-        if can_broadcast(size):
-            star = star.replacing(
-                products=rows_matching(star.products, batch, "product_id", size),
-                locations=rows_matching(star.locations, batch, "location_id", size),
-            )
-        added = change.stage(daily_totals(star))
+        added = change.stage(self._batch_totals(change.stage(batch), change))
         days = self.table.partitions_of(added)
         months = self._totals.read_partitions({day.replace(day=1) for day in days})
         totals = roll_up(union_all([added, months]), *DAILY_SALES.key)
         totals = change.stage(totals.withColumn("sale_month", month_of("sale_date")))
         change.replace_partitions(self._totals, totals)
-        touched = with_average(totals.where(F.col("sale_date").isin(days)))
+        touched = with_average(totals.where(is_on("sale_date", days)))
         change.replace_partitions(self.table, stamped(touched, datetime.now()))
 
+    def _batch_totals(self, orders: DataFrame, change: Change) -> DataFrame:
+        star = self._dimensions.afresh()
+        if "region" not in orders.columns:
+            locations = rows_for(star.locations, orders, "location_id")
+            orders = with_location(orders, locations, "region")
+        dated = with_sale_date(orders, star.calendar)
+        per_product = change.stage(order_totals(dated, "sale_date", "region", "product_id"))
+        return roll_up(_with_category(per_product, star), *DAILY_SALES.key)
+
 
 class SalesVelocity(StreamJob):
     """Orders and revenue per category in 24-hour windows of load time, one every six hours.
 
-    Open windows are written too, and updated. The state gains only four rows a day per category,
-    so there is no watermark, and no order is ever too late. ``products`` is static: orders of a
-    product count from the first start after it was added.
+    A batch is summed per six hours and product, and only then looked up and added to the stored
+    windows. Open windows are written too. There is no watermark, so no order is ever too late.
     """
 
     name = "sales-velocity"
-    columns = ["order_id", "product_id", "final_amount", "order_status", "ingested_at"]
+    columns = ["product_id", "final_amount", "order_status", "ingested_at"]
 
-    def __init__(self, spark: SparkSession, folder: str, products: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, dimensions: Star):
         schema = SALES_VELOCITY.plus(start_month="date")
         self.table = Table(spark, folder, schema, "start_month", small_partitions=True)
-        self._categories = products.select("product_id", "category")
+        self._dimensions = dimensions
         super().__init__(spark, folder, self.table)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        timed = stream.select(self.columns).where("ingested_at IS NOT NULL")
-        return (
-            stream_lookup(timed, self._categories, "product_id", spread_by="order_id")
-            .groupBy(F.window("ingested_at", "24 hours", "6 hours"), "category")
-            .agg(
-                F.count("*").alias("total_orders"),
-                sum_or_zero("final_amount").alias("total_revenue"),
-                F.count_if(F.col("order_status") == "CANCELLED").alias("cancelled_orders"),
-            )
+        return stream.where("ingested_at IS NOT NULL").select(
+            F.window("ingested_at", "6 hours").start.alias("slot"),
+            "product_id",
+            F.lit(1).alias("total_orders"),
+            F.col("final_amount").alias("total_revenue"),
+            F.expr("int(order_status <=> 'CANCELLED') AS cancelled_orders"),
         )
 
     def process(self, batch: DataFrame, change: Change) -> None:
-        start = F.col("window.start")
-        windows = batch.withColumns({"window_start": start, "start_month": month_of(start)})
-        change.upsert(self.table, change.stage(windows))
+        per_product = change.stage(_velocity(batch, "slot", "product_id"))
+        described = _with_category(per_product, self._dimensions.afresh())
+        slots = _velocity(described, "slot", "category")
+        windows = slots.withColumn("window_start", F.window("slot", "24 hours", "6 hours").start)
+        added = change.stage(windows.withColumn("start_month", month_of("window_start")))
+        stored = self.table.read_partitions(self.table.partitions_of(added))
+        totals = _velocity(union_all([added, stored]), *SALES_VELOCITY.key, "start_month")
+        change.replace_partitions(self.table, totals)
+
+
+def _with_category(totals: DataFrame, star: Star) -> DataFrame:
+    return with_product(totals, rows_for(star.products, totals, "product_id"), "category")
+
+
+def _velocity(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(
+        F.sum("total_orders").alias("total_orders"),
+        sum_or_zero("total_revenue").alias("total_revenue"),
+        F.sum("cancelled_orders").alias("cancelled_orders"),
+    )

@@ -9,16 +9,16 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.money import sum_or_zero
 from orderlake.functions.times import day_of, moment, stretch_of
-from orderlake.operators.keys import union_all
+from orderlake.operators.keys import skip_existing, union_all
 from orderlake.schemas import MONEY_TOTAL, TIME, Schema
 from orderlake.sources.staging import Change
-from orderlake.sources.table import Table
+from orderlake.sources.versioned import VersionedTable
 from orderlake.streaming.arrivals import first_orders
 from orderlake.streaming.job import StreamJob
 
 SESSIONS = Schema(
     "customer_sessions",
-    ["customer_uuid", "session_start"],
+    ["customer_uuid", "session_start", "session_end"],
     customer_uuid="string",
     session_start=TIME,
     session_end=TIME,
@@ -56,15 +56,16 @@ class CustomerSessions(StreamJob):
     """Keeps every session, open ones too, counting each order at its first message.
 
     Spark's streaming ``session_window`` emits a session only once it has closed, which for a busy
-    trade account is never. Here each batch is merged with the stored sessions it can touch.
+    trade account is never. Here each batch is merged with the stored sessions it can touch, and
+    only those that it changes are written.
     """
 
     name = "customer-sessions"
 
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = timedelta(minutes=30)):
-        self.table = Table(spark, folder, SESSIONS.plus(end_date="date"), "end_date")
+        self.table = VersionedTable(spark, folder, SESSIONS.plus(end_date="date"), "end_date")
         self._gap = gap
-        super().__init__(spark, folder, self.table)
+        super().__init__(spark, folder, self.table.log)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return first_orders(stream, "customer_uuid", "final_amount").selectExpr(
@@ -76,12 +77,15 @@ class CustomerSessions(StreamJob):
         )
 
     def process(self, batch: DataFrame, change: Change) -> None:
-        singles = change.stage(batch)
-        earliest = singles.agg(F.min("session_start")).first()[0]
+        singles = change.stage(batch, earliest=F.min("session_start"))
+        earliest = change.measured(singles, "earliest")
         if earliest is None:
             return
         reach = earliest - self._gap
-        touched = self.table.read_since(reach.date()).where(F.col("session_end") >= moment(reach))
+        recent = self.table.read_since(reach.date()).where(F.col("session_end") >= moment(reach))
+        buyers = singles.select("customer_uuid").distinct()
+        touched = change.stage(recent.join(buyers, "customer_uuid", "left_semi"))
         sessions = merge_sessions(union_all([singles, touched]), self._gap)
         sessions = change.stage(sessions.withColumn("end_date", day_of("session_end")))
-        change.upsert(self.table, sessions, replacing=touched)
+        grown = skip_existing(sessions, touched, *SESSIONS.key, "total_orders")
+        self.table.update(change, grown, removed=skip_existing(touched, sessions, *SESSIONS.key))

@@ -5,9 +5,13 @@ from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
 
+import pytest
+from pyspark.sql import functions as F
+
 from orderlake import schemas
 from orderlake.jobs import extracts
-from orderlake.sources.csv_files import read_extract, write_extract
+from orderlake.session import default_settings
+from orderlake.sources.csv_files import read_extract, read_lines, write_extract
 from tests import shop
 from tests.compare import by_key, values
 
@@ -55,6 +59,28 @@ def test_every_value_survives_the_bundle_and_a_rerun_replaces_it(spark, tmp_path
     assert values(manifest) == [("Orders", 0, None)]
 
 
+def test_a_dataset_that_fails_leaves_the_last_bundle_and_manifest_whole(spark, tmp_path):
+    def contents() -> dict:
+        return {path: path.read_bytes() for path in tmp_path.rglob("*") if path.is_file()}
+
+    rows = awkward_rows(spark)
+    extracts.export_bundle({"Orders": rows, "Customers": rows}, str(tmp_path))
+    before = contents()
+    broken = rows.repartition(2).withColumn("number", F.raise_error("disk full").cast("int"))
+    with pytest.raises(Exception, match="disk full"):
+        extracts.export_bundle({"Orders": broken, "Customers": rows.limit(2)}, str(tmp_path))
+    assert contents() == before
+
+
+def test_only_the_first_line_of_each_file_is_taken_for_its_header(spark, tmp_path):
+    lines = [HEADER, *(f"line {number}" for number in range(100)), HEADER, HEADER]
+    for name in "ab":
+        (tmp_path / name).write_text("\n".join(lines))
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        found = read_lines(spark, str(tmp_path))
+    assert values(found) == sorted((name, line) for name in "ab" for line in lines[1:])
+
+
 def test_other_tools_can_read_an_extract(spark, tmp_path):
     path = write_extract(awkward_rows(spark).coalesce(1), str(tmp_path), "Orders")
     [file] = Path(path).glob("*.csv")

@@ -98,7 +98,7 @@ def test_orders_load_as_sent_under_their_own_date(loaded):
 
 
 def test_stored_orders_never_change(spark, loaded):
-    stored = loaded.orders.read().where("order_id <= 6").drop("sale_month")
+    stored = loaded.orders.read().where("order_id <= 6").drop("sale_day")
     assert values(stored) == values(shop.star(spark, STORED).orders)
 
 
@@ -177,3 +177,10 @@ def test_the_tables_can_be_queried_in_sql(spark, loaded):
     loaded.register("shop")
     statuses = spark.sql("SELECT order_status FROM shop.fact_orders WHERE order_uuid = 'o4'")
     assert values(statuses) == [("PLACED",)]
+
+
+def test_a_folder_of_orders_without_key_tables_is_refused(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.orders.create()
+    with pytest.raises(ValueError, match="no key tables"):
+        setup.ready(warehouse)

@@ -4,25 +4,42 @@ import io
 import re
 from contextlib import redirect_stdout
 from datetime import datetime
+from threading import Lock
 
 import pytest
 from pyspark.sql import functions as F
 
-from orderlake import topics
+from orderlake import schemas, topics
 from orderlake.analytics import sales
 from orderlake.analytics.quality import check_orders
+from orderlake.jobs import daily_sales
 from orderlake.models.unusual_orders import unusual_order_scores
+from orderlake.operators import skew
 from orderlake.operators.decoding import feed
 from orderlake.operators.joins import filter_days
 from orderlake.plans import audits, insights, reports
 from orderlake.session import default_settings
+from orderlake.sources import staging
 from orderlake.sources.dataset import Dataset
 from orderlake.sources.scratch import materialize
+from orderlake.sources.warehouse import Warehouse
+from orderlake.streaming.ingest import Ingest
+from orderlake.streaming.sales import LiveDailySales, SalesVelocity
 from tests import shop
 
 # The JVM never compiles a method longer than this, and interprets it instead.
 LONGEST_COMPILED_METHOD = 8000
 
+# Jobs stage from several threads, and a plan is read from standard output.
+STDOUT = Lock()
+# What counts as a hot partition, scaled down to these tables and to eight partitions.
+SMALL_HOT_PARTITIONS = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+}
+
 REPORTS = [
     reports.daily_sales,
     reports.revenue_by_brand,
@@ -42,7 +59,7 @@ REPORTS = [
 
 
 def plan_of(rows, mode: str = "formatted") -> str:
-    with redirect_stdout(io.StringIO()) as text:
+    with STDOUT, redirect_stdout(io.StringIO()) as text:
         rows.explain(mode)
     return text.getvalue()
 
@@ -72,14 +89,7 @@ def test_a_key_with_a_third_of_the_orders_is_split(
     data = Dataset(spark, data_dir)
     hot = {key: F.expr(f"IF(order_id % 3 = 0, 1, {key})") for key in ("customer_id", "product_id")}
     star = data.replacing(orders=materialize(data.orders.withColumns(hot).repartition(8)))
-    # What counts as a hot partition, scaled down to these tables and to eight partitions.
-    thresholds = {
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
-    }
-    with default_settings(spark, thresholds):
+    with default_settings(spark, SMALL_HOT_PARTITIONS):
         rows = report(star)
         rows.collect()
     assert plan_of(rows, "simple").count("Join(skew=true)") >= hot_joins
@@ -100,7 +110,7 @@ def test_one_day_is_read_from_one_partition(spark, tmp_path):
     orders = [shop.order(1), shop.order(2, ordered_at=datetime(2026, 3, 1))]
     star = filter_days(shop.warehouse(spark, tmp_path, orders=orders).star(), [shop.DAY])
     plan = plan_of(sales.daily_sales(star))
-    assert re.search(r"PartitionFilters: .*sale_month#\d+ = 2026-04-01", plan)
+    assert re.search(r"PartitionFilters: .*sale_day#\d+ = 2026-04-04", plan)
     assert f"EqualTo(time_id,{shop.time_id(shop.DAY)})" in plan
 
 
@@ -122,3 +132,77 @@ def test_a_feed_parses_each_value_once_in_code_that_the_jvm_compiles(spark, data
     assert f"EqualTo(topic,{topic.name})" in plan
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(events, "codegen"))
     assert max(map(int, sizes)) < LONGEST_COMPILED_METHOD
+
+
+@pytest.fixture
+def staged_plans(monkeypatch, large_tables) -> list[str]:
+    """The executed plan of everything that jobs stage, with every batch too large to broadcast."""
+    plans, write_down = [], staging.write_down
+
+    def record(rows, path, spark):
+        staged = write_down(rows, path, spark)
+        rows.collect()
+        plans.append(plan_of(rows, "simple").partition("== Initial Plan ==")[0])
+        return staged
+
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", -1)
+    monkeypatch.setattr(staging, "write_down", record)
+    return plans
+
+
+@pytest.fixture
+def whole_paths(spark):
+    with default_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        yield
+
+
+def test_a_restarted_ingest_shuffles_no_stored_table_and_scans_no_ids(
+    spark, tmp_path, whole_paths, staged_plans
+):
+    folder, log = shop.warehouse(spark, tmp_path / "shop").folder, shop.Log()
+    log.customer("c3")
+    log.order("a", customer_uuid="c3")
+    staged_plans.clear()
+    Ingest(Warehouse(spark, folder)).drain(shop.Inbox(spark, tmp_path).deliver(log.rows))
+
+    scanned = set(re.findall(rf"{folder}/(\w+)", "".join(staged_plans)))
+    keys = {"customer_keys", "product_keys", "order_keys"}
+    assert scanned == keys | {"dim_time", "rejected_messages", "staging"}
+    for plan in (plan for plan in staged_plans if "_keys]" in plan):
+        above_the_scan, scan = re.split(r"FileScan parquet spark_catalog", plan)
+        assert "Exchange" not in above_the_scan and "Bucketed: true" in scan
+
+
+def test_a_customer_with_a_third_of_a_micro_batch_is_split(spark, tmp_path, staged_plans):
+    warehouse, log = shop.warehouse(spark, tmp_path / "shop"), shop.Log()
+    for number in range(9000):
+        log.order(f"o{number}", customer_uuid=f"c{number}" if number % 3 else "c1")
+    with default_settings(spark, SMALL_HOT_PARTITIONS):
+        Ingest(warehouse).drain(shop.Inbox(spark, tmp_path).deliver(log.rows))
+    assert "Join(skew=true) [customer_uuid" in "".join(staged_plans)
+
+
+@pytest.mark.parametrize(
+    "make, keys", [(LiveDailySales, ["location_id", "product_id"]), (SalesVelocity, ["product_id"])]
+)
+def test_live_sales_read_only_the_ids_of_their_batch_and_copy_no_dimension(
+    spark, tmp_path, whole_paths, staged_plans, make, keys
+):
+    star = shop.warehouse(spark, tmp_path / "shop").star()
+    inbox = shop.Inbox(spark, tmp_path, schemas.ORDERS)
+    staged_plans.clear()
+    batch = inbox.deliver([shop.order(1, product_id=2, location_id=2)])
+    make(spark, str(tmp_path), star).drain(batch)
+    plans = "".join(staged_plans)
+    assert all(f"GreaterThanOrEqual({key},2), LessThanOrEqual({key},2)" in plans for key in keys)
+    assert "Generate" not in plans
+
+
+def test_a_catch_up_pushes_down_how_far_the_last_one_got(spark, tmp_path):
+    warehouse = shop.warehouse(spark, tmp_path)
+    daily_sales.catch_up(warehouse, datetime(2026, 4, 5))
+    plan = plan_of(daily_sales.unseen_orders(warehouse.star(), warehouse.daily_sales))
+    scans = [scan for scan in plan.split("\n\n") if "fact_orders]" in scan]
+    unpruned = [scan for scan in scans if not re.search("PartitionFilters: .*sale_day", scan)]
+    assert unpruned
+    assert all("GreaterThanOrEqual(ingested_at,2026-04-05T00:00)" in scan for scan in unpruned)

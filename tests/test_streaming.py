@@ -11,7 +11,9 @@ from orderlake import schemas, topics
 from orderlake.analytics import sales
 from orderlake.jobs.load import load_backlog
 from orderlake.operators.joins import with_customer, with_location
+from orderlake.sources import messages
 from orderlake.sources.warehouse import Warehouse
+from orderlake.streaming.catalog import MESSAGE_JOBS, ORDER_JOBS
 from orderlake.streaming.deliveries import DeliveryState, ShippingAlerts
 from orderlake.streaming.feeds import Archive, DedupeOrders, FeedMonitor
 from orderlake.streaming.ingest import Ingest
@@ -22,6 +24,7 @@ from tests import shop
 from tests.compare import by_key, data_files, values
 
 TICK = timedelta(microseconds=1)
+NOT_INGESTED = {schemas.CALENDAR.name, schemas.DAILY_SALES.name, schemas.FAULTY_ORDERS.name}
 
 
 def at(hours: float) -> datetime:
@@ -108,6 +111,97 @@ def test_a_continuous_ingest_takes_messages_as_they_come(spark, tmp_path, log, i
     assert linked_orders(warehouse)["a"][0] == "c3"
 
 
+def test_an_order_that_overtook_its_customer_loads_when_the_customer_arrives(
+    spark, tmp_path, log, inbox
+):
+    warehouse = shop.warehouse(spark, tmp_path / "stream")
+    log.order("overtook", at(2), customer_uuid="c3")
+    too_early = log.order("too early", at(0.5), customer_uuid="c3")
+    Ingest(warehouse).drain(inbox.deliver(log.rows))
+    log.customer("c3", at(1))
+    log.repeat(too_early)
+    log.order("overtook", at(3), final_amount=1)
+    Ingest(warehouse).drain(inbox.deliver(log.rows))
+
+    in_order = shop.warehouse(spark, tmp_path / "batch")
+    load_backlog(in_order, log.frame(spark), shop.NOON, in_log_order=True)
+    assert linked_orders(warehouse) == linked_orders(in_order)
+    assert linked_orders(warehouse)["overtook"] == ("c3", "FREE", "Oslo", 10)
+    assert values(warehouse.quarantined(), "offset_no") == [(too_early,)]
+
+
+def test_a_backlog_drains_in_batches_of_a_default_size(spark, tmp_path, log, inbox, monkeypatch):
+    monkeypatch.setattr(messages, "BATCH_BYTES", 1)
+    for uuid in "ab":
+        log.order(uuid)
+        inbox.deliver(log.rows)
+    job = Archive(spark, str(tmp_path))
+    query = job.start(messages.MessageFolder(f"{tmp_path}/inbox").subscribe(spark))
+    query.awaitTermination()
+    assert job.table.read().count() == 2 and query.lastProgress.batchId >= 1
+
+
+@pytest.mark.parametrize("name", [Ingest.name, *MESSAGE_JOBS, *ORDER_JOBS])
+def test_a_failure_of_each_table_write_in_turn_changes_no_result(spark, tmp_path, log, name):
+    def start(folder: str) -> StreamJob:
+        if name == Ingest.name:
+            return Ingest(Warehouse(spark, f"{tmp_path}/{folder}"))
+        return (MESSAGE_JOBS | ORDER_JOBS)[name](spark, f"{tmp_path}/{folder}", shop.star(spark))
+
+    def result(folder: str):
+        if name == Ingest.name:
+            warehouse = Warehouse(spark, f"{tmp_path}/{folder}")
+            tables = [*warehouse.core_tables, *warehouse.key_tables, warehouse.loaded_orders]
+            sizes = [table.read().count() for table in tables]
+            return linked_orders(warehouse), values(warehouse.quarantined()), sizes
+        return values(start(folder).table.read().drop("computed_at"))
+
+    orders: list[dict] = []
+    inbox = shop.Inbox(spark, tmp_path, schemas.ORDERS if name in ORDER_JOBS else schemas.MESSAGES)
+
+    def next_batch():
+        """A batch that writes to every table. It starts within the hour in which the last ended."""
+        number = len(orders)
+        orders.append(shop.order(number))
+        log.product(f"p{number}")
+        log.customer(f"c{number}", at(0))
+        log.order(f"o{number}", customer_uuid=f"c{number}", product_uuid="p0")
+        log.order(f"overtaking {number}", customer_uuid=f"c{number + 1}", product_uuid="p0")
+        log.delivery("o0", carrier=f"carrier {number}")
+        log.order(f"later {number}", at(50 * (number + 1)), customer_uuid="c0", product_uuid="p0")
+        return inbox.deliver(orders if name in ORDER_JOBS else log.rows)
+
+    start("broken").drain(next_batch())
+    unwritten = {"known_orders"} | (NOT_INGESTED if name == Ingest.name else set())
+    for position, table in enumerate(start("broken")._tables):
+        if table.name not in unwritten:
+            doomed, fail = start("broken"), Mock(side_effect=OSError("power cut"))
+            for write in ("append", "replace", "replace_partitions"):
+                setattr(doomed._tables[position], write, fail)
+            with pytest.raises(StreamingQueryException, match="power cut"):
+                doomed.drain(next_batch())
+            start("broken").drain(inbox.stream())
+    start("broken").drain(next_batch())
+    start("unbroken").drain(inbox.stream())
+    assert result("broken") == result("unbroken")
+
+
+@pytest.mark.parametrize("make", [DeliveryState, CustomerSessions])
+def test_a_batch_of_one_row_rewrites_no_earlier_file(spark, tmp_path, log, inbox, make):
+    job = make(spark, str(tmp_path))
+    for number in range(20):
+        log.order(f"o{number}", customer_uuid=f"c{number}")
+        log.delivery(f"o{number}")
+    job.drain(inbox.deliver(log.rows))
+    earlier = data_files(job.table.log.path)
+
+    log.order("one more")
+    log.delivery("o1", "DELIVERED")
+    job.drain(inbox.deliver(log.rows))
+    assert earlier < data_files(job.table.log.path)
+    assert job.table.read().count() == 20 < job.table.log.read().count() <= 22
+
+
 def test_the_archive_lands_each_message_once_and_unchanged(spark, tmp_path, log, inbox):
     job = Archive(spark, str(tmp_path))
     first = log.order("a")
@@ -138,6 +232,8 @@ def test_an_order_is_emitted_once_however_late_it_is_repeated(spark, tmp_path, l
     log.repeat(first)
     log.order("a", at(24 * 900), final_amount=3)
     log.order("A", final_amount=None)
+    log.order("o2")
+    job = DedupeOrders(spark, str(tmp_path), schemas.ORDERS.empty(spark))
     job.drain(inbox.deliver(log.rows))
     assert by_key(job.table.read(), "order_uuid", "final_amount") == {"a": 1, "A": None}
 
@@ -243,7 +339,7 @@ def test_live_daily_sales_count_late_orders_once_and_spare_other_days(spark, tmp
 
 def test_each_order_lies_in_four_velocity_windows(spark, tmp_path):
     inbox = shop.Inbox(spark, tmp_path, schemas.ORDERS)
-    job = SalesVelocity(spark, str(tmp_path), shop.star(spark).products)
+    job = SalesVelocity(spark, str(tmp_path), shop.star(spark))
     orders = [shop.order(1, ingested_at=at(6), final_amount=None, order_status="CANCELLED")]
     job.drain(inbox.deliver(orders))
     orders += [shop.order(2, ingested_at=at(6) - TICK), shop.order(3, ingested_at=None)]
