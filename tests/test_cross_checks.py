@@ -1,14 +1,18 @@
-"""Every query with an exact answer, against an independent statement of it in DuckDB's SQL."""
+"""Every query's columns, and every exact answer against an independent statement in SQL."""
 
+import tomllib
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
+from pyspark.sql.types import StructType
 
 from orderlake.plans.catalog import all_queries
 from orderlake.plans.cross_checks import SQL_FOLDER, cross_checks
 from tests.compare import assert_matches_sql, values
 
 QUERIES = all_queries()
+COLUMNS = tomllib.loads(Path(__file__).with_name("query_columns.toml").read_text())
 STATEMENTS = cross_checks()
 WITHOUT_IDS = cross_checks(SQL_FOLDER / "without_ids")
 FREE_IDS = {
@@ -20,25 +24,39 @@ FREE_IDS = {
 }
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request, data_root) -> str:
+    """The usual tables, and their copy with nulls and repeats wherever these are allowed."""
+    if not (data_root / request.param).is_dir():
+        pytest.skip(f"{data_root} has no folder {request.param}")
+    return str(data_root / request.param)
+
+
 @pytest.fixture(scope="module")
-def results(request, spark, data_dir):
+def results(request, spark, tables):
     """The selected queries, run side by side, as each spends its time waiting for small jobs."""
     selected = [item for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(max_workers=4)
-    names = [item.callspec.params["name"] for item in selected]
-    yield {name: pool.submit(QUERIES[name], spark, data_dir) for name in names}
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+    yield {name: pool.submit(QUERIES[name], spark, tables) for name in names}
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(results, data_dir, name):
-    assert_matches_sql(results[name].result(), STATEMENTS[name], data_dir)
+def test_query_matches_its_sql(results, tables, name):
+    assert_matches_sql(results[name].result(), STATEMENTS[name], tables)
 
 
 @pytest.mark.parametrize("name", WITHOUT_IDS)
-def test_query_matches_its_sql_and_gives_distinct_ids(results, data_dir, name):
+def test_query_matches_its_sql_and_gives_distinct_ids(results, tables, name):
     rows = results[name].result()
-    assert_matches_sql(rows, WITHOUT_IDS[name], data_dir, ignoring=FREE_IDS[name])
+    assert_matches_sql(rows, WITHOUT_IDS[name], tables, ignoring=FREE_IDS[name])
     for ids in zip(*values(rows, *FREE_IDS[name])):
         assert None not in ids
         assert len(set(ids)) == len(ids)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_has_its_promised_columns_and_types(results, name):
+    promised = StructType.fromDDL(COLUMNS[name])
+    assert results[name].result().dtypes == [(f.name, f.dataType.simpleString()) for f in promised]
