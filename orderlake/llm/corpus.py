@@ -55,7 +55,7 @@ def document_bytes(docs: DataFrame) -> DataFrame:
 
 
 def not_alone(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The rows whose narrow ``keys`` recur. Joining to a written table lets Spark split hot keys."""
+    """The rows whose narrow ``keys`` recur. Spark splits hot keys in a join to a table."""
     shared = settle(rows.groupBy(*keys).count().where("count > 1").select(*keys))
     return rows.join(broadcast_if_small(shared), keys, "left_semi")
 

@@ -134,8 +134,8 @@ def _style_of(element: Element, inherited: _Style) -> _Style | None:
         for rule in attributes["style"].lower().split(";"):
             key, _, value = rule.partition(":")
             rules[key.strip()] = value.partition("!")[0].strip()
-    is_closed = name == "dialog" and "open" not in attributes
-    if name in _NEVER_SHOWN or "hidden" in attributes or is_closed or rules.get("display") == "none":
+    is_hidden = "hidden" in attributes or name == "dialog" and "open" not in attributes
+    if name in _NEVER_SHOWN or is_hidden or rules.get("display") == "none":
         return None
     visibility, spacing = rules.get("visibility"), rules.get("white-space")
     return _Style(

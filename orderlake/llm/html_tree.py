@@ -170,7 +170,7 @@ class _TreeBuilder:
         self._open.append(element)
 
     def _insert(self, node: Element | str) -> None:
-        """Add a node to the innermost open element; stray content of a table goes in front of it."""
+        """Add a node to the innermost open element; a table's stray content goes before it."""
         parent = self._open[-1]
         if parent.name in _TABLE_FRAME and (isinstance(node, str) or node.name not in _TABLE_PARTS):
             self._open[self._find({"table"}, set()) - 1].children.insert(-1, node)
@@ -178,7 +178,7 @@ class _TreeBuilder:
             parent.children.append(node)
 
     def _find(self, names: Set[str], shields: Set[str]) -> int:
-        """The depth of the innermost open element with one of these names; 0 if none is in reach."""
+        """The depth of the innermost open element with such a name; 0 if none is in reach."""
         for at in range(len(self._open) - 1, 0, -1):
             name = self._open[at].name
             if name in names:

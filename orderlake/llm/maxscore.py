@@ -169,8 +169,9 @@ class InvertedIndex:
         return lists[rising][::-1], weights[rising][::-1], bounds[rising].cumsum()[::-1]
 
     def _traverse(self, lists: np.ndarray, weights: np.ndarray, scores: np.ndarray) -> None:
-        for start, end, weight in zip(self._starts[lists], self._starts[lists + 1], weights[:, None]):
-            np.add.at(scores, self._rows[start:end], weight * self._weights[start:end])
+        for number, weight in zip(lists, weights[:, None]):
+            postings = slice(self._starts[number], self._starts[number + 1])
+            np.add.at(scores, self._rows[postings], weight * self._weights[postings])
 
     def _probe(self, lists: np.ndarray, weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """What these terms add to the scores of ``rows``, by binary search in their postings."""

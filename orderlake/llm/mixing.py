@@ -29,8 +29,8 @@ STEPS_PER_TABLE = 8
 class Mixture:
     """A sampling plan, with the tokens that it aims at and expects for each domain.
 
-    ``plan`` has ``doc_id``, ``n_tokens``, ``posterior`` by domain, ``rate`` and ``copies``: the rate
-    rounded up or down at random. Where a target is out of reach, ``expected`` shows by how much.
+    ``plan`` has ``doc_id``, ``n_tokens``, ``posterior`` by domain, ``rate`` and ``copies``, which
+    is the rate rounded at random. Where a target is out of reach, ``expected`` shows by how much.
     """
 
     plan: DataFrame
@@ -60,7 +60,7 @@ def plan_mixture(
     Equal texts get equal rates, and null and repeated ids follow the package's rules.
     """
     if not weights or min(weights.values()) < 0 or max(weights.values()) == 0 or max_rate <= 0:
-        raise ValueError("weights cannot be negative, and one of them and max_rate must be positive")
+        raise ValueError("weights cannot be negative or all zero, and max_rate must be positive")
     model = fit_domains(examples, list(weights))
     members = settle(model.memberships(docs))
     if total_tokens is None:

@@ -76,7 +76,8 @@ def standard_vocabulary() -> byte_bpe.ByteBpe:
 def plan_languages(docs: DataFrame, labels: DataFrame) -> mixing.Mixture:
     """Mix to ``LANGUAGE_WEIGHTS``. Only the ``lang`` of labelled documents is trusted."""
     labelled = docs.join(broadcast_if_small(labels.select("doc_id")), "doc_id", "left_semi")
-    return mixing.plan_mixture(docs, labelled.selectExpr("text", "lang AS domain"), LANGUAGE_WEIGHTS)
+    examples = labelled.selectExpr("text", "lang AS domain")
+    return mixing.plan_mixture(docs, examples, LANGUAGE_WEIGHTS)
 
 
 def line_chunk_dedup(spark: SparkSession, folder: str) -> DataFrame:

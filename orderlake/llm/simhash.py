@@ -3,7 +3,7 @@
 Fingerprints are sorted by population count and cut into tiles. Two tiles are compared with one
 exclusive-or and one bit count, unless their population counts differ by more than the radius.
 
-That alone would take quadratic time, so fingerprints are dealt into lanes first. Two that lie within
+That alone would take quadratic time, so fingerprints are dealt into lanes first. Two within
 radius r agree in one of r + 1 bit fields (Manku et al., "Detecting Near-Duplicates for Web
 Crawling", 2007), and each field picks a lane. No link is lost. An overfull lane is cut into slabs,
 and every two slabs meet in a task of their own.

@@ -29,7 +29,7 @@ class _Finished(NamedTuple):
     first: np.ndarray
     end: np.ndarray
     members: np.ndarray
-    # By member: the group's first slot plus how often the prefix repeats, and the suffix after that.
+    # By member: the group's first slot plus how often the prefix repeats, and what follows.
     tier: np.ndarray
     successor: np.ndarray
 

@@ -17,7 +17,7 @@ from tests.llm.corpora import ODD_TEXTS, documents, odd_ids, prose, stored_texts
 from tests.shop import frame
 
 SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
-AWKWARD_CHARACTERS = " \n\t\r'stlAe1.é\x1c\x85\xa0 　—你"
+AWKWARD_CHARACTERS = " \n\t\r'stlAe1.é—你\x1c\x85\xa0\u2003\u3000"
 
 
 def library_encoder(vocabulary: ByteBpe):

@@ -86,10 +86,11 @@ def test_no_tag_soup_loses_or_doubles_text(parts):
     assert visible_text("".join(parts)).count("x") == parts.count("x")
 
 
-@pytest.mark.parametrize(
-    "unit",
-    ["<div>x", "<b>x</i>", "<ul><li>x", "<table><td>x", "<td colspan=999 rowspan=0>x", "<tr>x", "x<"],
-)
+DEEP = ["<div>x", "<b>x</i>", "<ul><li>x", "<table><td>x"]
+WIDE = ["<td colspan=999 rowspan=0>x", "<tr>x", "x<"]
+
+
+@pytest.mark.parametrize("unit", DEEP + WIDE)
 def test_huge_and_deep_pages_keep_all_their_text(unit):
     started = time.process_time()
     text = visible_text("<table>" + f"{unit} " * 5000)

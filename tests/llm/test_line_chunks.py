@@ -80,7 +80,8 @@ def test_chunks_with_equal_hashes_but_other_bytes_stay(spark):
             return 0
 
     texts = overlapping_texts()
-    assert results(remove_repeated_chunks(documents(spark, texts), Colliding())) == brute_force(texts)
+    found = remove_repeated_chunks(documents(spark, texts), Colliding())
+    assert results(found) == brute_force(texts)
 
 
 def test_a_very_long_text_is_deduplicated_to_its_end(spark):

@@ -17,7 +17,7 @@ STAGES = dict(corpus_pipeline.STAGES)
 
 @pytest.fixture
 def data_dir(spark, data_dir, tmp_path) -> str:
-    """The sample corpus, and near copies made for this test by doubling the blanks of some texts."""
+    """The sample corpus, and near copies made for this test by doubling some texts' blanks."""
     docs, folder = queries.read_table(spark, data_dir, "documents"), f"{tmp_path}/tables"
     spaced = {"doc_id": -1 - F.col("doc_id"), "text": F.expr("replace(text, ' ', '  ')")}
     near_copies = docs.where("doc_id < 20").withColumns(spaced)

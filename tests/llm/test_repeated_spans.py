@@ -33,7 +33,7 @@ def test_suffix_arrays_equal_sorting_the_suffixes(texts):
 
 
 @pytest.mark.parametrize("anchor_bytes", [1, 6, 11, 12])
-def test_every_window_is_in_one_stretch_and_equal_windows_share_an_anchor(monkeypatch, anchor_bytes):
+def test_each_window_is_in_one_stretch_and_equal_ones_share_an_anchor(monkeypatch, anchor_bytes):
     monkeypatch.setattr(anchors, "_BLOCK", 97)
     chance = random.Random(anchor_bytes)
     texts = [bytes(chance.choices(b"ab", [5, 1], k=chance.randint(0, 200))) for _ in range(40)]

@@ -47,7 +47,8 @@ def test_the_hash_is_the_one_that_spark_computes(spark):
 
 
 @pytest.mark.parametrize(
-    "radius, lane_rows, slab_rows", [(3, 10_000, 10_000), (3, 100, 150), (0, 100, 50), (6, 500, 600)]
+    "radius, lane_rows, slab_rows",
+    [(3, 10_000, 10_000), (3, 100, 150), (0, 100, 50), (6, 500, 600)],
 )
 def test_chains_and_crowds_match_brute_force(spark, radius, lane_rows, slab_rows):
     chance, prints = random.Random(radius), [0, 2**64 - 1, 2**63]

@@ -63,14 +63,16 @@ def test_each_block_decodes_from_its_checkpoint_alone(n_ids, max_bits):
     ids = np.random.default_rng(0).integers(n_ids, size=3 * BLOCK_IDS + 1) * 1000
     bits, checkpoints = code.encode(ids)
     assert code.decode(bits, checkpoints, len(ids)).tolist() == ids.tolist()
-    for block, checkpoint in zip(itertools.batched(ids, BLOCK_IDS), checkpoints, strict=True):
+    blocks = np.split(ids, range(BLOCK_IDS, len(ids), BLOCK_IDS))
+    for block, checkpoint in zip(blocks, checkpoints, strict=True):
         # The bytes before the block are wiped on purpose.
         wiped = bytes(int(checkpoint) // 8) + bits[checkpoint // 8 :]
-        assert tuple(code.decode(wiped, [checkpoint], len(block))) == block
+        assert code.decode(wiped, [checkpoint], len(block)).tolist() == block.tolist()
 
 
 @pytest.mark.parametrize(
-    "name, specials_as_text", [(BYTE_LEVEL, False), (BYTE_LEVEL, True), ("word_bpe_49k.json", False)]
+    "name, specials_as_text",
+    [(BYTE_LEVEL, False), (BYTE_LEVEL, True), ("word_bpe_49k.json", False)],
 )
 def test_cached_words_give_the_ids_of_whole_texts(name, specials_as_text):
     tokenizer = JsonTokenizer.from_file(tokenizer_path(name), 7, specials_as_text)
