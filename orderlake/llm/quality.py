@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,8 @@ N_FOLDS = 4
 EXAMPLES_PER_TASK = 250_000
 # Standard deviations beyond which a statistic counts as equally extreme.
 EXTREME = 5.0
+# The calibration's steps lean by this much, so that documents on one step can still be ranked.
+TILT = 0.01
 # Ridge scores are calibrated in bins with these edges; the outer two bins are open.
 _SCORE_EDGES = np.linspace(-0.5, 1.5, 2001)
 
@@ -91,7 +94,7 @@ def fit_quality(
     labels: DataFrame,
     n_frequencies: int = 128,
     bandwidth: float = 6.0,
-    ridge: float = 0.3,
+    ridge: float = 0.03,
     seed: int = 0,
 ) -> QualityModel:
     """Fit on every document that has ``text_statistics`` and a ``quality`` of 0 or 1 in ``labels``.
@@ -115,17 +118,31 @@ def fit_quality(
 
 
 def isotonic_curve(bins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pool adjacent bins until their mean labels rise; return the pools' mean scores and labels.
+    """Pool adjacent bins until their mean labels rise; return each pool's ends and their chances.
 
     ``bins`` holds a count, a sum of scores and a sum of labels in each row, by ascending score.
     """
-    pools: list[np.ndarray] = []
-    for pool in bins[bins[:, 0] > 0]:
-        while pools and pools[-1][2] * pool[0] >= pool[2] * pools[-1][0]:
-            pool = pool + pools.pop()
+    counts, scores, labels = (bins[bins[:, 0] > 0] if bins.any() else np.array([[1, 0, 0.5]])).T
+    pools: list[_Pool] = []
+    for pool in map(_Pool, scores / counts, scores / counts, counts, labels / counts):
+        while pools and pools[-1].mean >= pool.mean:
+            pool = pools.pop().joined(pool)
         pools.append(pool)
-    counts, scores, labels = np.array(pools or [(1, 0, 0.5)]).T
-    return scores / counts, labels / counts
+    knots = np.array([pool[:2] for pool in pools]).ravel()
+    steps = np.repeat([pool.mean for pool in pools], 2)
+    return knots, steps + TILT * (np.linspace(steps[0], steps[-1], len(steps)) - steps)
+
+
+class _Pool(NamedTuple):
+    lowest: float
+    highest: float
+    size: float
+    mean: float
+
+    def joined(self, above: _Pool) -> _Pool:
+        size = self.size + above.size
+        mean = (self.size * self.mean + above.size * above.mean) / size
+        return _Pool(self.lowest, above.highest, size, mean)
 
 
 def _moments(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:

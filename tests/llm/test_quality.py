@@ -48,7 +48,9 @@ def test_fourier_features_approach_the_gaussian_kernel():
 def test_calibration_pools_the_bins_that_break_the_order():
     bins = np.array([[2, 0, 0], [0, 0, 0], [1, 1, 1], [3, 6, 1], [2, 6, 2]], float)
     knots, probabilities = quality.isotonic_curve(bins)
-    assert (knots.tolist(), probabilities.tolist()) == ([0, 1.75, 3], [0, 0.5, 1])
+    assert knots.tolist() == [0, 0, 1, 2, 3, 3]
+    assert probabilities == pytest.approx([0, 0, 0.5, 0.5, 1, 1], abs=quality.TILT)
+    assert (np.diff(probabilities) > 0).all()
 
 
 def test_summed_equations_equal_a_direct_fit_and_learn_a_curved_noisy_rule(spark, monkeypatch):
