@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.anchors import stretches
-from orderlake.llm.arrays import binary_column, flat_bytes, list_column, offsets_of, ranges, runs
+from orderlake.llm.arrays import binary_column, flat_bytes, list_column, offsets_of, runs
 from orderlake.llm.batches import Columns, map_batches, map_partitions
 from orderlake.llm.corpus import by_document, document_bytes, settle, with_texts
 from orderlake.llm.suffix_sort import suffix_arrays
@@ -222,9 +222,11 @@ def _remove(batch: pa.RecordBatch, window: int) -> Columns:
 
 
 def _marked(size: int, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    marks = np.zeros(size, bool)
-    marks[ranges(starts, lengths)] = True
-    return marks
+    """A mask of ranges that are neither empty nor overlap."""
+    edges = np.zeros(size + 1, np.int8)
+    edges[starts] = 1
+    edges[starts + lengths] -= 1
+    return edges[:-1].cumsum(dtype=np.int8).view(bool)
 
 
 def _true_runs(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
