@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.operators.skew import BROADCAST_ROWS, broadcast_if_small
+from orderlake.operators.skew import BROADCAST_ROWS, broadcast_if_small, can_broadcast
 from orderlake.session import default_settings
 from orderlake.sources.scratch import materialize
 
@@ -85,7 +85,12 @@ def with_texts(rows: DataFrame, corpus: DataFrame) -> DataFrame:
     return possibly_among(corpus, rows).join(rows.hint("shuffle_hash"), "doc_id")
 
 
+def beside_texts(rows: DataFrame) -> DataFrame:
+    """Mark narrow rows for a join that leaves the texts in place, or else never sorts them."""
+    return rows.hint("broadcast" if can_broadcast(rows.count()) else "shuffle_hash")
+
+
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """All columns of the documents whose id is not in ``dropped``, one row for each id."""
-    ids = broadcast_if_small(settle(dropped.select("doc_id")))
+    ids = beside_texts(settle(dropped.select("doc_id")))
     return one_row_per_id(docs).join(ids, "doc_id", "left_anti").select(columns_of(docs))

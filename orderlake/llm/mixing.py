@@ -17,9 +17,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.corpus import columns_of, one_row_per_id, settle
+from orderlake.llm.corpus import beside_texts, columns_of, one_row_per_id, settle
 from orderlake.llm.domains import fit_domains
-from orderlake.operators.skew import broadcast_if_small
 
 # The rates are written down after this many steps, and replayed from there in between.
 STEPS_PER_TABLE = 8
@@ -39,7 +38,7 @@ class Mixture:
 
     def apply(self, docs: DataFrame) -> DataFrame:
         """All columns of each document, as often as the plan says. Copies keep their id."""
-        copies = broadcast_if_small(self.plan.where("copies > 0").select("doc_id", "copies"))
+        copies = beside_texts(self.plan.where("copies > 0").select("doc_id", "copies"))
         drawn = one_row_per_id(docs).alias("docs").join(copies.alias("plan"), "doc_id")
         whole = F.struct(*columns_of(docs, "docs"))
         return drawn.select(F.inline(F.array_repeat(whole, F.col("plan.copies"))))

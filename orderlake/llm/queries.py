@@ -10,14 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm import byte_bpe, maxscore, mixing, quality, simhash, token_files
-from orderlake.llm.corpus import document_bytes
+from orderlake.llm.corpus import beside_texts, document_bytes
 from orderlake.llm.exact_dedup import exact_duplicates, lower_ascii
 from orderlake.llm.html_text import extract_text
 from orderlake.llm.json_tokenizer import JsonTokenizer
 from orderlake.llm.line_chunks import remove_repeated_chunks
 from orderlake.llm.repeated_spans import remove_repeated_spans
 from orderlake.llm.words import tokenizer_path
-from orderlake.operators.skew import broadcast_if_small
 from orderlake.sources.scratch import scratch_folder
 
 QUALITY_THRESHOLD = 0.3
@@ -75,7 +74,7 @@ def standard_vocabulary() -> byte_bpe.ByteBpe:
 
 def plan_languages(docs: DataFrame, labels: DataFrame) -> mixing.Mixture:
     """Mix to ``LANGUAGE_WEIGHTS``. Only the ``lang`` of labelled documents is trusted."""
-    labelled = docs.join(broadcast_if_small(labels.select("doc_id")), "doc_id", "left_semi")
+    labelled = docs.join(beside_texts(labels.select("doc_id")), "doc_id", "left_semi")
     examples = labelled.selectExpr("text", "lang AS domain")
     return mixing.plan_mixture(docs, examples, LANGUAGE_WEIGHTS)
 
@@ -155,4 +154,4 @@ def huffman_token_files(spark: SparkSession, folder: str) -> DataFrame:
 def soft_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's language posterior, and the rate and copies that meet the target mix."""
     docs = read_table(spark, folder, "documents")
-    return plan_languages(docs, training_labels(spark, folder)).plan
+    return plan_languages(docs, read_table(spark, folder, "labels")).plan

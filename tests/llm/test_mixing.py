@@ -96,7 +96,7 @@ def test_senseless_weights_are_refused(spark, weights):
 def test_the_query_finds_unlabelled_languages_and_meets_their_weights(spark, data_dir):
     docs = queries.read_table(spark, data_dir, "documents")
     plan = queries.soft_mixture(spark, data_dir).join(docs, "doc_id")
-    unlabelled = plan.join(queries.training_labels(spark, data_dir), "doc_id", "left_anti")
+    unlabelled = plan.join(queries.read_table(spark, data_dir, "labels"), "doc_id", "left_anti")
     assert values(unlabelled, "avg(int(posterior[lang] > 0.5))")[0][0] > 0.97
 
     [(total,)] = values(plan, "sum(n_tokens)")
