@@ -132,8 +132,10 @@ class ByteBpe:
 def encode_documents(docs: DataFrame, vocabulary: ByteBpe, decode: bool = False) -> DataFrame:
     """``doc_id`` and the ``ids`` of its text; with ``decode``, also their ``decoded`` bytes.
 
-    There are no special tokens. Nothing is shuffled and every row gives one row, also if its id is
-    null or repeated. A null or empty text has no ids.
+    There are no special tokens, and of equal merges the leftmost goes first. Nothing is shuffled.
+
+    A null or empty text has no ids, and a very long one is encoded whole. Every row gives one row,
+    also if its id is null or repeated. Other columns are not read, and an empty table gives none.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 

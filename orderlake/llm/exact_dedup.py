@@ -27,7 +27,10 @@ def exact_duplicates(docs: DataFrame, prefix_bytes: int = PREFIX_BYTES) -> DataF
     """Each document's ``doc_id``, ``keep_id``, ``group_size`` and whether it is ``kept``.
 
     Texts are equal if they differ only in the case of A-Z, and the largest id of a group stays.
-    Null and empty texts are one group. Null and repeated ids follow the package's rules.
+
+    Null and empty texts are one group, and very long ones are compared whole.
+    Rows without an id take no part, and rows that share one are a single document, the one with the
+    greatest text. Other columns are not read, and an empty table gives no rows.
     """
     corpus = document_bytes(docs)
     prefix = F.xxhash64(lower_ascii(F.substring("data", 1, prefix_bytes)))

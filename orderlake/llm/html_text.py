@@ -42,8 +42,9 @@ _NUMBER = re.compile(r"\s*(-?\d{1,9})")
 def extract_text(pages: DataFrame) -> DataFrame:
     """``page_id`` and the visible ``text`` of its ``html``.
 
-    Nothing is shuffled and every row gives one row, also if its id is null or repeated. A null or
-    empty page gives an empty text, and a page that is cut off gives the text so far.
+    A null or empty page gives an empty text, one that is cut off gives the text so far, and a very
+    long one is rendered whole. Nothing is shuffled and every row gives one row, also if its id is
+    null or repeated. Other columns are not read, and an empty table gives no rows.
     """
 
     def render(batch: pa.RecordBatch) -> Columns:

@@ -64,8 +64,11 @@ def remove_repeated_chunks(
 
     With ``keep_first``, the earliest occurrence in the document with the smallest id stays.
     Returns ``doc_id``, the remaining lines as ``text``, ``n_chunks``, ``n_removed_chunks`` and
-    ``n_removed_lines``. A null or empty text gives an empty one without chunks. Null and repeated
-    ids follow the package's rules.
+    ``n_removed_lines``.
+
+    A null or empty text gives an empty one without chunks, and a very long one is taken whole.
+    Rows without an id take no part, and rows that share one are a single document, the one with the
+    greatest text. Other columns are not read, and an empty table gives no rows.
     """
     corpus = document_bytes(docs)
     index = map_batches(

@@ -49,10 +49,12 @@ def top_k(
 ) -> DataFrame:
     """Each query's ``k`` best rows, or all if fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
-    Ties go to the smaller id. A missing term or a null weight counts as 0, so a row without any of
-    the query's terms scores 0, and a score beyond the range of a long is its nearest end. Vectors
-    without an id or without weights take no part; of those that share an id, the greatest counts.
-    ``part_postings`` sizes shards and blocks, and has no effect on the result.
+    Ties go to the smaller id. ``part_postings`` sizes shards and blocks, and changes no result.
+
+    A missing term or a null weight counts as 0, so an empty vector scores 0 and vectors may have
+    any length. A score beyond the range of a long is its nearest end. Vectors without an id or with
+    a null map take no part, and of those that share an id the greatest counts. Other columns are
+    not read, and if either table is empty there are no rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

@@ -55,8 +55,12 @@ def plan_mixture(
     """Plan a sample of ``total_tokens``, by default the corpus's own, shared out by ``weights``.
 
     ``examples`` is a labelled table with ``text`` and ``domain``. The weight of a domain that it
-    lacks goes to the others. A null or empty text has no tokens and belongs to all domains alike.
-    Equal texts get equal rates, and null and repeated ids follow the package's rules.
+    lacks goes to the others.
+
+    A null or empty text has no tokens and belongs to all domains alike. A very long text is
+    classified whole, and equal texts get equal rates but are drawn independently.
+    Rows without an id take no part, and rows that share one are a single document, the one with the
+    greatest text. Other columns are not read, and an empty table gives no rows.
     """
     if not weights or min(weights.values()) < 0 or max(weights.values()) == 0 or max_rate <= 0:
         raise ValueError("weights cannot be negative or all zero, and max_rate must be positive")

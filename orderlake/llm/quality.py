@@ -77,8 +77,10 @@ class QualityModel:
 def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id`` and ``score``, the probability of quality 1, learned from the labelled documents.
 
-    A score depends on the text alone; null and empty texts are scored like any other. Null and
-    repeated ids follow the package's rules. See ``fit_quality`` for the labels.
+    See ``fit_quality`` for the labels. A score depends on the whole text and nothing else, so equal
+    texts tie. A null text scores as the empty one, which is scored like any other.
+    Rows without an id take no part, and rows that share one are a single document, the one with the
+    greatest text. Other columns are not read, and an empty table gives no rows.
     """
     statistics = settle(text_statistics(docs))
     return fit_quality(statistics, labels).score(statistics)

@@ -41,9 +41,12 @@ def remove_repeated_spans(
 
     All occurrences go, also overlapping ones and those within one document; no string crosses
     documents. Returns ``doc_id``, ``n_bytes``, the maximal removed ``spans`` (``start``, ``end``)
-    and the ``kept`` bytes, which are binary because a span may end inside a character. A null,
-    empty or shorter text stays whole. Null and repeated ids follow the package's rules.
+    and the ``kept`` bytes, which are binary because a span may end inside a character.
     ``shard_passages`` bounds the size of a suffix array and has no effect on the result.
+
+    A null, empty or shorter text loses nothing, and a very long one is searched whole.
+    Rows without an id take no part, and rows that share one are a single document, the one with the
+    greatest text. Other columns are not read, and an empty table gives no rows.
     """
     if window < 2:
         raise ValueError("the window must be at least two bytes long")

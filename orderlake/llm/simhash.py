@@ -60,8 +60,10 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
     """``doc_id``, ``fingerprint`` and ``component_id``: the smallest id that links lead to.
 
-    Null, empty and blank texts have the fingerprint zero, which links like any other. Null and
-    repeated ids follow the package's rules.
+    Null, empty and blank texts have the fingerprint zero, which links like any other. A very long
+    text is hashed whole, and equal texts are always in one component.
+    Rows without an id take no part, and rows that share one are a single document, the one with the
+    greatest text. Other columns are not read, and an empty table gives no rows.
     """
     return hamming_components(settle(fingerprints(docs, shingle_words)), radius)
 

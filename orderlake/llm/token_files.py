@@ -44,8 +44,11 @@ def write_token_files(
 ) -> None:
     """Write the documents' ids to a new ``folder``, with a shard for each shuffle partition.
 
-    A null or empty text is just the end id. Null and repeated ids follow the package's rules, and
-    an empty table gives a folder that reads back empty. Existing tables are never replaced.
+    Existing tables are never replaced. Equally frequent ids get their code lengths in id order.
+
+    A null or empty text is just the end id, and a very long one is a segment of its own.
+    Rows without an id take no part, and rows that share one are a single document, the one with the
+    greatest text. Other columns are not read, and an empty table reads back as no rows.
     """
     spark = docs.sparkSession
     tokens = settle(_tokens_in_order(document_bytes(docs), tokenizer))
