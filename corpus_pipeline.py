@@ -1,9 +1,10 @@
 """From raw documents to the token ids of a clean, deduplicated and balanced training corpus.
 
 A stage takes a session, the documents that the stage before it kept, and the folder of tables. All
-but the last return the columns that they were given, whatever their names. A null text counts as
-empty. The first four stages leave out rows without a ``doc_id``, and take rows that share one for a
-single document, the one with the greatest text. An empty table stays empty.
+but the last return the columns that they were given, whatever their names. The first four leave out
+rows without a ``doc_id``, and take rows that share one for a single document, the one with the
+greatest text. In every stage, texts are processed whole however long, a null text counts as empty,
+and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -23,27 +24,44 @@ from orderlake.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier rejects. If none of the documents has a label, all stay."""
+    """Drop what the classifier rejects.
+
+    A score on the threshold stays, and equal texts share their fate. Null labels are ignored, and
+    if none of the documents has a label, all stay.
+    """
     return drop_low_quality(docs, queries.training_labels(spark, sf_dir), queries.QUALITY_THRESHOLD)
 
 
 def dedup_exact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ only in the case of A-Z, keep the one with the largest id."""
+    """Of texts that differ only in the case of A-Z, keep the one with the largest id.
+
+    Null and empty texts are copies of each other.
+    """
     return drop_exact_duplicates(docs)
 
 
 def dedup_near(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of linked SimHash fingerprints, keep the document with the smallest id."""
+    """Of each group of linked SimHash fingerprints, keep the document with the smallest id.
+
+    Texts without a word, null ones too, share the fingerprint zero.
+    """
     return drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.SIMHASH_RADIUS)
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat documents so that the languages have their target shares of the tokens."""
-    return queries.plan_languages(docs, queries.training_labels(spark, sf_dir)).apply(docs)
+    """Drop and repeat documents so that the languages have their target shares of the tokens.
+
+    Copies keep their id. A document whose ``lang`` is null or has no weight teaches the classifier
+    nothing, and is sampled by its text like any other. An empty text counts for all languages.
+    """
+    return queries.plan_languages(docs, queries.read_table(spark, sf_dir, "labels")).apply(docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``doc_id``, ``ids``, ``n_tokens`` and a digest of what the ids decode to."""
+    """Each row's ``doc_id``, ``ids``, ``n_tokens`` and a digest of what the ids decode to.
+
+    A repeated row is encoded as often as it comes, and a null or empty text has no ids.
+    """
     return encode_documents(docs, queries.standard_vocabulary(), decode=True).select(
         "doc_id",
         "ids",
