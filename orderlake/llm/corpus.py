@@ -9,15 +9,16 @@ from orderlake.operators.skew import BROADCAST_ROWS, broadcast_if_small, can_bro
 from orderlake.session import default_settings
 from orderlake.sources.scratch import materialize
 
-_SAVE_DISK = {
+_FRUGAL = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 
 def settle(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared scratch folder, and free the shuffle files that led to them."""
-    with default_settings(rows.sparkSession, _SAVE_DISK):
+    with default_settings(rows.sparkSession, _FRUGAL):
         return materialize(rows)
 
 
