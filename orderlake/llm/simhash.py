@@ -3,22 +3,22 @@
 Fingerprints are sorted by population count and cut into tiles. Two tiles are compared with one
 exclusive-or and one bit count, unless their population counts differ by more than the radius.
 
-That alone would take quadratic time, so fingerprints are dealt into lanes first. Two within
-radius r agree in one of r + 1 bit fields (Manku et al., "Detecting Near-Duplicates for Web
-Crawling", 2007), and each field picks a lane. No link is lost. An overfull lane is cut into slabs,
-and every two slabs meet in a task of their own.
+That alone would take quadratic time, so fingerprints are dealt into lanes first. Two within radius
+r agree in k of any r + k bit fields (Manku et al., "Detecting Near-Duplicates for Web Crawling",
+2007), and every choice of k fields picks a lane. No link is lost. An overfull lane is cut into
+slabs, and every two slabs meet in a task of their own.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import islice, pairwise, repeat
+from itertools import combinations, islice, pairwise, repeat
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -86,7 +86,7 @@ def hamming_components(
     classes = settle(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
     links = map_groups(
         _slab_pairs(classes, radius, lane_rows, slab_rows),
-        ["field", "lane", "low_slab", "high_slab"],
+        ["mask", "lane", "low_slab", "high_slab"],
         lambda rows: _spanning_links(rows, radius),
         "node long, parent long",
     )
@@ -98,15 +98,16 @@ def hamming_components(
 
 def _slab_pairs(classes: DataFrame, radius: int, lane_rows: int, slab_rows: int) -> DataFrame:
     """Each fingerprint once for every pair of slabs that it belongs to."""
-    n_lanes = max(1, math.ceil(classes.count() / lane_rows))
-    fields = pairwise(64 * field // (radius + 1) for field in range(radius + 2))
-    lanes = [F.pmod(F.xxhash64(_bit_field(*field)), F.lit(n_lanes)) for field in fields]
-    dealt = classes.select("*", F.posexplode(F.array(*lanes)).alias("field", "lane"))
+    count = classes.count()
+    n_lanes = F.lit(max(1, math.ceil(count / lane_rows)))
+    keys = map(F.col("fingerprint").bitwiseAND, lane_masks(radius, count / lane_rows))
+    lanes = [F.pmod(F.xxhash64(key), n_lanes) for key in keys]
+    dealt = classes.select("*", F.posexplode(F.array(*lanes)).alias("mask", "lane"))
 
-    sizes = dealt.groupBy("field", "lane").agg(F.ceil(F.count("*") / slab_rows).alias("n_slabs"))
+    sizes = dealt.groupBy("mask", "lane").agg(F.ceil(F.count("*") / slab_rows).alias("n_slabs"))
     overfull = broadcast_if_small(settle(sizes.where("n_slabs > 1")))
     return (
-        dealt.join(overfull, ["field", "lane"], "left")
+        dealt.join(overfull, ["mask", "lane"], "left")
         .fillna({"n_slabs": 1})
         .withColumn("slab", F.pmod(F.xxhash64("node"), "n_slabs"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_slabs") - 1)))
@@ -116,8 +117,19 @@ def _slab_pairs(classes: DataFrame, radius: int, lane_rows: int, slab_rows: int)
     )
 
 
-def _bit_field(low: int, high: int) -> Column:
-    return F.shiftrightunsigned(F.shiftleft("fingerprint", 64 - high), 64 - high + low)
+def lane_masks(radius: int, wanted_lanes: float) -> list[int]:
+    """Bit masks, as longs, such that fingerprints within ``radius`` are equal under one of them.
+
+    Wider masks tell more lanes apart, but there have to be more of them. The cheapest width wins.
+    """
+
+    def comparisons(k: int) -> float:
+        return math.comb(radius + k, k) * max(1, wanted_lanes / 2 ** (64 * k / (radius + k)))
+
+    k = min(range(1, 65 - radius), key=comparisons)
+    cuts = (64 * field // (radius + k) for field in range(radius + k + 1))
+    fields = [(1 << high) - (1 << low) for low, high in pairwise(cuts)]
+    return np.fromiter(map(sum, combinations(fields, k)), np.uint64).view(np.int64).tolist()
 
 
 class _Tile(NamedTuple):

@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -48,7 +49,7 @@ def test_the_hash_is_the_one_that_spark_computes(spark):
 
 @pytest.mark.parametrize(
     "radius, lane_rows, slab_rows",
-    [(3, 10_000, 10_000), (3, 100, 150), (0, 100, 50), (6, 500, 600)],
+    [(3, 10_000, 10_000), (3, 100, 150), (0, 100, 50), (6, 500, 600), (9, 1, 600)],
 )
 def test_chains_and_crowds_match_brute_force(spark, radius, lane_rows, slab_rows):
     chance, prints = random.Random(radius), [0, 2**64 - 1, 2**63]
@@ -64,6 +65,14 @@ def test_chains_and_crowds_match_brute_force(spark, radius, lane_rows, slab_rows
     assert by_key(found, "doc_id", "component_id") == expected
 
 
+@pytest.mark.parametrize("wanted_lanes, n_masks", [(0, 4), (50_000, 4), (10**7, 10), (10**9, 20)])
+def test_any_three_differing_bits_spare_a_mask_at_every_size(wanted_lanes, n_masks):
+    masks = simhash.lane_masks(3, wanted_lanes)
+    assert len(masks) == n_masks
+    for bits in combinations([1 << bit for bit in range(64)], 3):
+        assert any(mask & sum(bits) == 0 for mask in masks)
+
+
 def test_the_first_of_each_group_stays_with_all_its_columns(spark):
     long_text = prose(0, 500_000)
     texts = [prose(1, 80), None, long_text, "", f"{long_text} more", prose(1, 80).upper(), " \n"]
