@@ -37,25 +37,25 @@ class JsonTokenizer:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of the texts among them."""
-        markers = self._added_tokens.values()
-        uncut = [
-            row
-            for row, text in enumerate(texts.to_pylist())
-            if not self._is_byte_level or any(marker in text for marker in markers)
-        ]
+        uncut = [row for row, text in enumerate(texts.to_pylist()) if not self._is_plain(text)]
         ids, offsets = self._words.encode(texts, uncut)
         return np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
 
     def _encode_words(self, words: list[bytes]) -> pa.Array:
         """A call costs more than a word, so words go in runs and are parted by token lengths."""
         texts = [word.decode(errors="replace") for word in words]
-        if not self._is_byte_level:
-            return pa.array(map(self._ids_of, texts), pa.list_(pa.int32()))
         data, offsets = flat_bytes(pa.array(texts, pa.large_string()))
+        if not self._is_plain(data.tobytes()):
+            return pa.array(map(self._ids_of, texts), pa.list_(pa.int32()))
         joined = (str(data[a:b], "utf-8") for a, b in pairwise(joinable_runs(data, offsets)))
         ids = np.fromiter(chain.from_iterable(map(self._ids_of, joined)), np.int32)
         return list_column(ids, offsets_of(self._token_bytes[ids]).searchsorted(offsets))
 
+    def _is_plain(self, text: bytes) -> bool:
+        """Whether a text encodes as its words do."""
+        markers = self._added_tokens.values()
+        return self._is_byte_level and not any(marker in text for marker in markers)
+
     def _ids_of(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
