@@ -75,6 +75,7 @@ def upsert_latest_products(
             kept = skip_existing(stored, written, "product_id")
             products = warehouse.take_ids(change, union_all([kept, written]))
             change.replace(warehouse.products, products)
+            change.append(warehouse.product_keys, written.where("outcome = 'inserted'"))
         moved = change.stage(updated.where("NOT category <=> was.category").select("product_id"))
         if change.measured(moved):
             orders = rows_for(warehouse.orders.read().select(_LINKS), moved, "product_id")

@@ -26,9 +26,9 @@ def set_up(
     last_day: date = CALENDAR_END,
 ) -> None:
     """Create the tables, bring in ``history`` and fill the calendar. A rerun changes nothing."""
-    warehouse.create_tables()
     if history:
         import_history(warehouse, history)
+    warehouse.create_tables()
     seed_calendar(warehouse, first_day, last_day)
 
 
@@ -44,10 +44,11 @@ def import_history(warehouse: Warehouse, history: Star, *only: Schema) -> None:
 
     The ids are marked as used first, and an interrupted import is completed by running it again.
     """
-    warehouse.create_tables()
+    warehouse.staging.recover()
     sources = _history_by_table(warehouse, history)
     wanted = [schema.name for schema in only] or list(sources)
     copies = [(table, sources[name][0]) for name in wanted for table in sources[name][1:]]
+    warehouse.create_tables(but=[table for table, _ in copies])
 
     given = [history.customers, history.products, history.calendar, history.locations]
     highest = [F.max(schema.key[0]).alias(schema.key[0]) for schema in schemas.STAR]
@@ -58,7 +59,9 @@ def import_history(warehouse: Warehouse, history: Star, *only: Schema) -> None:
 
 def _history_by_table(warehouse: Warehouse, history: Star) -> dict[str, tuple]:
     """By table name: the rows to copy, then the table and any key table that goes with it."""
-    orders = skip_existing(history.orders, warehouse.faulty_orders.read(), "order_id")
+    orders = history.orders
+    if warehouse.faulty_orders.exists():
+        orders = skip_existing(orders, warehouse.faulty_orders.read(), "order_id")
     dated = with_sale_date(orders, history.calendar, "left")
     places = history.locations.withColumn("found_id", F.col("location_id"))
     located = with_location(orders, places, "region", "found_id", how="left")

@@ -9,6 +9,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from orderlake.operators.skew import can_broadcast
 from orderlake.session import shuffle_partitions
 from orderlake.sources import files
 from orderlake.sources.table import Table
@@ -37,10 +38,17 @@ class KeyTable(Table):
         with self._in_catalog() as name:
             return self.spark.table(name)
 
-    def matching(self, batch: DataFrame) -> DataFrame:
-        """The rows whose key occurs in ``batch``. Each bucket streams past its own keys."""
-        keys = self._dealt(batch.select(self.schema.key).dropna().distinct())
-        return self.read().join(keys.hint("shuffle_hash"), self.schema.key, "left_semi")
+    def matching(self, batch: DataFrame, batch_rows: int) -> DataFrame:
+        """The rows whose key occurs in a batch of the given size. The table is never shuffled.
+
+        A small batch's keys are broadcast. A large one's are dealt to the buckets.
+        """
+        keys = batch.select(self.schema.key).dropna()
+        if can_broadcast(batch_rows):
+            keys = keys.hint("broadcast")
+        else:
+            keys = self._dealt(keys.distinct()).hint("shuffle_hash")
+        return self.read().join(keys, self.schema.key, "left_semi")
 
     def append(self, rows: DataFrame) -> None:
         self._insert(rows, overwrite=False)

@@ -62,8 +62,10 @@ class Table:
 
     def create(self) -> None:
         """Create the table, empty, unless it exists."""
-        if not self.exists():
-            self.schema.empty(self.spark).write.partitionBy(*self.partitions).parquet(self.path)
+        if self.partition_by:
+            files.create_folder(self.spark, self.path)
+        elif not self.exists():
+            self.schema.empty(self.spark).write.parquet(self.path)
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later appends do not show in the result."""
@@ -114,7 +116,7 @@ class Table:
 
     def append_missing(self, rows: DataFrame) -> None:
         """Append the rows whose key is not stored. Doing it again writes nothing."""
-        if self.exists():
+        if files.child_names(self.spark, self.path):
             rows = skip_existing(rows, self.read(), *self.schema.key)
             if rows.isEmpty():
                 return

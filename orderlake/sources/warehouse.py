@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake import schemas
-from orderlake.operators.keys import skip_existing, union_all
+from orderlake.operators.keys import skip_existing
 from orderlake.session import in_parallel
 from orderlake.sources.dataset import Star
 from orderlake.sources.key_table import KeyTable
@@ -61,13 +61,14 @@ class Warehouse:
     def exists(self) -> bool:
         return all(table.exists() for table in self.tables)
 
-    def create_tables(self) -> None:
+    def create_tables(self, but: Collection[Table] = ()) -> None:
         """Create the tables that are absent, with their declared columns and types."""
         self.staging.recover()
         if self.orders.exists() and not self.order_keys.exists():
             raise ValueError(f"{self.folder} has no key tables; import it into a new warehouse")
-        for tables in (self.key_tables, self.tables):
-            in_parallel(self.spark, lambda table: table.create(), tables)
+        for keys in self.key_tables:
+            keys.create()
+        in_parallel(self.spark, Table.create, [table for table in self.tables if table not in but])
 
     def star(self) -> Star:
         by_name = {table.name: table for table in self.tables}

@@ -116,6 +116,7 @@ def test_an_order_that_overtook_its_customer_loads_when_the_customer_arrives(
 ):
     warehouse = shop.warehouse(spark, tmp_path / "stream")
     log.order("overtook", at(2), customer_uuid="c3")
+    log.order("o1", customer_uuid="c3")
     too_early = log.order("too early", at(0.5), customer_uuid="c3")
     Ingest(warehouse).drain(inbox.deliver(log.rows))
     log.customer("c3", at(1))
