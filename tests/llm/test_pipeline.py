@@ -26,7 +26,7 @@ def data_dir(spark, data_dir, tmp_path) -> str:
     return folder
 
 
-def test_each_stage_acts_on_what_the_last_one_kept(spark, data_dir, tmp_path):
+def test_each_stage_acts_on_what_the_last_one_kept(spark, data_dir, tmp_path, monkeypatch):
     docs = source = queries.read_table(spark, data_dir, "documents")
     texts, kept = stored_texts(spark, data_dir), []
     for name, stage in corpus_pipeline.STAGES:
@@ -49,7 +49,10 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, data_dir, tmp_path):
     assert english / sum(len(texts[n].split()) for n in mixed) == pytest.approx(0.4, abs=0.05)
     digests = [(n, sha256(texts[n].encode()).hexdigest()) for n in mixed]
     assert values(docs, "doc_id", "decoded_sha256") == digests
-    assert values(corpus_pipeline.run(spark, data_dir)) == values(docs)
+
+    monkeypatch.setattr("sys.argv", ["", "--tables", data_dir, "--output", f"{tmp_path}/ids"])
+    corpus_pipeline.main()
+    assert values(spark.read.parquet(f"{tmp_path}/ids")) == values(docs)
 
 
 @pytest.mark.parametrize("name", STAGES)
