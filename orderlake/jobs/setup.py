@@ -34,7 +34,7 @@ def set_up(
 
 def ready(warehouse: Warehouse, history: Star | None = None) -> Warehouse:
     """The warehouse, set up first unless that has been done. The calendar is filled last."""
-    if not warehouse.exists() or warehouse.calendar.read().isEmpty():
+    if not warehouse.staging.has_applied("calendar"):
         set_up(warehouse, history)
     return warehouse
 
@@ -42,38 +42,42 @@ def ready(warehouse: Warehouse, history: Star | None = None) -> Warehouse:
 def import_history(warehouse: Warehouse, history: Star, *only: Schema) -> None:
     """Copy the rows of another star that are not here yet, ids and values unchanged.
 
-    The ids are marked as used first, and an interrupted import is completed by running it again.
+    First the ids are marked as used, and the days that gain orders as revised. An interrupted
+    import is completed by running it again.
     """
     warehouse.staging.recover()
-    sources = _history_by_table(warehouse, history)
-    wanted = [schema.name for schema in only] or list(sources)
-    copies = [(table, sources[name][0]) for name in wanted for table in sources[name][1:]]
+    orders = history.orders
+    if warehouse.faulty_orders.exists():
+        orders = skip_existing(orders, warehouse.faulty_orders.read(), "order_id")
+    dated = with_sale_date(orders, history.calendar, "left")
+    history = history.replacing(orders=dated.withColumnRenamed("sale_date", "sale_day"))
+    copies = _copies(warehouse, history, {schema.name for schema in only})
     warehouse.create_tables(but=[table for table, _ in copies])
 
-    given = [history.customers, history.products, history.calendar, history.locations]
+    given = [orders, history.customers, history.products, history.calendar, history.locations]
     highest = [F.max(schema.key[0]).alias(schema.key[0]) for schema in schemas.STAR]
     with warehouse.staging.change("history") as change:
-        warehouse.take_ids(change, union_all([*given, history.orders]).agg(*highest))
+        warehouse.take_ids(change, union_all(given).agg(*highest))
+        if warehouse.orders.exists():
+            new = skip_existing(history.orders, warehouse.orders.read(), "order_id")
+            warehouse.revise_days(change, warehouse.orders.partitions_of(new) - {None})
     in_parallel(warehouse.spark, lambda copy: Table.append_missing(*copy), copies)
 
 
-def _history_by_table(warehouse: Warehouse, history: Star) -> dict[str, tuple]:
-    """By table name: the rows to copy, then the table and any key table that goes with it."""
-    orders = history.orders
-    if warehouse.faulty_orders.exists():
-        orders = skip_existing(orders, warehouse.faulty_orders.read(), "order_id")
-    dated = with_sale_date(orders, history.calendar, "left")
+def _copies(warehouse: Warehouse, history: Star, only: set[str]) -> list[tuple[Table, DataFrame]]:
+    """The tables to fill, each with its rows. A key table goes with the table that it indexes."""
     places = history.locations.withColumn("found_id", F.col("location_id"))
-    located = with_location(orders, places, "region", "found_id", how="left")
+    located = with_location(history.orders, places, "region", "found_id", how="left")
     sources = [
-        (dated.withColumn("sale_day", F.col("sale_date")), warehouse.orders, warehouse.order_keys),
+        (history.orders, warehouse.orders, warehouse.order_keys),
         (history.customers, warehouse.customers, warehouse.customer_keys),
         (history.products, warehouse.products, warehouse.product_keys),
         (history.locations, warehouse.locations),
         (history.calendar.withColumns(day_attributes("full_date")), warehouse.calendar),
         (located.withColumn("location_id", F.col("found_id")), warehouse.loaded_orders),
     ]
-    return {source[1].name: source for source in sources}
+    wanted = [source for source in sources if not only or source[1].name in only]
+    return [(table, rows) for rows, *tables in wanted for table in tables]
 
 
 def seed_calendar(warehouse: Warehouse, first_day: date, last_day: date) -> None:

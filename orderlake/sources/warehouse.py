@@ -58,9 +58,6 @@ class Warehouse:
         self.tables = [*self.core_tables, *self.quarantines, *self.key_tables, self.loaded_orders]
         self.staging = Staging(spark, folder, "warehouse", self.tables)
 
-    def exists(self) -> bool:
-        return all(table.exists() for table in self.tables)
-
     def create_tables(self, but: Collection[Table] = ()) -> None:
         """Create the tables that are absent, with their declared columns and types."""
         self.staging.recover()

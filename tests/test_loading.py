@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 from decimal import Decimal
+from unittest.mock import Mock
 
 import pytest
 
@@ -173,6 +174,15 @@ def test_set_up_declares_the_tables_and_can_be_repeated(spark, tmp_path):
     assert data_files(tmp_path) == before
 
 
+def test_an_interrupted_set_up_is_not_taken_for_a_finished_one(spark, tmp_path):
+    doomed = Warehouse(spark, str(tmp_path))
+    doomed.order_keys.append = Mock(side_effect=OSError)
+    with pytest.raises(OSError):
+        setup.ready(doomed, shop.star(spark))
+    warehouse = setup.ready(Warehouse(spark, str(tmp_path)), shop.star(spark))
+    assert warehouse.order_keys.read().count() == warehouse.orders.read().count() == 5
+
+
 def test_the_tables_can_be_queried_in_sql(spark, loaded):
     loaded.register("shop")
     statuses = spark.sql("SELECT order_status FROM shop.fact_orders WHERE order_uuid = 'o4'")
