@@ -2,7 +2,7 @@
 
 Paragraphs are set off by blank lines, list items are marked and indented, table cells line up in
 columns, and preformatted text keeps its spacing. Nothing is dropped as boilerplate. Visibility
-follows elements, attributes and inline styles; style sheets and scripts are not evaluated.
+follows elements, attributes and the page's own styles; linked sheets and scripts are not evaluated.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.batches import Columns, map_batches
+from orderlake.llm.html_styles import INVISIBLE, StyleSheets
 from orderlake.llm.html_tree import BLOCKS, HEADINGS, LISTS, Element, parse_html, tags
 
 CELL_GAP = 2
@@ -57,12 +58,14 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
 
 def visible_text(html: str) -> str:
-    return "\n".join(_content_lines(parse_html(html), _Style()))
+    page = parse_html(html)
+    return "\n".join(_content_lines(page, _Style(StyleSheets(page))))
 
 
 class _Style(NamedTuple):
     """What an element passes on to its content, and its own ``display``."""
 
+    sheets: StyleSheets
     visible: bool = True
     preformatted: bool = False
     markers: _Markers | None = None
@@ -130,17 +133,14 @@ def _number(element: Element, attribute: str, default: int) -> int:
 
 def _style_of(element: Element, inherited: _Style) -> _Style | None:
     """An element's style, or none if neither it nor anything in it is displayed."""
-    name, attributes, rules = element.name, element.attributes, {}
-    if "style" in attributes:
-        for rule in attributes["style"].lower().split(";"):
-            key, _, value = rule.partition(":")
-            rules[key.strip()] = value.partition("!")[0].strip()
+    name, attributes, rules = element.name, element.attributes, inherited.sheets.properties(element)
     is_hidden = "hidden" in attributes or name == "dialog" and "open" not in attributes
     if name in _NEVER_SHOWN or is_hidden or rules.get("display") == "none":
         return None
     visibility, spacing = rules.get("visibility"), rules.get("white-space")
     return _Style(
-        visibility == "visible" or inherited.visible and visibility not in ("hidden", "collapse"),
+        inherited.sheets,
+        visibility == "visible" or inherited.visible and visibility not in INVISIBLE,
         spacing.startswith("pre") if spacing else inherited.preformatted or name in _PREFORMATTED,
         _Markers(element) if name in LISTS else inherited.markers,
         rules.get("display", ""),

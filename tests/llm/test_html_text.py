@@ -76,6 +76,44 @@ def test_a_page_is_laid_out(html):
     assert visible_text(html) == CASES[html]
 
 
+STYLED_PAGE = "<i class='x y'>a</i><b id=z class=x>b</b><u class='y md:on'>c<s>d</s></u>"
+STYLE_SHEETS = {
+    ".x{display:none}": "cd",
+    "@charset 'x'; /* u{display:none} */ I.x.y , #z { DISPLAY : none": "cd",
+    ".X, .x.w, b.y {display:none}": "abcd",
+    "#z{display:block} .x{display:none}": "bcd",
+    ".x{display:none} .y{display:inline}": "acd",
+    ".x{display:none !important} #z{display:inline}": "cd",
+    "*{visibility:hidden} s{visibility:visible}": "d",
+    "i{content:'} b{display:none}'}": "abcd",
+    "@media print { .x{display:none} } p s, b[lang], :is(p, u, :not(i)) p {display:none}": "abcd",
+    r".y{display:none} @media (min-width: 9em) { .md\:on{display:block} }": "bcd",
+    "s{display:none} u > s{display:inline}": "abcd",
+    "s{display:none} u:hover s, s::after {display:inline}": "abc",
+}
+
+
+@pytest.mark.parametrize("sheet", STYLE_SHEETS)
+def test_a_style_sheet_hides_only_what_is_certainly_hidden(sheet):
+    assert visible_text(f"{STYLED_PAGE}<style>{sheet}</style>") == STYLE_SHEETS[sheet]
+
+
+def test_a_style_attribute_beats_all_but_important_rules():
+    page = "<i style='display:inline'>a</i><b style='display:inline'>b</b>"
+    assert visible_text(f"<style>i{{display:none}} b{{display:none!important}}</style>{page}") == "a"
+
+
+@pytest.mark.parametrize("opening", ["<style media=print>", "<template><style>"])
+def test_sheets_that_are_not_in_effect_hide_nothing(opening):
+    assert visible_text(f"<b>a</b>{opening}b{{display:none}}</style>") == "a"
+
+
+@settings(max_examples=500, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.sampled_from([*"{}()[];,:.#*>'\\! ", "/*", "b", "@media", "display:none"])))
+def test_no_broken_sheet_touches_text_outside_of_elements(parts):
+    assert visible_text(f"<style>{''.join(parts)}</style>a<b>b</b>") in ("a", "ab")
+
+
 TAGS = "p div b a ul ol li dl dd table caption tbody tr td pre br h1 select option svg".split()
 SOUP = st.sampled_from(["x", " ", *(f"<{end}{tag}>" for tag in TAGS for end in ("", "/"))])
 
