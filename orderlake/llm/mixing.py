@@ -10,6 +10,7 @@ that follows from it is again one number per domain.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -20,6 +21,10 @@ from pyspark.sql import functions as F
 from orderlake.llm.corpus import beside_texts, columns_of, one_row_per_id, settle
 from orderlake.llm.domains import fit_domains
 
+log = logging.getLogger(__name__)
+
+# A domain's target counts as missed if the plan is further from it than this share of all tokens.
+MISSED_SHARE = 0.005
 # The rates are written down after this many steps, and replayed from there in between.
 STEPS_PER_TABLE = 8
 
@@ -29,13 +34,20 @@ class Mixture:
     """A sampling plan, with the tokens that it aims at and expects for each domain.
 
     ``plan`` has ``doc_id``, ``n_tokens``, ``posterior`` by domain, ``rate`` and ``copies``, which
-    is the rate rounded at random. Where a target is out of reach, ``expected`` shows by how much.
+    is the rate rounded at random. Where a target is out of reach, ``missed`` shows by how much.
     """
 
     plan: DataFrame
     targets: dict[str, float]
     expected: dict[str, float]
 
+    @property
+    def missed(self) -> dict[str, float]:
+        """By domain whose target is not met, the tokens too many or, if negative, too few."""
+        slack = MISSED_SHARE * sum(self.targets.values())
+        gaps = {domain: self.expected[domain] - target for domain, target in self.targets.items()}
+        return {domain: gap for domain, gap in gaps.items() if abs(gap) > slack}
+
     def apply(self, docs: DataFrame) -> DataFrame:
         """All columns of each document, as often as the plan says. Copies keep their id."""
         copies = beside_texts(self.plan.where("copies > 0").select("doc_id", "copies"))
@@ -55,7 +67,8 @@ def plan_mixture(
     """Plan a sample of ``total_tokens``, by default the corpus's own, shared out by ``weights``.
 
     ``examples`` is a labelled table with ``text`` and ``domain``. The weight of a domain that it
-    lacks goes to the others.
+    lacks goes to the others. No document is drawn at more than ``max_rate``, which may be infinite.
+    A lacking domain and a missed target are both logged as warnings.
 
     A null or empty text has no tokens and belongs to all domains alike. A very long text is
     classified whole, and equal texts get equal rates but are drawn independently.
@@ -65,6 +78,8 @@ def plan_mixture(
     if not weights or min(weights.values()) < 0 or max(weights.values()) == 0 or max_rate <= 0:
         raise ValueError("weights cannot be negative or all zero, and max_rate must be positive")
     model = fit_domains(examples, list(weights))
+    if lacking := [domain for domain in weights if weights[domain] and domain not in model.domains]:
+        log.warning("no labelled text for %s; the other domains share that weight", lacking)
     members = settle(model.memberships(docs))
     if total_tokens is None:
         total_tokens = members.agg(F.sum("n_tokens")).first()[0] or 0
@@ -80,7 +95,10 @@ def plan_mixture(
         }
     )
     targets, expected = (dict(zip(model.domains, each.tolist())) for each in (targets, expected))
-    return Mixture(plan, targets, expected)
+    mixture = Mixture(plan, targets, expected)
+    if mixture.missed:
+        log.warning("rates up to %s miss targets by these tokens: %s", max_rate, mixture.missed)
+    return mixture
 
 
 def fit_rates(

@@ -87,6 +87,18 @@ def test_domains_without_examples_odd_ids_and_an_empty_table(spark):
     assert values(plan_mixture(empty, examples_of(spark), WEIGHTS).apply(empty), "doc_id") == []
 
 
+def test_a_missed_target_is_reported_and_met_without_the_cap(spark, caplog):
+    domains = ["south", *["north"] * 19]
+    docs = documents(spark, [prose(n, 50, SYLLABLES[domain]) for n, domain in enumerate(domains)])
+    free = plan_mixture(docs, examples_of(spark), WEIGHTS, max_rate=np.inf)
+    assert not free.missed and not caplog.text
+    assert by_key(free.plan, "doc_id", "rate")[0] == pytest.approx(15, rel=0.01)
+
+    capped = plan_mixture(docs, examples_of(spark), WEIGHTS | {"east": 1})
+    assert capped.missed == pytest.approx({"south": -550}, rel=0.01)
+    assert "no labelled text for ['east']" in caplog.text and "miss targets" in caplog.text
+
+
 @pytest.mark.parametrize("weights", [{}, {"north": 0}, {"north": 2, "south": -1}])
 def test_senseless_weights_are_refused(spark, weights):
     with pytest.raises(ValueError, match="weights"):
