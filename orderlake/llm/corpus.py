@@ -25,6 +25,7 @@ def settle(rows: DataFrame) -> DataFrame:
 def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
     """Leave out rows without a ``key``; of rows that share one, keep the greatest ``content``.
 
+    If that ties too, the row that is greatest as text stays, so a retried task picks the same one.
     Only the key column is read to find repeats, and a table without any is not shuffled.
     """
     rows = rows.where(F.col(key).isNotNull())
@@ -33,7 +34,8 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text")
     if not repeated.count():
         return rows
     repeated = broadcast_if_small(settle(repeated))
-    greatest = F.max_by(F.struct("*"), F.struct(content)).alias("row")
+    whole = F.struct("*")
+    greatest = F.max_by(whole, F.struct(content, whole.cast("string"))).alias("row")
     chosen = rows.join(repeated, key, "left_semi").groupBy(key).agg(greatest).select("row.*")
     return rows.join(repeated, key, "left_anti").unionByName(chosen).select(columns_of(rows))
 
