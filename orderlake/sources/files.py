@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter, SparkSession
 
 
@@ -88,6 +89,16 @@ def read_note(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def find_note(spark: SparkSession, path: str) -> str | None:
+    """The text of a note that another job may rename at any moment, if it is there."""
+    try:
+        return read_note(spark, path) if exists(spark, path) else None
+    except Py4JJavaError:
+        if exists(spark, path):
+            raise
+        return None
+
+
 class OwnFolder:
     """A new, uniquely named folder. It is the only kind of path the library ever removes."""
 

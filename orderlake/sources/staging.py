@@ -15,6 +15,7 @@ import logging
 import uuid
 from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
+from copy import deepcopy
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -140,7 +141,7 @@ class Staging:
         """
         self.recover()
         before = self.progress()
-        after = Progress(before.serial + 1, before.batches | {job: batch}, before.marks)
+        after = Progress(before.serial + 1, before.batches | {job: batch}, deepcopy(before.marks))
         folder = files.OwnFolder(self._spark, self._folder, job)
         try:
             change = Change(self._spark, folder.path, after)
@@ -152,7 +153,12 @@ class Staging:
             folder.remove()
             raise
         self._own = folder
-        note = {"folder": folder.path, "progress": asdict(after), "writes": [*map(asdict, writes)]}
+        note = {
+            "folder": folder.path,
+            "before": asdict(before),
+            "progress": asdict(after),
+            "writes": [*map(asdict, writes)],
+        }
         files.create_note(self._spark, self._pending, json.dumps(note))
         self._apply(note, again=False)
 
@@ -162,7 +168,13 @@ class Staging:
             self._apply(json.loads(files.read_note(self._spark, self._pending)), again=True)
 
     def progress(self) -> Progress:
-        """Where the last finished change left off."""
+        """Where the last finished change left off.
+
+        While a change is pending, the progress note may be half written. A job that reads beside
+        the writer, or after its crash, gets the copy that the change has kept.
+        """
+        if pending := files.find_note(self._spark, self._pending):
+            return Progress(**json.loads(pending)["before"])
         if not files.exists(self._spark, self._progress):
             return Progress()
         return Progress(**json.loads(files.read_note(self._spark, self._progress)))
