@@ -13,13 +13,14 @@ from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from orderlake.llm.arrays import binary_column, flat_bytes, flat_values
 
 # Contractions, letters, numbers, other visible characters, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 800_000
 LONGEST_CACHED_WORD = 48
 JOINED_WORDS = 256
 
@@ -59,30 +60,52 @@ def _blank_before_visible(data: np.ndarray) -> np.ndarray:
 
 
 class WordCache:
-    """Encodes batches of texts through ``encode_words``, remembering a bounded number of words."""
+    """Encodes batches of texts through ``encode_words``, remembering a bounded number of words.
+
+    Words and ids are kept in Arrow arrays, which take far less memory than Python objects. A full
+    cache forgets the half that the fewest batches have used of late.
+    """
 
     def __init__(self, encode_words: Callable[[list[bytes]], pa.Array]):
         self._encode_words = encode_words
-        self._known: dict[bytes, bytes] = {}
+        self._words = self._ids = pa.array([], pa.large_binary())
+        self._uses = np.zeros(0, np.int32)
+
+    def __len__(self) -> int:
+        return len(self._words)
 
     def encode(self, texts: pa.Array, uncut: Iterable[int] = ()) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of the texts among them."""
         data, offsets = flat_bytes(texts)
         bounds = word_bounds(data, offsets, uncut)
         words = binary_column(data, bounds).dictionary_encode()
-        packed = self._packed_ids(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, word_offsets = flat_bytes(pa.array(packed, pa.large_binary()).take(words.indices))
+        ids, word_offsets = flat_bytes(self._packed_ids(words.dictionary).take(words.indices))
         return ids.view("<i4"), word_offsets[bounds.searchsorted(offsets)] // 4
 
-    def _packed_ids(self, words: list[bytes]) -> list[bytes]:
-        packed = list(map(self._known.get, words))
-        missing = [index for index, ids in enumerate(packed) if ids is None]
-        if len(self._known) + len(missing) > CACHED_WORDS:
-            self._known = {word: ids for word, ids in zip(words, packed) if ids is not None}
-        values, offsets = flat_values(self._encode_words([words[index] for index in missing]))
-        encoded = binary_column(values, 4 * offsets).to_numpy(zero_copy_only=False)
-        for index, ids in zip(missing, encoded):
-            packed[index] = ids
-            if len(words[index]) <= LONGEST_CACHED_WORD:
-                self._known[words[index]] = ids
+    def _packed_ids(self, words: pa.Array) -> pa.Array:
+        """The ids of each of these distinct words, as bytes."""
+        places = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        hits = (places >= 0).nonzero()[0]
+        self._uses[hits] += 1
+        order = np.full(len(words), -1)
+        order[places[hits]] = np.arange(len(hits))
+        missing = (order < 0).nonzero()[0]
+        order[missing] = np.arange(len(hits), len(words))
+
+        new_words = words.take(missing)
+        encoded = self._encode_words(new_words.to_numpy(zero_copy_only=False).tolist())
+        values, offsets = flat_values(encoded)
+        new_ids = binary_column(values, 4 * offsets)
+        packed = pa.concat_arrays([self._ids.take(hits), new_ids]).take(order)
+        self._remember(new_words, new_ids)
         return packed
+
+    def _remember(self, words: pa.Array, ids: pa.Array) -> None:
+        short = pc.less_equal(pc.binary_length(words), LONGEST_CACHED_WORD)
+        self._words = pa.concat_arrays([self._words, words.filter(short)])
+        self._ids = pa.concat_arrays([self._ids, ids.filter(short)])
+        self._uses = np.append(self._uses, np.ones(short.true_count, np.int32))
+        if len(self) > CACHED_WORDS:
+            kept = np.sort(self._uses.argsort(kind="stable")[len(self) - CACHED_WORDS // 2 :])
+            self._words, self._ids = self._words.take(kept), self._ids.take(kept)
+            self._uses = self._uses[kept] // 2
