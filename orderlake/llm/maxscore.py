@@ -114,7 +114,11 @@ def _flat_vectors(vectors: pa.Table) -> tuple[np.ndarray, ...]:
 
 
 class InvertedIndex:
-    """One shard's postings by term and row, with each term's lowest and highest weight."""
+    """One shard's postings by term and row, with each term's lowest and highest weight.
+
+    A term that at least half the rows have also gets an array with a place for every row. That is
+    traversed without looking rows up and probed without a search, for at most twice the weights.
+    """
 
     def __init__(self, terms: np.ndarray, weights: np.ndarray, offsets: np.ndarray):
         self._size = len(offsets) - 1
@@ -123,10 +127,15 @@ class InvertedIndex:
         self._starts = offsets_of(lengths)
         self._rows = np.arange(self._size).repeat(np.diff(offsets))[order]
         self._weights = weights[order]
-        self._keys = lists[order] * self._size + self._rows
         self._lowest = np.minimum.reduceat(self._weights, self._starts[:-1]).clip(max=0)
         self._highest = np.maximum.reduceat(self._weights, self._starts[:-1]).clip(min=0)
 
+        self._by_row: dict[int, np.ndarray] = {}
+        for number in (2 * lengths >= self._size).nonzero()[0].tolist():
+            rows, own_weights = self._postings(number)
+            self._by_row[number] = np.zeros(self._size, np.int64)
+            self._by_row[number][rows] = own_weights
+
     def search(
         self, terms: np.ndarray, weights: np.ndarray, eligible: np.ndarray, k: int
     ) -> tuple[np.ndarray, np.ndarray]:
@@ -149,7 +158,7 @@ class InvertedIndex:
         self._traverse(lists[lead:essential], weights[lead:essential], scores)
         rows, scores = eligible, scores[eligible]
         for at in range(essential, len(lists), PROBED_TOGETHER):
-            competitive = scores + reach[at] >= threshold
+            competitive = (scores + reach[at] >= threshold).nonzero()[0]
             rows, probed = rows[competitive], slice(at, at + PROBED_TOGETHER)
             scores = scores[competitive] + self._probe(lists[probed], weights[probed], rows)
 
@@ -170,13 +179,26 @@ class InvertedIndex:
         rising = bounds.argsort()
         return lists[rising][::-1], weights[rising][::-1], bounds[rising].cumsum()[::-1]
 
+    def _postings(self, number: int) -> tuple[np.ndarray, np.ndarray]:
+        postings = slice(self._starts[number], self._starts[number + 1])
+        return self._rows[postings], self._weights[postings]
+
     def _traverse(self, lists: np.ndarray, weights: np.ndarray, scores: np.ndarray) -> None:
-        for number, weight in zip(lists, weights[:, None]):
-            postings = slice(self._starts[number], self._starts[number + 1])
-            np.add.at(scores, self._rows[postings], weight * self._weights[postings])
+        for number, weight in zip(lists.tolist(), weights[:, None]):
+            if number in self._by_row:
+                scores += weight * self._by_row[number]
+            else:
+                rows, own_weights = self._postings(number)
+                np.add.at(scores, rows, weight * own_weights)
 
     def _probe(self, lists: np.ndarray, weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """What these terms add to the scores of ``rows``, by binary search in their postings."""
-        wanted = lists[:, None] * self._size + rows
-        at = self._keys.searchsorted(wanted).clip(max=len(self._keys) - 1)
-        return (weights[:, None] * np.where(self._keys[at] == wanted, self._weights[at], 0)).sum(0)
+        """What these terms add to the scores of ``rows``. Short lists take a binary search."""
+        added = np.zeros(len(rows), weights.dtype)
+        for number, weight in zip(lists.tolist(), weights[:, None]):
+            if number in self._by_row:
+                added += weight * self._by_row[number].take(rows)
+            else:
+                listed, own_weights = self._postings(number)
+                at = listed.searchsorted(rows).clip(max=len(listed) - 1)
+                added += weight * np.where(listed[at] == rows, own_weights[at], 0)
+        return added

@@ -64,6 +64,18 @@ def test_the_postings_of_weak_terms_are_never_traversed(monkeypatch):
     assert (best.tolist(), scores.tolist(), traversed) == ([0, 100, 200], [53] * 3, [3])
 
 
+def test_common_and_rare_terms_in_one_index_score_like_a_matrix_product():
+    chance = np.random.default_rng(0)
+    table = chance.integers(-50, 50, (400, 40)) * (chance.random((400, 40)) < np.arange(40) / 39)
+    rows, terms = table.nonzero()
+    index = InvertedIndex(terms, table[rows, terms], rows.searchsorted(np.arange(401)))
+    for query in table[:100]:
+        best, scores = index.search(np.arange(40), query, np.arange(400), 5)
+        expected = (-table @ query).argsort(kind="stable")[:5]
+        assert best.tolist() == expected.tolist()
+        assert scores.tolist() == (table[expected] @ query).tolist()
+
+
 def test_unfit_embeddings_are_left_out_and_the_rest_rounded_down(spark):
     rows = [[0.5, -0.001], [], None, [1.0, None], [math.nan], [math.inf], [-math.inf, 1.0]]
     embeddings = frame(spark, "vec_id long, embedding array<float>", enumerate(rows))
