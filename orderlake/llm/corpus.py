@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.operators.skew import BROADCAST_ROWS, broadcast_if_small, can_broadcast
@@ -76,8 +76,7 @@ def possibly_among(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     more others slip through, so an exact join or comparison has to follow.
     """
     hashed = F.xxhash64("doc_id")
-    word = F.pmod(F.shiftright(hashed, 6), F.lit(BROADCAST_ROWS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
+    word, bit = F.pmod(F.shiftright(hashed, 6), F.lit(BROADCAST_ROWS)), _bit(hashed)
     bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
     is_set = (word == bitmap["word"]) & (bit.bitwiseAND(bitmap["bits"]) != 0)
     return docs.join(F.broadcast(bitmap), is_set, "left_semi")
@@ -88,12 +87,27 @@ def with_texts(rows: DataFrame, corpus: DataFrame) -> DataFrame:
     return possibly_among(corpus, rows).join(rows.hint("shuffle_hash"), "doc_id")
 
 
-def beside_texts(rows: DataFrame) -> DataFrame:
-    """Mark narrow rows for a join that leaves the texts in place, or else never sorts them."""
-    return rows.hint("broadcast" if can_broadcast(rows.count()) else "shuffle_hash")
+def join_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """Join documents to the distinct rows of a narrow table by ``doc_id``, exactly.
+
+    Rows of ``ids`` that agree in their other columns shrink to a bit each, in words of 64
+    neighbouring ids. Up to ``BROADCAST_ROWS`` words, which hold 32 million consecutive ids, leave
+    the texts in place. With more words the texts are shuffled, but never sorted. The two sides have
+    the aliases ``docs`` and ``ids``.
+    """
+    doc_id, others = F.col("doc_id").cast("long"), columns_of(ids.drop("doc_id"))
+    word, bit = F.shiftright(doc_id, 6), _bit(doc_id)
+    words = settle(ids.groupBy(word.alias("word"), *others).agg(F.bit_or(bit).alias("bits")))
+    words = words.hint("broadcast" if can_broadcast(words.count()) else "shuffle_hash")
+    is_set = (word == F.col("ids.word")) & (bit.bitwiseAND(F.col("ids.bits")) != 0)
+    return docs.alias("docs").join(words.alias("ids"), is_set, how)
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """All columns of the documents whose id is not in ``dropped``, one row for each id."""
-    ids = beside_texts(settle(dropped.select("doc_id")))
-    return one_row_per_id(docs).join(ids, "doc_id", "left_anti").select(columns_of(docs))
+    return join_ids(one_row_per_id(docs), dropped.select("doc_id"), "left_anti")
+
+
+def _bit(number: Column) -> Column:
+    """The long in which only bit ``number`` modulo 64 is set."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63).cast("int"))

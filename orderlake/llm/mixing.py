@@ -18,7 +18,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.corpus import beside_texts, columns_of, one_row_per_id, settle
+from orderlake.llm.corpus import columns_of, join_ids, one_row_per_id, settle
 from orderlake.llm.domains import fit_domains
 
 log = logging.getLogger(__name__)
@@ -50,10 +50,10 @@ class Mixture:
 
     def apply(self, docs: DataFrame) -> DataFrame:
         """All columns of each document, as often as the plan says. Copies keep their id."""
-        copies = beside_texts(self.plan.where("copies > 0").select("doc_id", "copies"))
-        drawn = one_row_per_id(docs).alias("docs").join(copies.alias("plan"), "doc_id")
+        copies = self.plan.where("copies > 0").select("doc_id", "copies")
+        drawn = join_ids(one_row_per_id(docs), copies, "inner")
         whole = F.struct(*columns_of(docs, "docs"))
-        return drawn.select(F.inline(F.array_repeat(whole, F.col("plan.copies"))))
+        return drawn.select(F.inline(F.array_repeat(whole, F.col("ids.copies"))))
 
 
 def plan_mixture(

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm import byte_bpe, maxscore, mixing, quality, simhash, token_files
-from orderlake.llm.corpus import beside_texts, document_bytes
+from orderlake.llm.corpus import document_bytes, join_ids
 from orderlake.llm.exact_dedup import exact_duplicates, lower_ascii
 from orderlake.llm.html_text import extract_text
 from orderlake.llm.json_tokenizer import JsonTokenizer
@@ -74,7 +74,7 @@ def standard_vocabulary() -> byte_bpe.ByteBpe:
 
 def plan_languages(docs: DataFrame, labels: DataFrame) -> mixing.Mixture:
     """Mix to ``LANGUAGE_WEIGHTS``. Only the ``lang`` of labelled documents is trusted."""
-    labelled = docs.join(beside_texts(labels.select("doc_id")), "doc_id", "left_semi")
+    labelled = join_ids(docs, labels.select("doc_id"), "left_semi")
     examples = labelled.selectExpr("text", "lang AS domain")
     return mixing.plan_mixture(docs, examples, LANGUAGE_WEIGHTS)
 
