@@ -75,11 +75,7 @@ def possibly_among(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     The ids are hashed into a bitmap of at most ``BROADCAST_ROWS`` words. The more there are, the
     more others slip through, so an exact join or comparison has to follow.
     """
-    hashed = F.xxhash64("doc_id")
-    word, bit = F.pmod(F.shiftright(hashed, 6), F.lit(BROADCAST_ROWS)), _bit(hashed)
-    bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
-    is_set = (word == bitmap["word"]) & (bit.bitwiseAND(bitmap["bits"]) != 0)
-    return docs.join(F.broadcast(bitmap), is_set, "left_semi")
+    return _sift(docs, wanted, "left_semi")
 
 
 def with_texts(rows: DataFrame, corpus: DataFrame) -> DataFrame:
@@ -87,6 +83,18 @@ def with_texts(rows: DataFrame, corpus: DataFrame) -> DataFrame:
     return possibly_among(corpus, rows).join(rows.hint("shuffle_hash"), "doc_id")
 
 
+def with_all_texts(rows: DataFrame, corpus: DataFrame) -> DataFrame:
+    """Like ``with_texts``, but the other documents are there too, with nulls.
+
+    They come from a second scan and are not shuffled, unless ``rows`` would fill the bitmap.
+    """
+    narrow = rows.hint("shuffle_hash")
+    if rows.count() > 64 * BROADCAST_ROWS:
+        return corpus.join(narrow, "doc_id", "left")
+    joined = possibly_among(corpus, rows).join(narrow, "doc_id", "left")
+    return joined.unionByName(_sift(corpus, rows, "left_anti"), allowMissingColumns=True)
+
+
 def join_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     """Join documents to the distinct rows of a narrow table by ``doc_id``, exactly.
 
@@ -108,6 +116,14 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return join_ids(one_row_per_id(docs), dropped.select("doc_id"), "left_anti")
 
 
+def _sift(docs: DataFrame, wanted: DataFrame, how: str) -> DataFrame:
+    hashed = F.xxhash64("doc_id")
+    word, bit = F.pmod(F.shiftright(hashed, 6), F.lit(BROADCAST_ROWS)), _bit(hashed)
+    bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    is_set = (word == bitmap["word"]) & (bit.bitwiseAND(bitmap["bits"]) != 0)
+    return docs.join(F.broadcast(bitmap), is_set, how)
+
+
 def _bit(number: Column) -> Column:
     """The long in which only bit ``number`` modulo 64 is set."""
     return F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63).cast("int"))

@@ -17,7 +17,14 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from orderlake.llm.batches import Columns, map_batches
-from orderlake.llm.corpus import by_document, document_bytes, not_alone, settle, with_texts
+from orderlake.llm.corpus import (
+    by_document,
+    document_bytes,
+    not_alone,
+    settle,
+    with_all_texts,
+    with_texts,
+)
 
 _MODULUS = (1 << 61) - 1
 _BASE = 1_000_003
@@ -89,7 +96,7 @@ def remove_repeated_chunks(
     removed = suspects.join(spared, ["doc_id", "chunk_no"], "left_anti")
     removed = settle(removed.groupBy("doc_id").agg(F.collect_list("chunk_no").alias("removed")))
     return map_batches(
-        corpus.join(removed.hint("shuffle_hash"), "doc_id", "left"),
+        with_all_texts(removed, corpus),
         lambda batch: _rebuild(batch, chunker),
         "doc_id long, text string, n_chunks long, n_removed_chunks long, n_removed_lines long",
     )
