@@ -1,8 +1,10 @@
 """Removing runs of lines that repeat across a corpus, such as licences, menus and footers.
 
-A chunk ends wherever a rolling hash of the last few lines says so. Its boundaries depend on nearby
-content alone, so a shared passage is cut alike in every document, whatever comes before it.
-Only the hashes of chunks are shuffled at first, and then the bytes of those whose hash recurs.
+A chunk ends wherever a rolling hash of the last few lines says so. The first cuts in a shared
+passage depend on the text before it, so its copies may have no chunk in common. The shortest run
+that counts as a repeat is therefore also compared from every line on, across the cuts. These runs
+cover a repeated passage from its first line to its last, whatever surrounds it.
+Only the hashes of chunks and runs are shuffled at first, then the bytes of those whose hash recurs.
 """
 
 from __future__ import annotations
@@ -35,7 +37,7 @@ class Chunker:
     """Cuts after a line where the hash of the last ``window_lines`` divides by ``divisor``.
 
     Blank lines are neither hashed nor counted. A chunk has ``min_lines`` to ``max_lines``, but the
-    last of a text may be shorter, and is then never removed.
+    last of a text may be shorter, and is then no repeat by itself.
     """
 
     window_lines: int = 2
@@ -60,6 +62,22 @@ class Chunker:
         if chunk:
             yield chunk
 
+    def spans(self, data: bytes) -> list[tuple[int, int]]:
+        """Start and end, in bytes, of each long enough chunk and of every run of ``min_lines``."""
+        found, recent, at = set(), deque(maxlen=self.min_lines), 0
+        for lines in self.chunks(data):
+            start, counted = at, 0
+            for line in lines:
+                if line.strip():
+                    counted += 1
+                    recent.append(at)
+                    if len(recent) == self.min_lines:
+                        found.add((recent[0], at + len(line)))
+                at += len(line) + 1
+            if counted >= self.min_lines:
+                found.add((start, at - 1))
+        return sorted(found)
+
     def digest(self, chunk: bytes) -> int:
         return xxh3_64_intdigest(chunk) >> 1
 
@@ -67,11 +85,12 @@ class Chunker:
 def remove_repeated_chunks(
     docs: DataFrame, chunker: Chunker = Chunker(), keep_first: bool = True
 ) -> DataFrame:
-    """Remove the multi-line chunks whose bytes occur more than once, also within one document.
+    """Remove the multi-line passages whose bytes occur more than once, also within one document.
 
-    With ``keep_first``, the earliest occurrence in the document with the smallest id stays.
-    Returns ``doc_id``, the remaining lines as ``text``, ``n_chunks``, ``n_removed_chunks`` and
-    ``n_removed_lines``.
+    With ``keep_first``, the earliest occurrence in the document with the smallest id stays, but for
+    lines that it shares with a later copy of some passage. So every visible line stays somewhere.
+    Returns ``doc_id``, the remaining lines as ``text``, ``n_chunks``, ``n_removed_chunks`` (those
+    of which no line remains) and ``n_removed_lines``.
 
     A null or empty text gives an empty one without chunks, and a very long one is taken whole.
     Rows without an id take no part, and rows that share one are a single document, the one with the
@@ -81,20 +100,20 @@ def remove_repeated_chunks(
     index = map_batches(
         corpus,
         lambda batch: _index(batch, chunker),
-        "doc_id long, chunk_no int, start int, n_bytes int, digest long",
+        "doc_id long, start int, end int, digest long",
     )
-    candidates = settle(by_document(not_alone(settle(index), ["digest"]), "chunks"))
+    candidates = settle(by_document(not_alone(settle(index), ["digest"]).drop("digest"), "spans"))
 
-    copies = (
-        with_texts(candidates, corpus)
-        .select("doc_id", "data", F.inline("chunks"))
-        .groupBy(F.expr("substring(data, start + 1, n_bytes)"))
-        .agg(F.min(F.struct("doc_id", "chunk_no")).alias("first"), F.count("*").alias("copies"))
+    place = ["doc_id", "start", "end"]
+    contents = map_batches(
+        with_texts(candidates, corpus), _contents, "doc_id long, start int, end int, content binary"
+    )
+    copies = contents.groupBy("content").agg(
+        F.min(F.struct(*place)).alias("first"), F.count("*").alias("copies")
     )
     spared = (copies if keep_first else copies.where("copies = 1")).select("first.*")
-    suspects = candidates.select("doc_id", F.explode("chunks.chunk_no").alias("chunk_no"))
-    removed = suspects.join(spared, ["doc_id", "chunk_no"], "left_anti")
-    removed = settle(removed.groupBy("doc_id").agg(F.collect_list("chunk_no").alias("removed")))
+    removed = candidates.select("doc_id", F.inline("spans")).join(spared, place, "left_anti")
+    removed = settle(by_document(removed, "removed"))
     return map_batches(
         with_all_texts(removed, corpus),
         lambda batch: _rebuild(batch, chunker),
@@ -103,22 +122,39 @@ def remove_repeated_chunks(
 
 
 def _index(batch: pa.RecordBatch, chunker: Chunker) -> Columns:
-    rows = []
-    for doc_id, data in zip(batch["doc_id"].to_pylist(), batch["data"].to_pylist()):
-        start = 0
-        for number, lines in enumerate(chunker.chunks(data)):
-            chunk = b"\n".join(lines)
-            if sum(1 for line in lines if line.strip()) >= chunker.min_lines:
-                rows.append((doc_id, number, start, len(chunk), chunker.digest(chunk)))
-            start += len(chunk) + 1
-    return list(zip(*rows)) or [()] * 5
+    rows = [
+        (doc_id, start, end, chunker.digest(data[start:end]))
+        for doc_id, data in zip(batch["doc_id"].to_pylist(), batch["data"].to_pylist())
+        for start, end in chunker.spans(data)
+    ]
+    return list(zip(*rows)) or [()] * 4
+
+
+def _contents(batch: pa.RecordBatch) -> Columns:
+    rows = [
+        (doc["doc_id"], span["start"], span["end"], doc["data"][span["start"] : span["end"]])
+        for doc in batch.to_pylist()
+        for span in doc["spans"]
+    ]
+    return list(zip(*rows))
 
 
 def _rebuild(batch: pa.RecordBatch, chunker: Chunker) -> Columns:
     rows = []
-    for data, numbers in zip(batch["data"].to_pylist(), batch["removed"].to_pylist()):
-        chunks, removed = list(chunker.chunks(data)), set(numbers or ())
-        kept = (b"\n".join(lines) for number, lines in enumerate(chunks) if number not in removed)
+    for data, spans in zip(batch["data"].to_pylist(), batch["removed"].to_pylist()):
+        # A span takes the line feed after it along, so that an empty last line is marked too.
+        is_removed = bytearray(len(data) + 1)
+        for span in spans or ():
+            start, stop = span["start"], span["end"] + 1
+            is_removed[start:stop] = b"\1" * (stop - start)
+        chunks, kept, emptied, at = list(chunker.chunks(data)), [], 0, 0
+        for lines in chunks:
+            before = len(kept)
+            for line in lines:
+                if not is_removed[at]:
+                    kept.append(line)
+                at += len(line) + 1
+            emptied += len(kept) == before
         text = b"\n".join(kept).decode(errors="replace")
-        rows.append((text, len(chunks), len(removed), sum(len(chunks[at]) for at in removed)))
+        rows.append((text, len(chunks), emptied, sum(map(len, chunks)) - len(kept)))
     return batch["doc_id"], *zip(*rows)

@@ -80,7 +80,7 @@ def plan_languages(docs: DataFrame, labels: DataFrame) -> mixing.Mixture:
 
 
 def line_chunk_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the multi-line chunks that an earlier place in the corpus has."""
+    """Every document without the multi-line passages that an earlier place in the corpus has."""
     return remove_repeated_chunks(read_table(spark, folder, "documents"))
 
 

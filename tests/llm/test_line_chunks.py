@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import accumulate, pairwise
 
 import pytest
 
@@ -18,19 +19,35 @@ def chunks_of(text: str | None) -> list[tuple[str, ...]]:
     return [tuple(line.decode() for line in chunk) for chunk in chunks]
 
 
+def passages_of(chunks: list[tuple[str, ...]]) -> list[tuple[range, tuple[str, ...]]]:
+    """The line numbers and lines of every multi-line chunk, and of any 2 to 4 visible lines."""
+    lines = [line for chunk in chunks for line in chunk]
+    is_visible = [bool(line.strip(" \t\r\v\f")) for line in lines]
+    visible = [number for number in range(len(lines)) if is_visible[number]]
+    bounds = {(start, end) for start, end in bounds_of(chunks) if sum(is_visible[start:end]) > 1}
+    bounds |= {(first, last + 1) for n in (1, 2, 3) for first, last in zip(visible, visible[n:])}
+    return [(range(start, end), tuple(lines[start:end])) for start, end in sorted(bounds)]
+
+
+def bounds_of(chunks: list[tuple[str, ...]]) -> list[tuple[int, int]]:
+    return list(pairwise(accumulate(map(len, chunks), initial=0)))
+
+
 def brute_force(texts: dict, keep_first: bool = True) -> dict:
     chunked = {doc_id: chunks_of(text) for doc_id, text in sorted(texts.items())}
-    copies = Counter(chunk for chunks in chunked.values() for chunk in chunks)
+    passages = {doc_id: passages_of(chunks) for doc_id, chunks in chunked.items()}
+    copies = Counter(passage for found in passages.values() for _, passage in found)
     seen, result = set(), {}
     for doc_id, chunks in chunked.items():
-        kept, removed = [], []
-        for chunk in chunks:
-            repeats = chunk in seen if keep_first else copies[chunk] > 1
-            is_long = sum(bool(line.strip(" \t\r\v\f")) for line in chunk) > 1
-            (removed if repeats and is_long else kept).append(chunk)
-            seen.add(chunk)
-        text = "\n".join(line for chunk in kept for line in chunk)
-        result[doc_id] = (text, len(chunks), len(removed), sum(map(len, removed)))
+        removed = set()
+        for numbers, passage in passages[doc_id]:
+            if passage in seen if keep_first else copies[passage] > 1:
+                removed.update(numbers)
+            seen.add(passage)
+        lines = (line for chunk in chunks for line in chunk)
+        text = "\n".join(line for number, line in enumerate(lines) if number not in removed)
+        emptied = sum(removed.issuperset(range(*bounds)) for bounds in bounds_of(chunks))
+        result[doc_id] = (text, len(chunks), emptied, len(removed))
     return result
 
 
@@ -67,6 +84,21 @@ def test_a_passage_stays_in_the_first_document_and_single_lines_stay_everywhere(
     assert found[1][0].startswith("intro 2\nintro 2") and found[1][3] > 25
 
 
+@pytest.mark.parametrize("keep_first", [True, False])
+def test_short_passages_go_whole_whatever_surrounds_them(spark, keep_first):
+    chance, texts, expected = random.Random(2), [], []
+    for number, n_lines in enumerate([*range(2, 9)] * 20):
+        passage = [f"passage {number} line {line}" for line in range(n_lines)]
+        passage = chance.choice(["\n", "\n\n"]).join(passage)
+        for copy in range(3):
+            own = [f"text {len(texts)} line {line}" for line in range(chance.randint(0, 9))]
+            at = chance.randint(0, len(own))
+            texts.append("\n".join([*own[:at], passage, *own[at:]]))
+            expected.append(texts[-1] if keep_first and not copy else "\n".join(own))
+    found = remove_repeated_chunks(documents(spark, texts), keep_first=keep_first)
+    assert by_key(found, "doc_id", "text") == dict(enumerate(expected))
+
+
 @pytest.mark.parametrize("keep_first", [True, False])
 def test_odd_and_overlapping_texts_match_brute_force(spark, keep_first):
     texts = overlapping_texts()
