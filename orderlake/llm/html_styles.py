@@ -96,10 +96,14 @@ class StyleSheets:
         self._rules[marks[-1]].append((set(marks), declaration))
 
 
-def _style_elements(parent: Element) -> Iterator[Element]:
-    for child in parent.children:
-        if isinstance(child, Element) and child.name != "template":
-            yield from [child] if child.name == "style" else _style_elements(child)
+def _style_elements(page: Element) -> Iterator[Element]:
+    pending = [page]
+    while pending:
+        element = pending.pop()
+        if element.name == "style":
+            yield element
+        elif element.name != "template":
+            pending += [child for child in reversed(element.children) if isinstance(child, Element)]
 
 
 def _blocks(sheet: str) -> Iterator[tuple[str, str, bool]]:

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from typing import NamedTuple
+from collections.abc import Generator
+from typing import NamedTuple, TypeVar
 from unicodedata import combining, east_asian_width
 
 import pyarrow as pa
@@ -39,6 +40,11 @@ _SECTION_ORDER = {"thead": 0, "tbody": 1, "tfoot": 2}
 _COLLAPSIBLE = re.compile(r"[ \t\n\f\r]{2,}|[\t\n\f\r]")
 _NUMBER = re.compile(r"\s*(-?\d{1,9})")
 
+_Result = TypeVar("_Result")
+# Work on one element. It yields the work on each child, and goes on when that has been done.
+# Keeping these on a list instead of the call stack lets a page be nested to any depth.
+_Work = Generator[Generator, None, _Result]
+
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """``page_id`` and the visible ``text`` of its ``html``.
@@ -58,8 +64,14 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
 
 def visible_text(html: str) -> str:
-    page = parse_html(html)
-    return "\n".join(_content_lines(page, _Style(StyleSheets(page))))
+    page, flow = parse_html(html), _Flow()
+    pending = [_render_content(page, _Style(StyleSheets(page)), flow)]
+    while pending:
+        if child := next(pending[-1], None):
+            pending.append(child)
+        else:
+            pending.pop()
+    return "\n".join(_spelled_out(flow.finish()))
 
 
 class _Style(NamedTuple):
@@ -87,11 +99,21 @@ class _Markers:
         return f"{number}. " if self._numbered else "- "
 
 
+class _Indented(NamedTuple):
+    """Lines under a marker, the first and last not blank. They are not copied at every level."""
+
+    marker: str
+    lines: _Lines
+
+
+_Lines = list[str | _Indented]
+
+
 class _Flow:
     """Lines in the making. Margins that meet collapse, and those at either end disappear."""
 
     def __init__(self):
-        self.lines: list[str] = []
+        self.lines: _Lines = []
         self._pieces: list[str] = []
         self._owes_blank_line = False
 
@@ -117,7 +139,7 @@ class _Flow:
             self.break_line()
         self._owes_blank_line |= set_off
 
-    def add(self, lines: list[str]) -> None:
+    def add(self, lines: _Lines) -> None:
         if not lines or not (self.lines or any(lines)):
             return
         if self._owes_blank_line and self.lines and self.lines[-1]:
@@ -125,6 +147,12 @@ class _Flow:
         self._owes_blank_line = False
         self.lines += lines
 
+    def finish(self) -> _Lines:
+        self.end_block()
+        while self.lines and not self.lines[-1]:
+            self.lines.pop()
+        return self.lines
+
 
 def _number(element: Element, attribute: str, default: int) -> int:
     number = _NUMBER.match(element.attributes.get(attribute, ""))
@@ -152,16 +180,13 @@ def _displayed(parent: Element, style: _Style) -> list[tuple[Element, _Style]]:
     return [(child, own) for child in parent.children if (own := _style_of(child, style))]
 
 
-def _content_lines(element: Element, style: _Style) -> list[str]:
+def _content_lines(element: Element, style: _Style) -> _Work[_Lines]:
     flow = _Flow()
-    _render_content(element, style, flow)
-    flow.end_block()
-    while flow.lines and not flow.lines[-1]:
-        flow.lines.pop()
-    return flow.lines
+    yield from _render_content(element, style, flow)
+    return flow.finish()
 
 
-def _render_content(element: Element, style: _Style, flow: _Flow) -> None:
+def _render_content(element: Element, style: _Style, flow: _Flow) -> _Work[None]:
     children = element.children
     if element.name == "details" and "open" not in element.attributes:
         children = [child for child in children if getattr(child, "name", "") == "summary"][:1]
@@ -169,12 +194,12 @@ def _render_content(element: Element, style: _Style, flow: _Flow) -> None:
         children = [children[0].removeprefix("\n"), *children[1:]]
     for child in children:
         if isinstance(child, Element):
-            _render(child, style, flow)
+            yield _render(child, style, flow)
         elif style.visible:
             flow.write(child, style.preformatted)
 
 
-def _render(element: Element, inherited: _Style, flow: _Flow) -> None:
+def _render(element: Element, inherited: _Style, flow: _Flow) -> _Work[None]:
     if not (style := _style_of(element, inherited)):
         return
     name = element.name
@@ -184,49 +209,68 @@ def _render(element: Element, inherited: _Style, flow: _Flow) -> None:
     elif is_block or name == "table":
         set_off = name in _SET_OFF and not (name in LISTS and inherited.markers)
         flow.end_block(set_off)
-        _render_block(element, style, flow)
+        yield from _render_block(element, style, flow)
         flow.end_block(set_off)
     else:
-        _render_content(element, style, flow)
+        yield from _render_content(element, style, flow)
 
 
-def _render_block(element: Element, style: _Style, flow: _Flow) -> None:
+def _render_block(element: Element, style: _Style, flow: _Flow) -> _Work[None]:
     if element.name == "table":
-        flow.add(_table_lines(element, style))
+        flow.add((yield from _table_lines(element, style)))
     elif element.name == "li":
         marker = style.markers.mark(element) if style.markers else "- "
-        flow.add(_indented(_content_lines(element, style), marker))
+        flow.add(_indented((yield from _content_lines(element, style)), marker))
     elif element.name in ("blockquote", "dd"):
-        flow.add(_indented(_content_lines(element, style), "  "))
+        flow.add(_indented((yield from _content_lines(element, style)), "  "))
     else:
-        _render_content(element, style, flow)
+        yield from _render_content(element, style, flow)
+
 
+def _indented(lines: _Lines, marker: str) -> _Lines:
+    return [_Indented(marker, lines)] if lines else []
 
-def _indented(lines: list[str], marker: str) -> list[str]:
-    indent = " " * len(marker)
-    return [line and (indent if number else marker) + line for number, line in enumerate(lines)]
+
+def _spelled_out(lines: _Lines) -> list[str]:
+    """Each line with all its indentation, and the markers of the blocks that it is the first of."""
+    found, markers, pending = [], "", [(iter(lines), 0)]
+    while pending:
+        rest, indent = pending[-1]
+        for line in rest:
+            if isinstance(line, _Indented):
+                markers += line.marker
+                pending.append((iter(line.lines), indent + len(line.marker)))
+                break
+            found.append(line and markers.rjust(indent) + line)
+            markers = ""
+        else:
+            pending.pop()
+    return found
 
 
 class _Cell(NamedTuple):
     column: int
     end_column: int
-    lines: list[str]
+    lines: _Lines
 
 
-def _table_lines(table: Element, style: _Style) -> list[str]:
+def _table_lines(table: Element, style: _Style) -> _Work[_Lines]:
     lines, rows = [], []
     parts = _displayed(table, style)
     for part, own in sorted(parts, key=lambda part: _SECTION_ORDER.get(part[0].name, 0)):
         if part.name == "caption":
-            lines += _content_lines(part, own)
+            lines += yield from _content_lines(part, own)
         else:
-            rows += _placed_cells(part, own)
+            rows += yield from _placed_cells(part, own)
 
     starts = _column_starts([cell for row in rows for cell in row])
     for row in rows:
+        if len(row) == 1:
+            lines += _indented(row[0].lines, " " * starts[row[0].column])
+            continue
         pieces, used = defaultdict(list), defaultdict(int)
         for cell in row:
-            for number, line in enumerate(cell.lines):
+            for number, line in enumerate(_spelled_out(cell.lines)):
                 padding = max(starts[cell.column] - used[number], CELL_GAP if used[number] else 0)
                 pieces[number].append(" " * padding + line)
                 used[number] += padding + _width(line)
@@ -234,8 +278,8 @@ def _table_lines(table: Element, style: _Style) -> list[str]:
     return lines
 
 
-def _placed_cells(section: Element, style: _Style) -> list[list[_Cell]]:
-    """The cells of each row, moved past the columns that cells from rows above still cover."""
+def _placed_cells(section: Element, style: _Style) -> _Work[list[list[_Cell]]]:
+    """Each row's cells with text, moved past the columns that cells from above still cover."""
     rows, covered_until = [], {}
     for number, (row, row_style) in enumerate(_displayed(section, style)):
         cells, column = [], 0
@@ -245,7 +289,8 @@ def _placed_cells(section: Element, style: _Style) -> list[list[_Cell]]:
             end = column + min(max(_number(cell, "colspan", 1), 1), WIDEST_SPAN)
             until = number + (_number(cell, "rowspan", 1) or len(section.children))
             covered_until |= dict.fromkeys(range(column, min(end, WIDEST_SPAN)), until)
-            cells.append(_Cell(column, end, _content_lines(cell, cell_style)))
+            if lines := (yield from _content_lines(cell, cell_style)):
+                cells.append(_Cell(column, end, lines))
             column = end
         rows.append(cells)
     return rows
@@ -253,10 +298,10 @@ def _placed_cells(section: Element, style: _Style) -> list[list[_Cell]]:
 
 def _column_starts(cells: list[_Cell]) -> dict[int, int]:
     """The leftmost position of each column that clears all cells which end before it."""
-    ending = defaultdict(list)
+    ending, last = defaultdict(list), max((cell.column for cell in cells), default=0)
     for cell in cells:
-        if cell.lines:
-            width = min(max(map(_width, cell.lines)), WIDEST_COLUMN)
+        if cell.end_column <= last:
+            width = min(max(map(_width, _spelled_out(cell.lines))), WIDEST_COLUMN)
             ending[cell.end_column].append((cell.column, width + CELL_GAP))
     starts, position = {}, 0
     for column in sorted({cell.column for cell in cells} | ending.keys()):

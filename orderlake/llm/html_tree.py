@@ -7,13 +7,11 @@ a tree, in time proportional to its length.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Set
 from dataclasses import dataclass, field
 from html import unescape
 
-# Like browsers, the builder puts elements side by side once they are nested this deep.
-MAX_DEPTH = 128
-
 
 def tags(names: str) -> frozenset[str]:
     return frozenset(names.split())
@@ -71,6 +69,10 @@ class Element:
     children: list[Element | str] = field(default_factory=list)
 
 
+# Holds the place of an element that has ended while others inside it are still open.
+_ENDED = Element("")
+
+
 def parse_html(html: str) -> Element:
     """The body of a page. Its head is part of it, since nothing that belongs there is visible."""
     html = html.removeprefix("\N{BYTE ORDER MARK}").replace("\0", "")
@@ -108,6 +110,8 @@ class _TreeBuilder:
     def __init__(self):
         self.body = Element("body")
         self._open = [self.body]
+        # By name, where its elements are in ``_open``, so that no search has to walk through it.
+        self._depths: dict[str, list[int]] = defaultdict(list)
 
     def text(self, text: str) -> None:
         if text and not (self._open[-1].name in _TABLE_FRAME and text.isspace()):
@@ -124,7 +128,7 @@ class _TreeBuilder:
         if name in BLOCKS:
             self._close({"p"}, _SCOPE)
         if name in HEADINGS and self._open[-1].name in HEADINGS:
-            self._open.pop()
+            self._close_from(len(self._open) - 1)
         if name == "table" and self._open[-1].name in _TABLE_FRAME:
             self._close({"table"}, set())
 
@@ -148,7 +152,8 @@ class _TreeBuilder:
             self._close({name}, set() if name == "template" else _SCOPE)
         elif not self._close({name}, _SCOPE | BLOCKS) and (at := self._find({name}, _SCOPE)):
             # An inline element that ends inside a block leaves the block open.
-            del self._open[at]
+            self._depths[name].pop()
+            self._open[at] = _ENDED
 
     def _make_room_in_table(self, name: str) -> bool:
         """Go to the parent that a part of a table needs, adding sections and rows as implied."""
@@ -158,15 +163,14 @@ class _TreeBuilder:
         for implied in ancestors:
             at += 1
             if at == len(self._open) or self._open[at].name not in _TABLE_FRAME:
-                del self._open[at:]
+                self._close_from(at)
                 self._push(Element(implied))
-        del self._open[at + 1 :]
+        self._close_from(at + 1)
         return True
 
     def _push(self, element: Element) -> None:
-        if element.name not in _TABLE_PARTS:
-            del self._open[MAX_DEPTH:]
         self._insert(element)
+        self._depths[element.name].append(len(self._open))
         self._open.append(element)
 
     def _insert(self, node: Element | str) -> None:
@@ -179,15 +183,20 @@ class _TreeBuilder:
 
     def _find(self, names: Set[str], shields: Set[str]) -> int:
         """The depth of the innermost open element with such a name; 0 if none is in reach."""
-        for at in range(len(self._open) - 1, 0, -1):
-            name = self._open[at].name
-            if name in names:
-                return at
-            if name in shields:
-                break
-        return 0
+        if self._open[-1].name in names:
+            return len(self._open) - 1
+        at = self._innermost(names)
+        return at if at and at >= self._innermost(shields) else 0
+
+    def _innermost(self, names: Set[str]) -> int:
+        return max([depths[-1] for depths in map(self._depths.get, names) if depths], default=0)
 
     def _close(self, names: Set[str], shields: Set[str]) -> bool:
         if at := self._find(names, shields):
-            del self._open[at:]
+            self._close_from(at)
         return bool(at)
+
+    def _close_from(self, depth: int) -> None:
+        while len(self._open) > depth or self._open[-1] is _ENDED:
+            if (element := self._open.pop()) is not _ENDED:
+                self._depths[element.name].pop()

@@ -136,6 +136,23 @@ def test_huge_and_deep_pages_keep_all_their_text(unit):
     assert time.process_time() - started < 20
 
 
+@pytest.mark.parametrize("unclosed", ["<b>", "<font>", "<div>", "<table><td>", "<i><div></i>"])
+@pytest.mark.parametrize("depth", [128, 3000])
+def test_visibility_and_layout_are_the_same_at_any_depth(unclosed, depth):
+    pages = {
+        "<div hidden><p>x</p></div>y": "y",
+        "<style>.off {display: none}</style><div class=off><p>x</p></div>y": "y",
+        "<table><tr><td><b>a</b><td>b<tr><td>ccc<td>d</table>": "a    b\nccc  d",
+        "<ol><li>a<ul><li>b</ul><li>c</ol>": "1. a\n   - b\n2. c",
+    }
+    assert {html: visible_text(unclosed * depth + html) for html in pages} == pages
+
+
+def test_every_level_of_a_deep_list_is_indented():
+    lines = visible_text("<ul><li>x" * 1000).split("\n")
+    assert [line.index("- x") for line in lines] == list(range(0, 2000, 2))
+
+
 def test_an_endless_character_reference_is_replaced():
     assert visible_text(f"a&#{'9' * 10_000};b") == "a\N{REPLACEMENT CHARACTER}b"
 
