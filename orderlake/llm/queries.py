@@ -6,6 +6,8 @@ Where an operator returns whole texts or id lists, its query reports their sizes
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,10 +75,13 @@ def standard_vocabulary() -> byte_bpe.ByteBpe:
 
 
 def plan_languages(docs: DataFrame, labels: DataFrame) -> mixing.Mixture:
-    """Mix to ``LANGUAGE_WEIGHTS``. Only the ``lang`` of labelled documents is trusted."""
+    """Mix to ``LANGUAGE_WEIGHTS``, repeating a rare language as often as its weight takes.
+
+    Only the ``lang`` of labelled documents is trusted.
+    """
     labelled = join_ids(docs, labels.select("doc_id"), "left_semi")
     examples = labelled.selectExpr("text", "lang AS domain")
-    return mixing.plan_mixture(docs, examples, LANGUAGE_WEIGHTS)
+    return mixing.plan_mixture(docs, examples, LANGUAGE_WEIGHTS, max_rate=math.inf)
 
 
 def line_chunk_dedup(spark: SparkSession, folder: str) -> DataFrame:

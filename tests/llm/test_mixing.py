@@ -99,6 +99,20 @@ def test_a_missed_target_is_reported_and_met_without_the_cap(spark, caplog):
     assert "no labelled text for ['east']" in caplog.text and "miss targets" in caplog.text
 
 
+def test_rare_languages_get_their_whole_weight(spark):
+    # Made-up syllables stand in for the four languages.
+    syllables = {"en": "ka ko ri tu", "de": "la mi bo ve", "es": "zy xq wu pf", "fr": "gh ce dj os"}
+    languages = ["en"] * 94 + ["de"] * 3 + ["es"] * 2 + ["fr"]
+    rows = [(n, prose(n, 100, syllables[lang]), lang) for n, lang in enumerate(languages)]
+    docs = frame(spark, "doc_id long, text string, lang string", rows)
+    mixture = queries.plan_languages(docs, docs.select("doc_id"))
+    assert not mixture.missed
+    shares = Counter()
+    for doc_id, rate in values(mixture.plan, "doc_id", "rate"):
+        shares[languages[doc_id]] += rate / len(languages)
+    assert shares == pytest.approx(queries.LANGUAGE_WEIGHTS, abs=0.005)
+
+
 @pytest.mark.parametrize("weights", [{}, {"north": 0}, {"north": 2, "south": -1}])
 def test_senseless_weights_are_refused(spark, weights):
     with pytest.raises(ValueError, match="weights"):
