@@ -47,6 +47,15 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if can_broadcast(rows.count()) else rows
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a table that grows with the shop for a sort-merge join, whose memory is bounded.
+
+    Left alone, Spark judges a few columns by their share of the compressed files. Millions of ids
+    then pass for a small table, and are gathered in one process to be broadcast.
+    """
+    return rows.hint("merge")
+
+
 def rows_for(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """Narrow a large table down, without shuffling it, ahead of a join to a written batch.
 

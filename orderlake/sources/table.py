@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.operators.keys import skip_existing
+from orderlake.operators.skew import never_broadcast
 from orderlake.schemas import Schema
 from orderlake.session import default_settings, shuffle_partitions
 from orderlake.sources import files
@@ -117,7 +118,7 @@ class Table:
     def append_missing(self, rows: DataFrame) -> None:
         """Append the rows whose key is not stored. Doing it again writes nothing."""
         if files.child_names(self.spark, self.path):
-            rows = skip_existing(rows, self.read(), *self.schema.key)
+            rows = skip_existing(rows, never_broadcast(self.read()), *self.schema.key)
             if rows.isEmpty():
                 return
         self.append(rows)

@@ -5,6 +5,7 @@ import re
 from contextlib import redirect_stdout
 from datetime import datetime
 from threading import Lock
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from orderlake import schemas, topics
 from orderlake.analytics import sales
 from orderlake.analytics.quality import check_orders
 from orderlake.jobs import daily_sales
+from orderlake.jobs.load import load_backlog
 from orderlake.models.unusual_orders import unusual_order_scores
 from orderlake.operators import skew
 from orderlake.operators.decoding import feed
@@ -22,6 +24,7 @@ from orderlake.session import default_settings
 from orderlake.sources import staging
 from orderlake.sources.dataset import Dataset
 from orderlake.sources.scratch import materialize
+from orderlake.sources.table import Table
 from orderlake.sources.warehouse import Warehouse
 from orderlake.streaming.ingest import Ingest
 from orderlake.streaming.sales import LiveDailySales, SalesVelocity
@@ -206,3 +209,38 @@ def test_a_catch_up_pushes_down_how_far_the_last_one_got(spark, tmp_path):
     unpruned = [scan for scan in scans if not re.search("PartitionFilters: .*sale_day", scan)]
     assert unpruned
     assert all("GreaterThanOrEqual(ingested_at,2026-04-05T00:00)" in scan for scan in unpruned)
+
+
+def broadcast_columns(*plans: str) -> set[str]:
+    inputs = re.findall(r"\) BroadcastExchange\nInput \[\d+\]: \[(.*)\]", "".join(plans))
+    return set(re.findall(r"(\w+)#", " ".join(inputs)))
+
+
+def plans_given_to(monkeypatch, *methods: str) -> list[str]:
+    """The plans of the rows that these methods of any table get from now on."""
+    plans = []
+
+    def recording(method):
+        def record(table, rows):
+            plans.append(plan_of(rows))
+            return method(table, rows)
+
+        return record
+
+    for name in methods:
+        monkeypatch.setattr(Table, name, recording(getattr(Table, name)))
+    return plans
+
+
+def test_completing_an_interrupted_load_broadcasts_no_stored_keys(spark, tmp_path, monkeypatch):
+    warehouse, log = shop.warehouse(spark, tmp_path), shop.Log()
+    log.order("a")
+    monkeypatch.setattr(warehouse.orders, "append", Mock(side_effect=OSError))
+    with pytest.raises(OSError):
+        load_backlog(warehouse, log.frame(spark), datetime(2026, 4, 6))
+
+    plans, restarted = plans_given_to(monkeypatch, "append"), Warehouse(spark, warehouse.folder)
+    restarted.staging.recover()
+    assert plans and not broadcast_columns(*plans)
+    assert restarted.orders.read().count() == len(shop.ORDERS) + 1
+    assert restarted.locations.read().count() == len(shop.LOCATIONS) + 1
