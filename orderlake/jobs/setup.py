@@ -11,6 +11,7 @@ from orderlake import schemas
 from orderlake.functions.calendar import day_attributes
 from orderlake.operators.joins import with_location, with_sale_date
 from orderlake.operators.keys import skip_existing, union_all
+from orderlake.operators.skew import never_broadcast
 from orderlake.schemas import Schema
 from orderlake.session import in_parallel
 from orderlake.sources.dataset import Star
@@ -48,8 +49,8 @@ def import_history(warehouse: Warehouse, history: Star, *only: Schema) -> None:
     """
     warehouse.staging.recover()
     orders = history.orders
-    if warehouse.faulty_orders.exists():
-        orders = skip_existing(orders, warehouse.faulty_orders.read(), "order_id")
+    if warehouse.faulty_orders.exists() and not warehouse.faulty_orders.read().isEmpty():
+        orders = skip_existing(orders, never_broadcast(warehouse.faulty_orders.read()), "order_id")
     dated = with_sale_date(orders, history.calendar, "left")
     history = history.replacing(orders=dated.withColumnRenamed("sale_date", "sale_day"))
     copies = _copies(warehouse, history, {schema.name for schema in only})
@@ -60,14 +61,15 @@ def import_history(warehouse: Warehouse, history: Star, *only: Schema) -> None:
     with warehouse.staging.change("history") as change:
         warehouse.take_ids(change, union_all(given).agg(*highest))
         if warehouse.orders.exists():
-            new = skip_existing(history.orders, warehouse.orders.read(), "order_id")
+            stored = never_broadcast(warehouse.orders.read())
+            new = skip_existing(history.orders, stored, "order_id")
             warehouse.revise_days(change, warehouse.orders.partitions_of(new) - {None})
     in_parallel(warehouse.spark, lambda copy: Table.append_missing(*copy), copies)
 
 
 def _copies(warehouse: Warehouse, history: Star, only: set[str]) -> list[tuple[Table, DataFrame]]:
     """The tables to fill, each with its rows. A key table goes with the table that it indexes."""
-    places = history.locations.withColumn("found_id", F.col("location_id"))
+    places = never_broadcast(history.locations).withColumn("found_id", F.col("location_id"))
     located = with_location(history.orders, places, "region", "found_id", how="left")
     sources = [
         (history.orders, warehouse.orders, warehouse.order_keys),

@@ -15,6 +15,7 @@ from orderlake.analytics import sales
 from orderlake.analytics.quality import check_orders
 from orderlake.jobs import daily_sales
 from orderlake.jobs.load import load_backlog
+from orderlake.jobs.setup import set_up
 from orderlake.models.unusual_orders import unusual_order_scores
 from orderlake.operators import skew
 from orderlake.operators.decoding import feed
@@ -244,3 +245,13 @@ def test_completing_an_interrupted_load_broadcasts_no_stored_keys(spark, tmp_pat
     assert plans and not broadcast_columns(*plans)
     assert restarted.orders.read().count() == len(shop.ORDERS) + 1
     assert restarted.locations.read().count() == len(shop.LOCATIONS) + 1
+
+
+def test_setting_up_again_broadcasts_only_the_calendar(spark, tmp_path, monkeypatch):
+    warehouse = shop.warehouse(spark, tmp_path / "shop", orders=shop.ORDERS[:2])
+    history = shop.star(spark).replacing(locations=materialize(shop.star(spark).locations))
+    plans = plans_given_to(monkeypatch, "append", "partitions_of")
+    set_up(warehouse, history, shop.FIRST_DAY, shop.FIRST_DAY)
+    assert plans and broadcast_columns(*plans) <= {"time_id", "sale_date", "sale_day"}
+    for table in (warehouse.orders, warehouse.order_keys, warehouse.loaded_orders):
+        assert table.read().count() == len(shop.ORDERS)
