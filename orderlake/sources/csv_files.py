@@ -22,14 +22,14 @@ _DIALECT = {
 }
 
 
-def write_extract(rows: DataFrame, folder: str, name: str) -> str:
+def write_extract(rows: DataFrame, folder: str, name: str, compression: str = "none") -> str:
     """Write or replace the extract ``name``. Null is an empty field and empty text is ``""``."""
     path = f"{folder}/{name}"
     rows.write.options(
         **_DIALECT,
         timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
         maxRecordsPerFile=ROWS_PER_FILE,
-    ).csv(path, mode="overwrite")
+    ).csv(path, mode="overwrite", compression=compression)
     return path
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.times import moment
+from orderlake.sources.files import DENSE_CODEC
 from orderlake.sources.messages import MessageFolder
 from orderlake.sources.scratch import scratch_folder
 from orderlake.streaming.job import StreamJob
@@ -41,7 +42,7 @@ class Replay:
         if until:
             due &= self._clock < moment(until)
             self._delivered_until = until
-        self._rows.where(due).write.mode("append").parquet(self.inbox)
+        self._rows.where(due).write.mode("append").parquet(self.inbox, compression=DENSE_CODEC)
 
     def run(self, job: StreamJob, batches: int) -> None:
         """Play all rows through a job in about equal micro-batches, restarting it for each."""

@@ -1,6 +1,7 @@
 """CSV extracts: the dashboard's bundle, and reading and typing order extracts."""
 
 import csv
+import gzip
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -89,6 +90,22 @@ def test_other_tools_can_read_an_extract(spark, tmp_path):
     assert texts == {number: text or "" for number, text in enumerate(AWKWARD_TEXTS)}
 
 
+@pytest.mark.parametrize(
+    "settings, ending, opener",
+    [({}, "csv.gz", gzip.open), ({"spark.orderlake.csvCompression": "none"}, "csv", open)],
+)
+def test_a_bundle_is_compressed_unless_plain_csv_is_asked_for(
+    spark, tmp_path, settings, ending, opener
+):
+    with default_settings(spark, settings):
+        extracts.export_bundle({"Orders": awkward_rows(spark).coalesce(1)}, str(tmp_path))
+    [file] = tmp_path.glob(f"csv/Orders/*.{ending}")
+    with opener(file, "rt", newline="", encoding="utf-8") as lines:
+        texts = {int(row["number"]): row["text"] for row in csv.DictReader(lines)}
+    assert texts == {number: text or "" for number, text in enumerate(AWKWARD_TEXTS)}
+    assert {file.suffixes[-2] for file in tmp_path.glob("bundle/Orders/*.parquet")} == {".zstd"}
+
+
 def test_types_are_inferred_without_a_schema(spark, tmp_path):
     (tmp_path / "sales.csv").write_text("category,orders,revenue\nBooks,2,29.5\n")
     inferred = read_extract(spark, str(tmp_path))

@@ -4,6 +4,7 @@ import io
 import re
 from contextlib import redirect_stdout
 from datetime import datetime
+from pathlib import Path
 from threading import Lock
 from unittest.mock import Mock
 
@@ -28,6 +29,7 @@ from orderlake.sources.scratch import materialize
 from orderlake.sources.table import Table
 from orderlake.sources.warehouse import Warehouse
 from orderlake.streaming.ingest import Ingest
+from orderlake.streaming.replay import Replay
 from orderlake.streaming.sales import LiveDailySales, SalesVelocity
 from tests import shop
 
@@ -255,3 +257,18 @@ def test_setting_up_again_broadcasts_only_the_calendar(spark, tmp_path, monkeypa
     assert plans and broadcast_columns(*plans) <= {"time_id", "sale_date", "sale_day"}
     for table in (warehouse.orders, warehouse.order_keys, warehouse.loaded_orders):
         assert table.read().count() == len(shop.ORDERS)
+
+
+def test_the_wide_extract_broadcasts_only_days_however_small_the_files_look(spark, tmp_path):
+    plan = plan_of(sales.orders_full(shop.warehouse(spark, tmp_path).star()))
+    assert broadcast_columns(plan) == {"time_id", "sale_date"}
+
+
+def test_messages_orders_and_keys_are_written_densely(spark, tmp_path):
+    warehouse, log = shop.warehouse(spark, tmp_path), shop.Log()
+    log.order("a")
+    replay = Replay(log.frame(spark), "sent_at")
+    replay.run(Ingest(warehouse), batches=1)
+    tables = [warehouse.orders, warehouse.loaded_orders, *warehouse.key_tables]
+    for folder in [replay.inbox, *(table.path for table in tables)]:
+        assert {file.suffixes[-2] for file in Path(folder).rglob("*.parquet")} == {".zstd"}
